@@ -68,23 +68,25 @@ def fct_order_fulfillment(orders: DataFrame) -> DataFrame:
 
 
 def fct_seller_order_fulfillment(items: DataFrame, orders: DataFrame,
-                                 legacy_scale: bool = False) -> DataFrame:
+                                 legacy_scale: bool = False, carry: list[str] = ()) -> DataFrame:
     """One row per item whose order reached the carrier, any status.
 
     Both sides are filtered and pruned to the join columns before the equi-join
     on ``order_id``, the only shuffle. ``order_id`` is never a hot key (an order
     has a bounded number of items), so the sort-merge join stays balanced even
     though one seller holds a large share of the items. ``legacy_scale``
-    divides by 864000 seconds as the original model did.
+    divides by 864000 seconds as the original model did. ``carry`` names extra
+    order columns to keep (for storage partitioning).
     """
     day_seconds = LEGACY_HANDOFF_DAY_SECONDS if legacy_scale else 86400.0
     its = items.where(F.col("shipping_limit_date").isNotNull()).select(
         "order_id", "seller_id", "shipping_limit_date")
-    ords = orders.where(F.col(CARRIER).isNotNull()).select("order_id", CARRIER)
+    ords = orders.where(F.col(CARRIER).isNotNull()).select("order_id", CARRIER, *carry)
     return its.join(ords, "order_id", "inner").select(
         "order_id", "seller_id", "shipping_limit_date", CARRIER,
         flag(F.col(CARRIER) <= F.col("shipping_limit_date")).alias("is_seller_handoff_on_time"),
         days_between("shipping_limit_date", CARRIER, day_seconds).alias("seller_handoff_days"),
+        *carry,
     )
 
 

@@ -314,3 +314,61 @@ def check_suite(spark: SparkSession, root: str) -> DataFrame:
     models["fct_order_fulfillment"] = build_mart("fct_order_fulfillment", stg)
     models["fct_seller_order_fulfillment"] = build_mart("fct_seller_order_fulfillment", stg)
     return quality.check_suite(models)
+
+
+# Jobs that store tables below the shared work folder.
+
+def load_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Copy the nine source tables into a fresh raw area; rows loaded per table."""
+    from orderlens.sources import fresh_dir
+    from orderlens.sources.loading import load_raw as copy_tables
+
+    return copy_tables(spark, root, fresh_dir(spark, "raw"), SOURCE_TABLES)
+
+
+def build_marts(spark: SparkSession, root: str) -> DataFrame:
+    """One batch build of the marts from the raw tables at ``root``."""
+    from orderlens.plans.build import build_marts as build
+    from orderlens.sources import fresh_dir
+
+    return build(spark, root, fresh_dir(spark, "marts"), EXTRACT_DATE)
+
+
+def load_until(spark: SparkSession, root: str) -> DataFrame:
+    """The raw tables cut at the last whole day before the extract."""
+    from orderlens.plans.incremental import load_until as cut
+    from orderlens.sources import fresh_dir
+
+    return cut(spark, root, fresh_dir(spark, "cut"), LAST_FULL_DAY)
+
+
+# The purchase days a day load covers by default: the last two months before the extract.
+INCREMENT_FROM, INCREMENT_TO = "2023-08-01", LAST_FULL_DAY
+
+
+def load_increment(spark: SparkSession, root: str) -> DataFrame:
+    """Load the last two months of purchase days into a fresh day-partitioned area."""
+    from orderlens.plans.incremental import load_increment as load_days
+    from orderlens.sources import fresh_dir
+
+    return load_days(spark, root, fresh_dir(spark, "days"), INCREMENT_FROM, INCREMENT_TO)
+
+
+def csv_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Export the reviews as CSV with a header and read them back with their schema."""
+    from orderlens.sources import fresh_dir
+    from orderlens.sources.loading import csv_roundtrip as roundtrip
+
+    return roundtrip(read_table(spark, root, "order_reviews"), fresh_dir(spark, "csv"))
+
+
+# Batch dates replayed by default: the last three days before the extract.
+REPLAY_FROM, REPLAY_TO = "2023-09-28", LAST_FULL_DAY
+
+
+def replay_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Replay the last three daily batches (the first one loads all earlier days)."""
+    from orderlens.plans.incremental import replay_batches as replay
+    from orderlens.sources import fresh_dir
+
+    return replay(spark, root, fresh_dir(spark, "replay"), REPLAY_FROM, REPLAY_TO)

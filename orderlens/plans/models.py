@@ -58,9 +58,14 @@ def raw_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, Da
     return {n: read_table(spark, root, n) for n in names}
 
 
+def staged_from(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The seven staging views over raw tables given as DataFrames."""
+    return {name: fn(raw[source]) for name, (source, fn) in STAGING_MODELS.items()}
+
+
 def staged_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The seven staging views over the raw area ``root``."""
-    return {name: fn(read_table(spark, root, raw)) for name, (raw, fn) in STAGING_MODELS.items()}
+    return staged_from({source: read_table(spark, root, source) for source, _ in STAGING_MODELS.values()})
 
 
 def build_mart(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ from orderlens.sources.tables import (
     materialize_table,
     materialize_view,
     read_table,
+    replace_partitions,
     scan_source,
     table_path,
     work_dir,
@@ -21,6 +22,7 @@ __all__ = [
     "materialize_view",
     "read_csv",
     "read_table",
+    "replace_partitions",
     "scan_source",
     "table_path",
     "work_dir",

@@ -6,7 +6,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from orderlens.schemas import SOURCE_TABLES
 from orderlens.sources.tables import read_table, table_path
@@ -50,13 +50,12 @@ def load_raw(spark: SparkSession, source_root: str, dest: str,
     return result
 
 
-# Options that make a CSV export lossless: every text quoted, quotes doubled,
-# blanks kept, NULL written as an unquoted empty field and '' as a quoted one.
+# Options that make a CSV export lossless: quotes doubled, blanks kept,
+# NULL written as an unquoted empty field and an empty text as a quoted one.
 _CSV_WRITE = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "encoding": "UTF-8",
@@ -78,9 +77,18 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").options(**_CSV_WRITE).csv(path)
 
 
+# The parser reports a quoted empty field as this text, so that it stays
+# apart from an unquoted empty field (NULL); it becomes '' again on read.
+_EMPTY_TEXT = "\u0000empty\u0000"
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV files with a header using a declared schema."""
-    return spark.read.schema(schema).options(**_CSV_READ).csv(path)
+    """Read CSV files with a header using a declared schema; NULL and '' stay apart."""
+    df = spark.read.schema(schema).options(**_CSV_READ).option("emptyValue", _EMPTY_TEXT).csv(path)
+    return df.select(*[
+        F.when(F.col(f.name) == _EMPTY_TEXT, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+        if isinstance(f.dataType, StringType) else F.col(f.name)
+        for f in schema.fields])
 
 
 def csv_roundtrip(df: DataFrame, path: str) -> DataFrame:

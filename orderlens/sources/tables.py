@@ -3,6 +3,7 @@ dataset per table, ``<root>/<name>.parquet``)."""
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,13 +53,17 @@ def work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that store intermediate or result tables put them below it, so every
-    executor sees them and they outlive a lost executor.
+    executor sees them and they outlive a lost executor. Only a local session
+    without the setting gets a folder of its own.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # A local session has one machine, so a local folder is shared by all tasks.
+        configured = tempfile.mkdtemp(prefix="orderlens-")
+        spark.sparkContext.setCheckpointDir(configured)
+        spark.conf.set("spark.checkpoint.dir", configured)
     return configured.rstrip("/")
 
 
@@ -69,14 +74,57 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """Names of the tables present in an area (folders or files named ``<name>.parquet``)."""
+    return sorted(name[: -len(".parquet")] for name, _ in _fs_listing(spark, root)
+                  if name.endswith(".parquet") and not name.startswith(("_", ".")))
+
+
+def _fs_listing(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
+    """(name, is_directory) of the entries directly below ``root``; empty when absent."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return []
-    names = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.endswith(".parquet") and not name.startswith(("_", ".")):
-            names.append(name[: -len(".parquet")])
-    return sorted(names)
+    return [(st.getPath().getName(), st.isDirectory()) for st in fs.listStatus(path)]
+
+
+def partition_values(spark: SparkSession, path: str, column: str) -> list[str]:
+    """Values (as text) of the ``column=value`` partition folders of a table."""
+    prefix = f"{column}="
+    return [name[len(prefix):] for name, is_dir in _fs_listing(spark, path)
+            if is_dir and name.startswith(prefix)]
+
+
+def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> None:
+    """Replace the partitions ``column = v`` of the table at ``path`` for every
+    ``v`` in ``values`` with the rows of ``df`` (which must hold only those values).
+
+    Partitions that receive rows are replaced by a dynamic partition overwrite,
+    leaving all others untouched. A listed partition that receives no rows is
+    emptied with a static ``INSERT OVERWRITE`` of that one partition through a
+    short-lived catalog entry for the table, so it ends with no partition.
+    """
+    spark = df.sparkSession
+    existing = set(partition_values(spark, path, column))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    stale = [v for v in values if str(v) in existing]
+    if not stale:
+        return
+    present = {str(r[0]) for r in df.select(column).distinct().collect()}
+    empty = [v for v in stale if str(v) not in present]
+    if not empty:
+        return
+    name = f"orderlens_partitions_{uuid.uuid4().hex[:12]}"
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    data_cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
+                          for f in df.schema.fields if f.name != column)
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{path}'")
+    try:
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        for v in empty:
+            literal = f"DATE '{v.isoformat()}'" if hasattr(v, "isoformat") else repr(v)
+            spark.sql(f"INSERT OVERWRITE TABLE {name} PARTITION (`{column}` = {literal}) "
+                      f"SELECT {data_cols} WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
