@@ -19,7 +19,7 @@ from orderlens.operators import quality
 from orderlens.operators.marts import fct_seller_order_fulfillment
 from orderlens.plans.models import MART_INPUTS, STAGING_MODELS, build_mart, staged_models
 from orderlens.schemas import PURCHASE
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import clustered_by, table_path
 
 PARTITION_COLUMN = "purchase_month"
 # Name of the stored table of data-test results of the last build.
@@ -64,10 +64,11 @@ def storable(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None,
 
 def write_mart(df: DataFrame, dest: str, name: str) -> None:
     """Store a whole mart, replacing an earlier copy."""
-    writer = df.write.mode("overwrite")
     if name in MONTHLY_MARTS:
-        writer = writer.partitionBy(PARTITION_COLUMN)
-    writer.parquet(table_path(dest, name))
+        clustered_by(df, PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN) \
+            .parquet(table_path(dest, name))
+    else:
+        df.write.mode("overwrite").parquet(table_path(dest, name))
 
 
 def read_mart(spark: SparkSession, dest: str, name: str) -> DataFrame:

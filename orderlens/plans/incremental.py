@@ -181,9 +181,10 @@ def upsert_table(spark: SparkSession, stored_path: str, batch: DataFrame, dest:
     return spark.read.parquet(f"{dest}/merged")
 
 
-def _staged_cut(spark: SparkSession, source_root: str, day_area: str) -> dict[str, DataFrame]:
-    """Staging over a day-partitioned area plus the source's lookups and customers."""
-    raw = {n: read_day_area(spark, day_area, n) for n in DAY_TABLES}
+def _staged_cut(spark: SparkSession, source_root: str, base: str, day_area: str) -> dict[str, DataFrame]:
+    """Staging over a base cut plus a day-partitioned area, with the source's
+    lookups and the customers of the loaded orders."""
+    raw = {n: read_table(spark, base, n).unionByName(read_day_area(spark, day_area, n)) for n in DAY_TABLES}
     raw["customers"] = read_table(spark, source_root, "customers").join(
         raw["shop_orders"].select("customer_id"), "customer_id", "left_semi")
     for n in LOOKUP_TABLES:
@@ -201,20 +202,23 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
                    start: str | dt.date, end: str | dt.date) -> DataFrame:
     """Replay daily batches from ``start`` to ``end``.
 
-    The first batch loads every purchase day up to ``start`` and builds the
-    marts in full; each later batch loads its own day into the day-partitioned
-    raw area (``<dest>/raw``) and refreshes the marts (``<dest>/marts``) for
-    that day, with the backlog taken at the batch date. Returns per batch:
-    orders loaded so far and the backlog the batch would show.
+    Orders purchased before ``start`` are loaded once as a base cut
+    (``<dest>/base``); each batch date is then loaded as one day partition of
+    the day-partitioned raw area (``<dest>/raw``). The first batch builds the
+    marts (``<dest>/marts``) in full, each later batch refreshes them for its
+    day, with the backlog taken at the batch date. Returns per batch: orders
+    loaded so far and the backlog the batch would show.
     """
     lo, hi = _to_date(start), _to_date(end)
-    raw_area, mart_area = f"{dest}/raw", f"{dest}/marts"
-    first = _purchase_day(read_table(spark, source_root, "shop_orders")).agg(F.min(DAY_COLUMN)).first()[0]
+    base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
+    names = list(DAY_TABLES)
+    cut = cut_tables({n: read_table(spark, source_root, n) for n in names}, lo - dt.timedelta(days=1))
+    for name in names:
+        cut[name].write.mode("overwrite").parquet(table_path(base, name))
     rows = []
     for i, b in enumerate(_days(lo, hi)):
-        begin = min(first, b) if (i == 0 and first is not None) else b
-        load_increment(spark, source_root, raw_area, begin, b)
-        stg = _staged_cut(spark, source_root, raw_area)
+        load_increment(spark, source_root, raw_area, b, b)
+        stg = _staged_cut(spark, source_root, base, raw_area)
         if i == 0:
             write_all_marts(stg, mart_area, b)
         else:

@@ -78,6 +78,16 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
                   if name.endswith(".parquet") and not name.startswith(("_", ".")))
 
 
+def clustered_by(df: DataFrame, column: str) -> DataFrame:
+    """Range-partition rows on a storage partition column before a partitioned write.
+
+    Each task then holds a contiguous run of partition values and writes one
+    file per value it holds, instead of every task writing a file into every
+    partition; a value too large for one task still spreads over several.
+    """
+    return df.repartitionByRange(column)
+
+
 def _fs_listing(spark: SparkSession, root: str) -> list[tuple[str, bool]]:
     """(name, is_directory) of the entries directly below ``root``; empty when absent."""
     jvm = spark.sparkContext._jvm
@@ -106,7 +116,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
     """
     spark = df.sparkSession
     existing = set(partition_values(spark, path, column))
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (clustered_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
     stale = [v for v in values if str(v) in existing]
     if not stale:
