@@ -30,8 +30,15 @@ def parse_timestamp(c: str | Column, name: str | None = None) -> Column:
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:
-    """Whole microseconds from ``start`` to ``end`` (negative when end is earlier)."""
-    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))
+    """Whole microseconds of wall-clock time from ``start`` to ``end`` (negative
+    when end is earlier); NULL when either is NULL.
+
+    Subtracting two ``timestamp_ntz`` values gives a day-time interval without
+    consulting any time zone, so the result is the same under every session
+    zone, daylight-saving changes included.
+    """
+    seconds = (_col(end) - _col(start)).cast("interval second").cast("decimal(24,6)")
+    return (seconds * F.lit(1_000_000)).cast("long")
 
 
 def days_between(start: str | Column, end: str | Column, day_seconds: float = 86400.0) -> Column:

@@ -1,9 +1,9 @@
 """Marts: facts, dimensions and daily tables built from staged tables.
 
 Inputs are staged DataFrames (see ``orderlens.operators.staging``). Every
-function returns a lazy DataFrame. Durations are taken as whole microseconds
-(``timestamp_diff``) and divided once, so the same rows always give the same
-doubles whatever the partitioning.
+function returns a lazy DataFrame. Durations are taken as whole microseconds of
+wall-clock time, independent of the session time zone, and divided once, so
+the same rows always give the same doubles whatever the partitioning.
 """
 
 from __future__ import annotations

@@ -105,9 +105,10 @@ def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -
 
 def check_freshness(df: DataFrame, ts: str, as_of: str | dt.datetime, max_days: float) -> DataFrame:
     """One row: ``latest_ts``, its ``age_days`` at ``as_of`` and ``passed``."""
-    moment = F.lit(dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of)
+    text = as_of if isinstance(as_of, str) else as_of.isoformat(sep=" ")
+    moment = F.lit(text).cast("timestamp_ntz")
     latest = df.agg(F.max(ts).alias("latest_ts"))
-    age = micros_between(F.col("latest_ts"), moment.cast("timestamp_ntz")) / F.lit(DAY_MICROS)
+    age = micros_between(F.col("latest_ts"), moment) / F.lit(DAY_MICROS)
     return latest.select(F.col("latest_ts").cast("timestamp_ntz").alias("latest_ts"), age.alias("age_days")) \
         .withColumn("passed", F.coalesce(F.col("age_days") <= F.lit(float(max_days)), F.lit(False)))
 

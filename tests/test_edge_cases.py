@@ -137,3 +137,18 @@ def test_event_volumes_count_each_order_once_per_event(spark):
     vols = {r.event_day: tuple(r)[1:] for r in marts.daily_event_volumes(staging.stg_orders(doubled)).collect()}
     assert vols[dt.date(2018, 1, 1)] == (2, 0, 0)
     assert vols[dt.date(2018, 1, 3)] == (3, 3, 0)  # o5, o6, o7 purchased; o2, o3, o4 shipped; o9 left out
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    # Made-up order placed in the hour a New York clock skips for daylight saving.
+    rows = [("z", "c", "delivered", "2018-03-11 01:30:00", "2018-03-11 01:30:00", "2018-03-11 02:30:00",
+             "2018-03-11 02:30:00", "2018-03-12 00:00:00")]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ["America/New_York", "Asia/Kolkata", "UTC"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            fact = marts.fct_order_fulfillment(staging.stg_orders(
+                spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"]))).first()
+            assert fact.fulfillment_days == 1 / 24 and fact.approval_to_carrier_days == round(1 / 24, 6), zone
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
