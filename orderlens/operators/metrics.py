@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from orderlens.functions import DAY_MICROS, micros_between, period_start
 from orderlens.operators.marts import (
     DAILY_OPERATIONS_METRICS_SQL,
+    DIM_PRODUCTS_SQL,
     FCT_ORDER_FULFILLMENT_SQL,
     FCT_SELLER_ORDER_FULFILLMENT_SQL,
     daily_backlog_snapshot_sql,
@@ -131,6 +132,33 @@ def delays_by_seller_state(seller_fact: DataFrame, sellers: DataFrame) -> DataFr
              (F.col("late_handoffs") / F.col("handoffs")).alias("late_rate"), "avg_handoff_days")
 
 
+def delays_by_product_category(order_fact: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivered items, late items, late rate and mean fulfillment days per
+    English product category (item-weighted: an order counts once per item).
+
+    Items meet the order fact on ``order_id``, which is never hot; the result
+    is then reduced to one row per product with map-side partial aggregates,
+    so a best-selling product never lands in one task, and only per-product
+    totals meet the product dimension.
+    """
+    fact = order_fact.select("order_id", "is_delivered_on_time",
+                             micros_between(PURCHASE, DELIVERED).alias("micros"))
+    per_product = items.select("order_id", "product_id").join(fact, "order_id", "inner").groupBy(
+        "product_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_delivered_on_time") == 0).alias("late"),
+        F.sum("micros").alias("micros"),
+        F.count("micros").alias("micros_n"),
+    )
+    joined = per_product.join(products.select("product_id", "product_category_name_english"), "product_id")
+    return joined.groupBy("product_category_name_english").agg(
+        F.sum("n").cast("long").alias("delivered_items"),
+        F.sum("late").cast("long").alias("late_items"),
+        (F.sum("micros") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_fulfillment_days"),
+    ).select("product_category_name_english", "delivered_items", "late_items",
+             (F.col("late_items") / F.col("delivered_items")).alias("late_rate"), "avg_fulfillment_days")
+
+
 def orders_per_period(orders: DataFrame, unit: str = "day", ts: str = PURCHASE) -> DataFrame:
     """Orders per day, week or month of ``ts``, oldest first, a NULL period last."""
     return (orders.groupBy(period_start(ts, unit).alias("period"))
@@ -229,6 +257,17 @@ SELECT count(*) AS row_count, round(avg(is_seller_handoff_on_time), 3) AS seller
 """
 
 
+DELAYS_BY_PRODUCT_CATEGORY_SQL = _FACT + ", dp AS (" + DIM_PRODUCTS_SQL + "), si AS (" + \
+    with_staging("stg_order_items") + """ SELECT order_id, product_id FROM stg_order_items)
+SELECT dp.product_category_name_english, count(*) AS delivered_items,
+       CAST(count(*) FILTER (WHERE f.is_delivered_on_time = 0) AS BIGINT) AS late_items,
+       count(*) FILTER (WHERE f.is_delivered_on_time = 0) / count(*) AS late_rate,
+       avg(f.fulfillment_days) AS avg_fulfillment_days
+FROM si JOIN fact f ON si.order_id = f.order_id JOIN dp ON si.product_id = dp.product_id
+GROUP BY dp.product_category_name_english
+"""
+
+
 def backlog_summary_sql(as_of: str) -> str:
     return f"""WITH b AS ({daily_backlog_snapshot_sql(as_of)})
 SELECT count(*) AS total_backlog, CAST(sum(CASE WHEN is_at_risk THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_count

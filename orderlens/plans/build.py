@@ -65,8 +65,9 @@ def storable(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None,
 def write_mart(df: DataFrame, dest: str, name: str) -> None:
     """Store a whole mart, replacing an earlier copy."""
     if name in MONTHLY_MARTS:
-        clustered_by(df, PARTITION_COLUMN).write.mode("overwrite").partitionBy(PARTITION_COLUMN) \
-            .parquet(table_path(dest, name))
+        (clustered_by(df, PARTITION_COLUMN).write.mode("overwrite")
+         .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN)
+         .parquet(table_path(dest, name)))
     else:
         df.write.mode("overwrite").parquet(table_path(dest, name))
 

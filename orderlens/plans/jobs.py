@@ -179,6 +179,12 @@ def fulfillment_days_percentiles(spark: SparkSession, root: str) -> DataFrame:
                                                 build_mart("dim_customers", stg))
 
 
+def delays_by_product_category(spark: SparkSession, root: str) -> DataFrame:
+    stg = _stg(spark, root)
+    return metrics.delays_by_product_category(build_mart("fct_order_fulfillment", stg), stg["stg_order_items"],
+                                              build_mart("dim_products", stg))
+
+
 # Worked examples.
 
 def orders_per_period(spark: SparkSession, root: str) -> DataFrame:

@@ -1,0 +1,56 @@
+"""Session settings sized for the data a job reads.
+
+Adaptive query execution re-plans at run time: it coalesces small shuffle
+partitions, splits skewed join partitions and switches joins to broadcast
+when a side turns out small. These settings start every shuffle with enough
+partitions for the largest stage and let AQE merge them down to the advisory
+size, so the same code runs on a laptop and on a cluster reading 100 TB.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+# Target size of one shuffle partition after coalescing.
+ADVISORY_PARTITION_BYTES = 256 * 1024 * 1024
+# Scan split size, larger for very large inputs to bound the number of map tasks.
+SCAN_SPLIT_BYTES = 256 * 1024 * 1024
+LARGE_SCAN_SPLIT_BYTES = 1024 * 1024 * 1024
+LARGE_INPUT_BYTES = 10 * 1024 ** 4
+# Column pruning, filters and partial aggregation leave a shuffle with a
+# fraction of the bytes scanned; partitions are sized for this share.
+SHUFFLED_SHARE = 4
+# Upper bound on shuffle partitions: the shuffle keeps (map tasks x
+# partitions) blocks, which must stay manageable.
+MAX_SHUFFLE_PARTITIONS = 32768
+
+
+def scale_settings(input_bytes: int, cores: int) -> dict[str, str]:
+    """Settings for jobs reading about ``input_bytes`` on ``cores`` task slots.
+
+    The initial shuffle partition count covers the expected shuffled bytes at
+    the advisory size (never fewer than the cores, never more than
+    ``MAX_SHUFFLE_PARTITIONS``); AQE coalesces the small partitions of lighter
+    stages and splits skewed join partitions.
+    """
+    shuffled = input_bytes // SHUFFLED_SHARE
+    initial = min(MAX_SHUFFLE_PARTITIONS, max(cores, -(-shuffled // ADVISORY_PARTITION_BYTES)))
+    split = LARGE_SCAN_SPLIT_BYTES if input_bytes >= LARGE_INPUT_BYTES else SCAN_SPLIT_BYTES
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(initial),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(ADVISORY_PARTITION_BYTES),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.shuffle.partitions": str(initial),
+        "spark.sql.files.maxPartitionBytes": str(split),
+    }
+
+
+def apply_scale_settings(spark: SparkSession, input_bytes: int, cores: int | None = None) -> dict[str, str]:
+    """Set :func:`scale_settings` on a running session and return them."""
+    slots = cores or spark.sparkContext.defaultParallelism
+    settings = scale_settings(input_bytes, slots)
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings

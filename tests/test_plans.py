@@ -32,3 +32,14 @@ def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     assert "PushedFilters: [In(order_status" in text or "IsNotNull(order_id)" in text
     daily = plan(jobs.daily_operations_metrics(spark, str(data_dir / "sf0.001")))
     assert "order_status" not in daily.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_scale_settings_are_bounded():
+    from orderlens.plans.settings import MAX_SHUFFLE_PARTITIONS, scale_settings
+
+    small = scale_settings(50 * 1024 ** 2, 8)
+    assert small["spark.sql.shuffle.partitions"] == "8"
+    huge = scale_settings(100 * 1024 ** 4, 8000)
+    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert huge["spark.sql.files.maxPartitionBytes"] == str(1024 ** 3)
+    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"

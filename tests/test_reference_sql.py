@@ -41,6 +41,7 @@ CASES = {
     "backlog_summary": (jobs.backlog_summary, metrics.backlog_summary_sql(jobs.EXTRACT_DATE)),
     "delays_by_customer_state": (jobs.delays_by_customer_state, metrics.DELAYS_BY_CUSTOMER_STATE_SQL),
     "delays_by_seller_state": (jobs.delays_by_seller_state, metrics.DELAYS_BY_SELLER_STATE_SQL),
+    "delays_by_product_category": (jobs.delays_by_product_category, metrics.DELAYS_BY_PRODUCT_CATEGORY_SQL),
     "orders_per_period": (jobs.orders_per_period, metrics.orders_per_period_sql("month")),
     "daily_active_users": (jobs.daily_active_users, metrics.DAILY_ACTIVE_USERS_SQL),
     "daily_completed_revenue": (jobs.daily_completed_revenue, metrics.DAILY_COMPLETED_REVENUE_SQL),
