@@ -178,11 +178,16 @@ def daily_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_active_users_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct users per day with a HyperLogLog++ sketch of relative
-    standard deviation ``rsd``; days and event counts stay exact."""
+def daily_active_users_approx(events: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct users per day; days and event counts stay exact.
+
+    Each task builds a DataSketches HLL sketch per day (``2**lg_config_k``
+    buckets, relative error about ``1.04 / sqrt(2**lg_config_k)``, 0.4% at the
+    default) and the sketches are merged after the shuffle. Small days stay in
+    the sketch's exact coupon mode, so they are counted without error.
+    """
     return events.groupBy(F.col("event_ts").cast("date").alias("event_day")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_daily_users"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("approx_daily_users"),
         F.count(F.lit(1)).alias("event_count"),
     )
 

@@ -39,6 +39,31 @@ def _stg(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return staged_models(spark, root)
 
 
+# Scans and sinks.
+
+def scan_source(spark: SparkSession, root: str) -> DataFrame:
+    """The raw order table, scanned with its declared schema."""
+    from orderlens.sources.tables import scan_source as scan
+
+    return scan(spark, root, "shop_orders")
+
+
+def materialize_view(spark: SparkSession, root: str) -> DataFrame:
+    """The staged orders named as the session view ``stg_orders`` and read through it."""
+    from orderlens.sources.tables import materialize_view as name_view
+
+    name_view(_orders(spark, root), "stg_orders")
+    return spark.table("stg_orders")
+
+
+def materialize_table(spark: SparkSession, root: str) -> DataFrame:
+    """The order fact stored in full below the shared work folder and read back."""
+    from orderlens.sources import fresh_dir
+    from orderlens.sources.tables import materialize_table as store
+
+    return store(fct_order_fulfillment(spark, root), fresh_dir(spark, "fct_order_fulfillment"))
+
+
 # Staging views.
 
 def stg_orders(spark: SparkSession, root: str) -> DataFrame:

@@ -152,3 +152,37 @@ def test_durations_ignore_the_session_time_zone(spark):
             assert fact.fulfillment_days == 1 / 24 and fact.approval_to_carrier_days == round(1 / 24, 6), zone
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_percentiles_within_one_percent_of_rank(spark, data_dir):
+    from orderlens.plans import jobs
+
+    root = str(data_dir / "sf0.01")
+    got = {r.customer_state: r for r in jobs.fulfillment_days_percentiles(spark, root).collect()}
+    stg = jobs._stg(spark, root)
+    pairs = metrics._fact_by_customer_state(marts.fct_order_fulfillment(stg["stg_orders"]),
+                                            marts.dim_customers(stg["stg_customers"]))
+    groups = {}
+    for r in pairs.select("customer_state", "fulfillment_days").collect():
+        groups.setdefault(r.customer_state, []).append(r.fulfillment_days)
+    for state, values in groups.items():
+        ordered = sorted(v for v in values if v is not None)
+        n = len(ordered)
+        assert got[state].delivered_orders == len(values)
+        for p, col in [(0.5, "p50_fulfillment_days"), (0.9, "p90_fulfillment_days")]:
+            exact = next(i for i, v in enumerate(ordered) if (i + 1) >= p * n)
+            ranks = [i for i, v in enumerate(ordered) if v == got[state][col]]
+            assert ranks and min(abs(i - exact) for i in ranks) <= 0.01 * n, (state, p)
+
+
+def test_approximate_daily_users_within_five_percent(spark, data_dir):
+    from orderlens.plans import jobs
+
+    root = str(data_dir / "sf0.1")
+    exact = {r.event_day: r for r in jobs.daily_active_users(spark, root).collect()}
+    approx = jobs.daily_active_users_approx(spark, root).collect()
+    assert len(approx) == len(exact)
+    for r in approx:
+        e = exact[r.event_day]
+        assert r.event_count == e.event_count
+        assert abs(r.approx_daily_users - e.daily_active_users) <= 0.05 * e.daily_active_users
