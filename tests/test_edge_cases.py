@@ -186,3 +186,42 @@ def test_approximate_daily_users_within_five_percent(spark, data_dir):
         e = exact[r.event_day]
         assert r.event_count == e.event_count
         assert abs(r.approx_daily_users - e.daily_active_users) <= 0.05 * e.daily_active_users
+
+
+def test_backlog_history_equals_brute_force_on_random_orders(spark):
+    import random
+
+    # Made-up orders with random statuses, times, NULLs and repeated rows.
+    rng = random.Random(7)
+    statuses = ["created", "approved", "invoiced", "processing", "shipped", "delivered", "canceled",
+                "unavailable", "returned", None]
+    base = dt.datetime(2018, 1, 1)
+
+    def ts(days):
+        return None if days is None else (base + dt.timedelta(days=days, hours=rng.randint(0, 23))).strftime(
+            "%Y-%m-%d %H:%M:%S")
+
+    rows = []
+    for i in range(300):
+        p = rng.choice([None] + list(range(0, 40)) * 5)
+        d = None if p is None or rng.random() < 0.2 else p + rng.randint(-2, 15)
+        e = None if rng.random() < 0.1 else (p or 0) + rng.randint(0, 20)
+        rows.append((f"o{i}", "c", rng.choice(statuses), ts(p), None, None, ts(d), ts(e)))
+    rows += rows[:30]
+    orders = staging.stg_orders(spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"]))
+    got = {r.snapshot_date: (r.total_backlog, r.at_risk_count)
+           for r in marts.backlog_history(orders, "2017-12-25", "2018-03-01").collect()}
+
+    distinct = set(tuple(r) for r in orders.collect())
+    day = dt.date(2017, 12, 25)
+    while day <= dt.date(2018, 3, 1):
+        total = risk = 0
+        for r in distinct:
+            status, purchase, delivered, estimate = r[2], r[3], r[6], r[7]
+            if purchase is None or purchase.date() > day:
+                continue
+            if status in marts.OPEN_STATUSES or (status == "delivered" and delivered and delivered.date() > day):
+                total += 1
+                risk += int(estimate is not None and day > estimate.date())
+        assert got[day] == (total, risk), day
+        day += dt.timedelta(days=1)
