@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.schemas import RAW_SCHEMAS
@@ -81,11 +82,14 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
 def clustered_by(df: DataFrame, column: str) -> DataFrame:
     """Range-partition rows on a storage partition column before a partitioned write.
 
-    Each task then holds a contiguous run of partition values and writes one
-    file per value it holds, instead of every task writing a file into every
-    partition; a value too large for one task still spreads over several.
+    Rows are ranged on (partition value, hash of the row), so each task holds
+    a contiguous run of partition values and writes one file per value it
+    holds, instead of every task writing a file into every partition. A value
+    holding a large share of the rows (one busy day, or the only month of a
+    refresh) is cut into many hash ranges and spread over many tasks. The
+    hash is of the row's content, so a re-run task receives the same rows.
     """
-    return df.repartitionByRange(column)
+    return df.repartitionByRange(F.col(column), F.xxhash64(*df.columns))
 
 
 def _fs_listing(spark: SparkSession, root: str) -> list[tuple[str, bool]]:

@@ -43,3 +43,18 @@ def test_scale_settings_are_bounded():
     assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
     assert huge["spark.sql.files.maxPartitionBytes"] == str(1024 ** 3)
     assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_one_partition_value_spreads_over_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from orderlens.sources.tables import clustered_by
+
+    # Small partitions would be merged by adaptive execution; at scale they are not small.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        one_day = spark.range(40_000).select(F.lit("2023-09-30").cast("date").alias("day"), "id")
+        sizes = clustered_by(one_day, "day").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(sizes) > 1
