@@ -210,11 +210,21 @@ def daily_completed_revenue(orders: DataFrame, payments: DataFrame,
 
 def customer_orders(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
     """Every customer with each of their orders and its paid amount; customers
-    without orders are kept with NULL order and revenue."""
+    without orders are kept with NULL order and revenue.
+
+    Stated as the inner pairs plus the customers with no order (an anti join
+    against distinct customer ids), so adaptive execution can split a
+    customer id shared by a large share of orders on either side of the inner
+    join, and the anti join only ever sees one row per id.
+    """
     totals = order_payment_totals(payments).select("order_id", F.col("payment_total").alias("revenue"))
-    ords = orders.select("customer_id", "order_id").join(totals, "order_id", "left")
-    return customers.select("customer_id", "customer_unique_id").join(ords, "customer_id", "left").select(
-        "customer_id", "customer_unique_id", "order_id", "revenue")
+    people = customers.select("customer_id", "customer_unique_id")
+    ords = orders.select("customer_id", "order_id")
+    paired = people.join(ords, "customer_id", "inner").join(totals, "order_id", "left")
+    alone = people.join(ords.select("customer_id").distinct(), "customer_id", "left_anti").select(
+        "customer_id", "customer_unique_id", F.lit(None).cast("string").alias("order_id"),
+        F.lit(None).cast(totals.schema["revenue"].dataType).alias("revenue"))
+    return paired.select("customer_id", "customer_unique_id", "order_id", "revenue").unionByName(alone)
 
 
 def drop_duplicate_rows(df: DataFrame) -> DataFrame:

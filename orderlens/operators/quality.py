@@ -96,10 +96,11 @@ def check_required_columns(spark: SparkSession, tables: dict[str, DataFrame],
 def check_relationships(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
     """Child rows whose non-NULL key matches no parent key; all child columns.
 
-    A left anti join: the parent side is reduced to its key column, and the
-    planner broadcasts it only when its measured size allows.
+    A left anti join against the parent's distinct keys: repeated parent keys
+    collapse in a map-side partial aggregate first, so a key repeated across a
+    large share of the parent never piles up in one task of the join.
     """
-    keys = parent.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull())
+    keys = parent.select(F.col(pk).alias("__pk")).where(F.col("__pk").isNotNull()).distinct()
     return child.where(F.col(fk).isNotNull()).join(keys, F.col(fk) == F.col("__pk"), "left_anti")
 
 

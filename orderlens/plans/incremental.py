@@ -54,13 +54,15 @@ def cut_tables(raw: dict[str, DataFrame], batch_date: str | dt.date) -> dict[str
     customers their order's customer id (left semi joins); lookups pass whole.
     """
     orders = _purchase_day(raw["shop_orders"]).where(F.col(DAY_COLUMN) <= as_date(batch_date)).drop(DAY_COLUMN)
-    ids = orders.select("order_id")
+    # Semi joins run against distinct keys, so repeated order rows never pile up in one task.
+    ids = orders.select("order_id").distinct()
     out = {"shop_orders": orders}
     for name in ("order_items", "order_payments", "order_reviews"):
         if name in raw:
             out[name] = raw[name].join(ids, "order_id", "left_semi")
     if "customers" in raw:
-        out["customers"] = raw["customers"].join(orders.select("customer_id"), "customer_id", "left_semi")
+        out["customers"] = raw["customers"].join(orders.select("customer_id").distinct(), "customer_id",
+                                                 "left_semi")
     for name in LOOKUP_TABLES:
         if name in raw:
             out[name] = raw[name]
@@ -186,7 +188,7 @@ def _staged_cut(spark: SparkSession, source_root: str, base: str, day_area: str)
     lookups and the customers of the loaded orders."""
     raw = {n: read_table(spark, base, n).unionByName(read_day_area(spark, day_area, n)) for n in DAY_TABLES}
     raw["customers"] = read_table(spark, source_root, "customers").join(
-        raw["shop_orders"].select("customer_id"), "customer_id", "left_semi")
+        raw["shop_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
     for n in LOOKUP_TABLES:
         raw[n] = read_table(spark, source_root, n)
     return staged_from(raw)
