@@ -199,3 +199,41 @@ PROFILE_NULLS_BY_GROUP_SQL = "SELECT order_status, count(*) AS row_count, " + ",
         "order_purchase_timestamp", "order_approved_at", "order_delivered_carrier_date",
         "order_delivered_customer_date", "order_estimated_delivery_date"]
 ) + " FROM shop_orders GROUP BY order_status"
+
+
+def profile_date_gaps_sql() -> str:
+    from orderlens.operators.staging import with_staging
+
+    return with_staging("stg_orders") + """
+, d AS (SELECT DISTINCT CAST(order_purchase_timestamp AS DATE) AS day FROM stg_orders
+        WHERE order_purchase_timestamp IS NOT NULL),
+b AS (SELECT min(day) AS lo, max(day) AS hi FROM d)
+SELECT CAST(g.missing_day AS DATE) AS missing_day
+FROM b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS g(missing_day)
+WHERE CAST(g.missing_day AS DATE) NOT IN (SELECT day FROM d)
+"""
+
+
+def profile_source_tables_sql(tables: dict[str, list[str]]) -> str:
+    """Rows, NULLs and distinct values of every column of the given tables."""
+    parts = [f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS row_count, "
+             f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count, "
+             f"count(DISTINCT {c}) AS distinct_count FROM {t}"
+             for t, cols in tables.items() for c in cols]
+    return " UNION ALL ".join(parts)
+
+
+def profile_table_sql() -> str:
+    cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
+            "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+    nulls = " UNION ALL ".join(
+        f"SELECT 'nulls', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM shop_orders"
+        for c in cols)
+    return f"""
+SELECT 'row_count' AS metric, CAST(NULL AS VARCHAR) AS subject, count(*) AS value FROM shop_orders
+UNION ALL SELECT 'repeated_key', order_id, n FROM ({PROFILE_GRAIN_SQL})
+UNION ALL {nulls}
+UNION ALL SELECT 'distribution', order_status, count(*) FROM shop_orders GROUP BY order_status
+UNION ALL SELECT 'join_distinct_keys', 'order_items', distinct_keys FROM ({PROFILE_JOIN_FANOUT_SQL})
+UNION ALL SELECT 'join_rows', 'order_items', total_rows_after_join FROM ({PROFILE_JOIN_FANOUT_SQL})
+"""

@@ -301,3 +301,68 @@ UNION ALL SELECT order_id, 'order_delivered_carrier_date', 'before_previous_step
 UNION ALL SELECT order_id, 'order_delivered_customer_date', 'before_previous_step' FROM w
   WHERE w4 < coalesce(w3, w2, w1)
 """
+
+
+def _fact_sql() -> str:
+    from orderlens.operators.marts import FCT_ORDER_FULFILLMENT_SQL
+
+    return FCT_ORDER_FULFILLMENT_SQL
+
+
+def _seller_fact_sql() -> str:
+    from orderlens.operators.marts import FCT_SELLER_ORDER_FULFILLMENT_SQL
+
+    return FCT_SELLER_ORDER_FULFILLMENT_SQL
+
+
+CHECK_FULFILLMENT_NONNEGATIVE_SQL = f"WITH fact AS ({_fact_sql()}) SELECT order_id FROM fact WHERE fulfillment_days < 0"
+
+CHECK_SELLER_HANDOFF_BOUND_SQL = (f"WITH sfact AS ({_seller_fact_sql()}) "
+                                  "SELECT seller_id FROM sfact WHERE seller_handoff_days < -365")
+
+CHECK_DELIVERED_RECONCILES_SQL = _stg_orders_cte() + f""", fact AS ({_fact_sql()})
+SELECT CAST(count(*) FILTER (WHERE order_status = 'delivered') AS BIGINT) AS staged_delivered,
+       CAST(count(*) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL)
+            AS BIGINT) AS missing_delivery_time,
+       (SELECT count(*) FROM fact) AS fact_rows,
+       count(*) FILTER (WHERE order_status = 'delivered')
+         - count(*) FILTER (WHERE order_status = 'delivered' AND order_delivered_customer_date IS NULL)
+         = (SELECT count(*) FROM fact) AS passed
+FROM stg_orders
+"""
+
+
+def check_freshness_sql(as_of: str, max_days: float) -> str:
+    return _stg_orders_cte() + f"""
+SELECT max(order_purchase_timestamp) AS latest_ts,
+       (epoch_us(TIMESTAMP '{as_of}') - epoch_us(max(order_purchase_timestamp))) / 86400e6 AS age_days,
+       coalesce((epoch_us(TIMESTAMP '{as_of}') - epoch_us(max(order_purchase_timestamp))) / 86400e6
+                <= {float(max_days)}, false) AS passed
+FROM stg_orders
+"""
+
+
+def check_suite_sql() -> str:
+    """The 21 data tests as one DuckDB statement over the raw tables."""
+    from orderlens.operators.staging import STAGING_CTES
+
+    ctes = {**STAGING_CTES, "fct_order_fulfillment": _fact_sql(),
+            "fct_seller_order_fulfillment": _seller_fact_sql()}
+    parts = []
+    for ch in DEFAULT_SUITE:
+        m, c = ch.model, ch.column_name
+        if ch.check_name == "not_null":
+            n = f"(SELECT count(*) FROM {m} WHERE {c} IS NULL)"
+        elif ch.check_name == "unique":
+            n = f"(SELECT count(*) FROM (SELECT {c} FROM {m} WHERE {c} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))"
+        elif ch.check_name == "accepted_values":
+            values = ", ".join(f"'{v}'" for v in ch.arg)
+            n = f"(SELECT count(DISTINCT {c}) FROM {m} WHERE {c} IS NOT NULL AND {c} NOT IN ({values}))"
+        elif ch.check_name == "nonnegative":
+            n = f"(SELECT count(*) FROM {m} WHERE {c} < 0)"
+        else:
+            n = f"(SELECT count(*) FROM {m} WHERE {c} < {float(ch.arg)})"
+        parts.append(f"SELECT '{m}' AS model, '{ch.check_name}' AS check_name, '{c}' AS column_name, "
+                     f"CAST({n} AS BIGINT) AS failures, {n} = 0 AS passed")
+    with_clause = "WITH " + ", ".join(f"{name} AS ({sql})" for name, sql in ctes.items())
+    return with_clause + " " + " UNION ALL ".join(parts)

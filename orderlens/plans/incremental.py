@@ -229,3 +229,52 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
                    .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("is_at_risk")).alias("r")).first())
         rows.append((b, stg["stg_orders"].count(), backlog.t, backlog.r))
     return spark.createDataFrame(rows, _REPLAY_SCHEMA)
+
+
+# Reference SQL (DuckDB) over tables named as the raw tables.
+
+def _purchase_day_sql() -> str:
+    from orderlens.operators.staging import STG_ORDERS_SQL
+
+    return f"SELECT *, CAST(order_purchase_timestamp AS DATE) AS purchase_date FROM ({STG_ORDERS_SQL})"
+
+
+def load_raw_sql(tables: list[str]) -> str:
+    return " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS row_count FROM {t}" for t in tables)
+
+
+def load_until_sql(batch_date: str) -> str:
+    kept = (f"SELECT * FROM ({_purchase_day_sql()}) WHERE purchase_date IS NOT NULL "
+            f"AND purchase_date <= DATE '{batch_date}'")
+    return f"""WITH k AS ({kept})
+SELECT 'shop_orders' AS table_name, count(*) AS row_count FROM k
+UNION ALL SELECT 'order_items', count(*) FROM order_items WHERE order_id IN (SELECT order_id FROM k)
+UNION ALL SELECT 'order_payments', count(*) FROM order_payments WHERE order_id IN (SELECT order_id FROM k)
+UNION ALL SELECT 'order_reviews', count(*) FROM order_reviews WHERE order_id IN (SELECT order_id FROM k)
+UNION ALL SELECT 'customers', count(*) FROM customers WHERE customer_id IN (SELECT customer_id FROM k)
+UNION ALL SELECT 'sellers', count(*) FROM sellers
+UNION ALL SELECT 'products', count(*) FROM products
+UNION ALL SELECT 'product_category_name_translation', count(*) FROM product_category_name_translation
+"""
+
+
+def load_increment_sql(from_date: str, to_date: str) -> str:
+    return f"""SELECT purchase_date, count(*) AS row_count FROM ({_purchase_day_sql()})
+WHERE purchase_date BETWEEN DATE '{from_date}' AND DATE '{to_date}' GROUP BY purchase_date
+"""
+
+
+def replay_batches_sql(start: str, end: str) -> str:
+    return f"""WITH o AS ({_purchase_day_sql()}),
+b AS (SELECT CAST(g AS DATE) AS batch_date FROM generate_series(DATE '{start}', DATE '{end}', INTERVAL 1 DAY) t(g))
+SELECT b.batch_date,
+       count(o.order_id) AS orders_loaded,
+       count(o.order_id) FILTER (WHERE o.order_status IN ('created', 'approved', 'invoiced', 'processing',
+                                                          'shipped')) AS total_backlog,
+       count(o.order_id) FILTER (WHERE o.order_status IN ('created', 'approved', 'invoiced', 'processing',
+                                                          'shipped')
+                                 AND CAST(b.batch_date AS TIMESTAMP) > o.order_estimated_delivery_date)
+         AS at_risk_count
+FROM b LEFT JOIN o ON o.purchase_date <= b.batch_date
+GROUP BY b.batch_date
+"""

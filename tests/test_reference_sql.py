@@ -6,7 +6,8 @@ from conftest import duck
 from helpers import bag, norm
 
 from orderlens.operators import marts, metrics, profiling, quality, staging
-from orderlens.plans import jobs
+from orderlens.plans import incremental, jobs
+from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
 CASES = {
     "stg_orders": (jobs.stg_orders, staging.STG_ORDERS_SQL),
@@ -41,7 +42,6 @@ CASES = {
     "backlog_summary": (jobs.backlog_summary, metrics.backlog_summary_sql(jobs.EXTRACT_DATE)),
     "delays_by_customer_state": (jobs.delays_by_customer_state, metrics.DELAYS_BY_CUSTOMER_STATE_SQL),
     "delays_by_seller_state": (jobs.delays_by_seller_state, metrics.DELAYS_BY_SELLER_STATE_SQL),
-    "delays_by_product_category": (jobs.delays_by_product_category, metrics.DELAYS_BY_PRODUCT_CATEGORY_SQL),
     "orders_per_period": (jobs.orders_per_period, metrics.orders_per_period_sql("month")),
     "daily_active_users": (jobs.daily_active_users, metrics.DAILY_ACTIVE_USERS_SQL),
     "daily_completed_revenue": (jobs.daily_completed_revenue, metrics.DAILY_COMPLETED_REVENUE_SQL),
@@ -61,6 +61,22 @@ CASES = {
     "check_row_count_parity": (jobs.check_row_count_parity, quality.CHECK_ROW_COUNT_PARITY_SQL),
     "check_relationships": (jobs.check_relationships, quality.CHECK_RELATIONSHIPS_SQL),
     "check_valid_timestamps": (jobs.check_valid_timestamps, quality.CHECK_VALID_TIMESTAMPS_SQL),
+    "check_fulfillment_nonnegative": (jobs.check_fulfillment_nonnegative, quality.CHECK_FULFILLMENT_NONNEGATIVE_SQL),
+    "check_seller_handoff_bound": (jobs.check_seller_handoff_bound, quality.CHECK_SELLER_HANDOFF_BOUND_SQL),
+    "check_delivered_reconciles": (jobs.check_delivered_reconciles, quality.CHECK_DELIVERED_RECONCILES_SQL),
+    "check_freshness": (jobs.check_freshness, quality.check_freshness_sql(f"{jobs.EXTRACT_DATE} 00:00:00", 1.0)),
+    "check_suite": (jobs.check_suite, quality.check_suite_sql()),
+    "profile_date_gaps": (jobs.profile_date_gaps, profiling.profile_date_gaps_sql()),
+    "profile_source_tables": (jobs.profile_source_tables, profiling.profile_source_tables_sql(
+        {t: RAW_SCHEMAS[t].fieldNames() for t in SOURCE_TABLES})),
+    "profile_table": (jobs.profile_table, profiling.profile_table_sql()),
+    "load_raw": (jobs.load_raw, incremental.load_raw_sql(SOURCE_TABLES)),
+    "load_until": (jobs.load_until, incremental.load_until_sql(jobs.LAST_FULL_DAY)),
+    "load_increment": (jobs.load_increment, incremental.load_increment_sql(jobs.INCREMENT_FROM, jobs.INCREMENT_TO)),
+    "scan_source": (jobs.scan_source, "SELECT * FROM shop_orders"),
+    "materialize_view": (jobs.materialize_view, staging.STG_ORDERS_SQL),
+    "materialize_table": (jobs.materialize_table, marts.FCT_ORDER_FULFILLMENT_SQL),
+    "delays_by_product_category": (jobs.delays_by_product_category, metrics.DELAYS_BY_PRODUCT_CATEGORY_SQL),
 }
 
 ORDERED = {"operations_overview", "profile_grain", "profile_distribution", "profile_rows_per_key",
@@ -77,3 +93,10 @@ def test_matches_reference_sql(spark, data_dir, folder, name):
     assert bag(got) == bag(want)
     if name in ORDERED:
         assert [tuple(norm(v) for v in r) for r in got] == [tuple(norm(v) for v in r) for r in want]
+
+
+def test_replay_batches_matches_reference_sql(spark, data_dir):
+    root = data_dir / "sf0.001"
+    got = jobs.replay_batches(spark, str(root)).collect()
+    want = duck(root).execute(incremental.replay_batches_sql(jobs.REPLAY_FROM, jobs.REPLAY_TO)).fetchall()
+    assert bag(got) == bag(want)
