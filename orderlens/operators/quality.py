@@ -366,3 +366,13 @@ def check_suite_sql() -> str:
                      f"CAST({n} AS BIGINT) AS failures, {n} = 0 AS passed")
     with_clause = "WITH " + ", ".join(f"{name} AS ({sql})" for name, sql in ctes.items())
     return with_clause + " " + " UNION ALL ".join(parts)
+
+
+def check_required_columns_sql(required: dict[str, list[str]]) -> str:
+    """Required columns missing from the catalog's column list of each table."""
+    values = ", ".join(f"('{t}', '{c}')" for t, cols in required.items() for c in cols)
+    return f"""WITH req(table_name, column_name) AS (VALUES {values})
+SELECT r.table_name, r.column_name FROM req r
+LEFT JOIN information_schema.columns c ON c.table_name = r.table_name AND c.column_name = r.column_name
+WHERE c.column_name IS NULL
+"""

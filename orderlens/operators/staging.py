@@ -82,10 +82,15 @@ def stg_product_category_name_translation(translation: DataFrame) -> DataFrame:
     )
 
 
-def _duck_ts(c: str) -> str:
+def duck_timestamp(c: str) -> str:
+    """DuckDB expression reading timestamp text as staging does (invalid text fails)."""
     formats = ", ".join(f"'%Y-%m-%d{sep}%H:%M{sec}'" for sep in (" ", "T")
                         for sec in (":%S", ":%S.%f", ""))
-    return f"CAST(strptime(trim({c}), [{formats}]) AS TIMESTAMP) AS {c}"
+    return f"CAST(strptime(trim({c}), [{formats}]) AS TIMESTAMP)"
+
+
+def _duck_ts(c: str) -> str:
+    return f"{duck_timestamp(c)} AS {c}"
 
 
 STG_ORDERS_SQL = (

@@ -122,3 +122,36 @@ def build_marts(spark: SparkSession, raw_root: str, dest: str,
     rows = [(m, "built", counts[m]) for m in STAGING_MODELS]
     rows += [(m, "built", counts[m]) if m in stored else (m, "skipped", None) for m in MART_INPUTS]
     return spark.createDataFrame(rows, _STATUS_SCHEMA)
+
+
+# Reference SQL (DuckDB) over tables named as the raw tables.
+
+def mart_sql(as_of: str) -> dict[str, str]:
+    from orderlens.operators import marts
+
+    return {
+        "fct_order_fulfillment": marts.FCT_ORDER_FULFILLMENT_SQL,
+        "fct_seller_order_fulfillment": marts.FCT_SELLER_ORDER_FULFILLMENT_SQL,
+        "dim_customers": marts.DIM_CUSTOMERS_SQL,
+        "dim_sellers": marts.DIM_SELLERS_SQL,
+        "dim_products": marts.DIM_PRODUCTS_SQL,
+        "daily_operations_metrics": marts.DAILY_OPERATIONS_METRICS_SQL,
+        "daily_backlog_snapshot": marts.daily_backlog_snapshot_sql(as_of),
+    }
+
+
+def build_marts_sql(as_of: str) -> str:
+    """Model, status and row count of a build: a mart is skipped when a data
+    test of a staging model it reads fails."""
+    from orderlens.operators.quality import check_suite_sql
+    from orderlens.operators.staging import STAGING_CTES
+
+    parts = [f"SELECT '{m}' AS model, 'built' AS status, count(*) AS row_count FROM ({sql})"
+             for m, sql in STAGING_CTES.items()]
+    failed = f"(SELECT DISTINCT model FROM ({check_suite_sql()}) WHERE NOT passed)"
+    for m, sql in mart_sql(as_of).items():
+        inputs = ", ".join(f"'{i}'" for i in MART_INPUTS[m])
+        blocked = f"EXISTS (SELECT 1 FROM {failed} f WHERE f.model IN ({inputs}))"
+        parts.append(f"SELECT '{m}', CASE WHEN {blocked} THEN 'skipped' ELSE 'built' END, "
+                     f"CASE WHEN {blocked} THEN NULL ELSE (SELECT count(*) FROM ({sql})) END")
+    return " UNION ALL ".join(parts)

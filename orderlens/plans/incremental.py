@@ -278,3 +278,22 @@ SELECT b.batch_date,
 FROM b LEFT JOIN o ON o.purchase_date <= b.batch_date
 GROUP BY b.batch_date
 """
+
+
+def mart_counts_at_sql(batch_date: str, as_of: str) -> str:
+    """Row counts of the seven marts built from the raw tables cut at ``batch_date``;
+    the cut shadows the raw tables' names."""
+    from orderlens.operators.staging import duck_timestamp
+    from orderlens.plans.build import mart_sql
+
+    orders = (f"SELECT * FROM main.shop_orders WHERE order_id IS NOT NULL AND "
+              f"CAST({duck_timestamp('order_purchase_timestamp')} AS DATE) <= DATE '{batch_date}'")
+    shadows = {
+        "shop_orders": orders,
+        "order_items": "SELECT * FROM main.order_items WHERE order_id IN (SELECT order_id FROM shop_orders)",
+        "customers": "SELECT * FROM main.customers WHERE customer_id IN (SELECT customer_id FROM shop_orders)",
+    }
+    with_clause = "WITH " + ", ".join(f"{n} AS ({q})" for n, q in shadows.items())
+    counts = " UNION ALL ".join(f"SELECT '{m}' AS model, (SELECT count(*) FROM ({q})) AS row_count"
+                                for m, q in mart_sql(as_of).items())
+    return f"{with_clause} {counts}"

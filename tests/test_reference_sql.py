@@ -6,7 +6,8 @@ from conftest import duck
 from helpers import bag, norm
 
 from orderlens.operators import marts, metrics, profiling, quality, staging
-from orderlens.plans import incremental, jobs
+from orderlens.plans import build, incremental, jobs
+from orderlens.plans.models import REQUIRED_COLUMNS
 from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES
 
 CASES = {
@@ -77,6 +78,8 @@ CASES = {
     "materialize_view": (jobs.materialize_view, staging.STG_ORDERS_SQL),
     "materialize_table": (jobs.materialize_table, marts.FCT_ORDER_FULFILLMENT_SQL),
     "delays_by_product_category": (jobs.delays_by_product_category, metrics.DELAYS_BY_PRODUCT_CATEGORY_SQL),
+    "check_required_columns": (jobs.check_required_columns, quality.check_required_columns_sql(REQUIRED_COLUMNS)),
+    "build_marts": (jobs.build_marts, build.build_marts_sql(jobs.EXTRACT_DATE)),
 }
 
 ORDERED = {"operations_overview", "profile_grain", "profile_distribution", "profile_rows_per_key",
