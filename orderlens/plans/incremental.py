@@ -13,12 +13,11 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from orderlens.functions import parse_timestamp
-from orderlens.operators.marts import as_date
 from orderlens.plans.build import (
     MONTHLY_MARTS,
     PARTITION_COLUMN,
@@ -39,6 +38,21 @@ DAY_TABLES = ("shop_orders", "order_items", "order_payments")
 LOOKUP_TABLES = ("sellers", "products", "product_category_name_translation")
 
 
+def purchase_text_range(lo: dt.date | None, hi: dt.date) -> Column:
+    """A filter on the raw purchase text that keeps at least every row purchased
+    from ``lo`` to ``hi`` (inclusive), and that Parquet can apply to row-group
+    statistics.
+
+    Every accepted spelling starts with the ``YYYY-MM-DD`` date or with blanks,
+    and blanks sort before digits, so comparing the text with date strings
+    never drops a row of the range. The exact test on the parsed day follows.
+    """
+    text = F.col(PURCHASE)
+    upper = text < F.lit((hi + dt.timedelta(days=1)).isoformat())
+    in_range = upper if lo is None else (text >= F.lit(lo.isoformat())) & upper
+    return in_range | (text < F.lit("0"))
+
+
 def _purchase_day(orders: DataFrame) -> DataFrame:
     """Raw order rows with a non-NULL id and their purchase day."""
     return (orders.where(F.col("order_id").isNotNull())
@@ -53,7 +67,9 @@ def cut_tables(raw: dict[str, DataFrame], batch_date: str | dt.date) -> dict[str
     purchases left out); items, payments and reviews follow their order id,
     customers their order's customer id (left semi joins); lookups pass whole.
     """
-    orders = _purchase_day(raw["shop_orders"]).where(F.col(DAY_COLUMN) <= as_date(batch_date)).drop(DAY_COLUMN)
+    last = _to_date(batch_date)
+    orders = (_purchase_day(raw["shop_orders"].where(purchase_text_range(None, last)))
+              .where(F.col(DAY_COLUMN) <= F.lit(last)).drop(DAY_COLUMN))
     # Semi joins run against distinct keys, so repeated order rows never pile up in one task.
     ids = orders.select("order_id").distinct()
     out = {"shop_orders": orders}
@@ -103,8 +119,8 @@ def load_increment(spark: SparkSession, source_root: str, dest: str,
     ``purchase_date, row_count`` of the stored order rows per loaded day.
     """
     lo, hi = _to_date(from_date), _to_date(to_date)
-    orders = _purchase_day(read_table(spark, source_root, "shop_orders")).where(
-        F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
+    source = read_table(spark, source_root, "shop_orders").where(purchase_text_range(lo, hi))
+    orders = _purchase_day(source).where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
     days = orders.select("order_id", DAY_COLUMN).distinct()
     frames = {"shop_orders": orders}
     for name in ("order_items", "order_payments"):

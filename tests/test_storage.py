@@ -165,3 +165,16 @@ def test_streams_equal_batch_across_restarts(spark, data_dir, tmp_path):
     assert bag(spark.read.schema(RAW_SCHEMAS["shop_orders"]).parquet(table).collect()) == bag(orders.collect())
     batch = marts.daily_operations_metrics(staged_models(spark, str(data_dir / "odd"))["stg_orders"])
     assert bag(spark.read.parquet(daily).collect()) == bag(batch.collect())
+
+
+def test_purchase_text_range_keeps_every_spelling(spark):
+    # Made-up purchase texts in every accepted spelling around the range edges.
+    texts = ["2023-09-01 00:00:00", " 2023-09-01 00:00:00  ", "2023-09-30T23:59:59", "2023-09-30 23:59",
+             "\t2023-09-15 10:00:00", "2023-08-31 23:59:59", "2023-10-01 00:00:00"]
+    rows = [(f"o{i}", "c", "delivered", t, None, None, None, None) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, RAW_SCHEMAS["shop_orders"])
+    lo, hi = dt.date(2023, 9, 1), dt.date(2023, 9, 30)
+    exact = {r.order_id for r in incremental._purchase_day(df).where(
+        F.col("purchase_date").between(lo, hi)).collect()}
+    kept = {r.order_id for r in df.where(incremental.purchase_text_range(lo, hi)).collect()}
+    assert exact == {"o0", "o1", "o2", "o3", "o4"} and exact <= kept
