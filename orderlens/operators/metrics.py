@@ -159,6 +159,26 @@ def delays_by_product_category(order_fact: DataFrame, items: DataFrame, products
              (F.col("late_items") / F.col("delivered_items")).alias("late_rate"), "avg_fulfillment_days")
 
 
+def seller_backlog_risk(backlog: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Open orders per seller at the snapshot's batch date and how many of them
+    are past their delivery estimate; an order counts once per seller however
+    many of its items or rows that seller has.
+
+    The distinct counts are planned as a first aggregate keyed by (seller,
+    order), so the marketplace's own store, with a large share of all items,
+    is spread over many tasks; sellers missing from the dimension keep a
+    NULL state.
+    """
+    open_items = items.select("order_id", "seller_id").join(
+        backlog.select("order_id", "is_at_risk"), "order_id", "inner")
+    per_seller = open_items.groupBy("seller_id").agg(
+        F.count_distinct("order_id").alias("open_orders"),
+        F.count_distinct(F.when(F.col("is_at_risk"), F.col("order_id"))).alias("at_risk_orders"),
+    )
+    return per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "left").select(
+        "seller_id", "seller_state", "open_orders", "at_risk_orders")
+
+
 def orders_per_period(orders: DataFrame, unit: str = "day", ts: str = PURCHASE) -> DataFrame:
     """Orders per day, week or month of ``ts``, oldest first, a NULL period last."""
     return (orders.groupBy(period_start(ts, unit).alias("period"))
@@ -283,6 +303,18 @@ GROUP BY dp.product_category_name_english
 """
 
 
+def seller_backlog_risk_sql(as_of: str) -> str:
+    return (f"WITH b AS ({daily_backlog_snapshot_sql(as_of)}), si AS (" + with_staging("stg_order_items")
+            + " SELECT order_id, seller_id FROM stg_order_items), ds AS (" + with_staging("stg_sellers")
+            + """ SELECT seller_id, seller_state FROM stg_sellers),
+p AS (SELECT si.seller_id, count(DISTINCT si.order_id) AS open_orders,
+             count(DISTINCT CASE WHEN b.is_at_risk THEN si.order_id END) AS at_risk_orders
+      FROM si JOIN b ON si.order_id = b.order_id GROUP BY si.seller_id)
+SELECT p.seller_id, ds.seller_state, p.open_orders, p.at_risk_orders
+FROM p LEFT JOIN ds ON p.seller_id = ds.seller_id
+""")
+
+
 def backlog_summary_sql(as_of: str) -> str:
     return f"""WITH b AS ({daily_backlog_snapshot_sql(as_of)})
 SELECT count(*) AS total_backlog, CAST(sum(CASE WHEN is_at_risk THEN 1 ELSE 0 END) AS BIGINT) AS at_risk_count

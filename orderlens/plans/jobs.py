@@ -210,6 +210,12 @@ def delays_by_product_category(spark: SparkSession, root: str) -> DataFrame:
                                               build_mart("dim_products", stg))
 
 
+def seller_backlog_risk(spark: SparkSession, root: str) -> DataFrame:
+    stg = _stg(spark, root)
+    return metrics.seller_backlog_risk(build_mart("daily_backlog_snapshot", stg, EXTRACT_DATE),
+                                       stg["stg_order_items"], build_mart("dim_sellers", stg))
+
+
 # Worked examples.
 
 def orders_per_period(spark: SparkSession, root: str) -> DataFrame:
