@@ -18,7 +18,8 @@ import sys
 from pyspark.sql import SparkSession
 
 from orderlens.plans import build, incremental, jobs
-from orderlens.plans.models import staged_models
+from orderlens.plans.models import raw_tables
+from orderlens.schemas import STAGED_SOURCES
 from orderlens.sources.loading import load_raw
 
 # Reports the command line can run by name: every job of (spark, root).
@@ -60,7 +61,8 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "load-days":
         result = incremental.load_increment(spark, args.source, args.dest, args.first_day, args.last_day)
     elif args.command == "refresh":
-        result = incremental.refresh_marts(staged_models(spark, args.raw), args.dest, args.days, args.as_of)
+        result = incremental.refresh_marts(raw_tables(spark, args.raw, STAGED_SOURCES), args.dest, args.days,
+                                           args.as_of)
     else:
         result = getattr(jobs, args.name)(spark, args.raw)
         if args.out:

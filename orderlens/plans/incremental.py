@@ -27,6 +27,7 @@ from orderlens.plans.build import (
     write_all_marts,
     write_mart,
 )
+from orderlens.operators.staging import stg_orders
 from orderlens.plans.models import MART_INPUTS, staged_from
 from orderlens.schemas import PURCHASE, RAW_SCHEMAS
 from orderlens.sources.tables import read_table, replace_partitions, table_path
@@ -142,21 +143,28 @@ def read_day_area(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(_day_schema(name)).parquet(table_path(root, name)).drop(DAY_COLUMN)
 
 
-def refresh_marts(stg: dict[str, DataFrame], dest: str, changed_days: list[str | dt.date],
+def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str | dt.date],
                   as_of: str | dt.date | None) -> DataFrame:
-    """Bring the stored marts in ``dest`` up to date with the staged tables ``stg``
-    after the purchase days ``changed_days`` changed.
+    """Bring the stored marts in ``dest`` up to date with the raw tables ``raw``
+    (the seven tables staging reads) after the purchase days ``changed_days``
+    changed.
 
     The monthly marts are recomputed only for the months holding a changed
     day, from the orders purchased in those months, and those month partitions
-    are replaced (a month left with no rows is cleared). Dimensions and the
-    backlog snapshot, which do not follow purchase days, are rebuilt whole.
-    Returns ``model, row_count`` of every stored mart.
+    are replaced (a month left with no rows is cleared). The orders of those
+    months are selected with a text range Parquet can apply to row-group
+    statistics before the exact month test, so a refresh does not read the
+    whole order history. Dimensions and the backlog snapshot, which do not
+    follow purchase days, are rebuilt whole. Returns ``model, row_count`` of
+    every stored mart.
     """
-    spark = next(iter(stg.values())).sparkSession
+    stg = staged_from(raw)
+    spark = raw["shop_orders"].sparkSession
     months = sorted({_to_date(d).replace(day=1) for d in changed_days})
     if months:
-        scoped = stg["stg_orders"].where(month_of(PURCHASE).isin(months))
+        month_end = (months[-1] + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
+        near = raw["shop_orders"].where(purchase_text_range(months[0], month_end))
+        scoped = stg_orders(near).where(month_of(PURCHASE).isin(months))
         for name in MONTHLY_MARTS:
             replace_partitions(storable(name, stg, as_of, orders=scoped), table_path(dest, name),
                                PARTITION_COLUMN, months)
@@ -199,15 +207,15 @@ def upsert_table(spark: SparkSession, stored_path: str, batch: DataFrame, dest:
     return spark.read.parquet(f"{dest}/merged")
 
 
-def _staged_cut(spark: SparkSession, source_root: str, base: str, day_area: str) -> dict[str, DataFrame]:
-    """Staging over a base cut plus a day-partitioned area, with the source's
-    lookups and the customers of the loaded orders."""
+def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str) -> dict[str, DataFrame]:
+    """The raw tables staging reads: a base cut plus a day-partitioned area,
+    the source's lookups and the customers of the loaded orders."""
     raw = {n: read_table(spark, base, n).unionByName(read_day_area(spark, day_area, n)) for n in DAY_TABLES}
     raw["customers"] = read_table(spark, source_root, "customers").join(
         raw["shop_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
     for n in LOOKUP_TABLES:
         raw[n] = read_table(spark, source_root, n)
-    return staged_from(raw)
+    return raw
 
 
 _REPLAY_SCHEMA = StructType([
@@ -236,11 +244,12 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     rows = []
     for i, b in enumerate(_days(lo, hi)):
         load_increment(spark, source_root, raw_area, b, b)
-        stg = _staged_cut(spark, source_root, base, raw_area)
+        raw = _raw_cut(spark, source_root, base, raw_area)
+        stg = staged_from(raw)
         if i == 0:
             write_all_marts(stg, mart_area, b)
         else:
-            refresh_marts(stg, mart_area, [b], b)
+            refresh_marts(raw, mart_area, [b], b)
         backlog = (read_mart(spark, mart_area, "daily_backlog_snapshot")
                    .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("is_at_risk")).alias("r")).first())
         rows.append((b, stg["stg_orders"].count(), backlog.t, backlog.r))

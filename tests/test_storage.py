@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import marts
 from orderlens.plans import build, incremental
-from orderlens.plans.models import MART_INPUTS, staged_models
-from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES
+from orderlens.plans.models import MART_INPUTS, raw_tables, staged_models
+from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES, STAGED_SOURCES
 from orderlens.sources import csv_roundtrip, load_raw, read_table
 from orderlens.streaming import stream_daily_operations, stream_load_orders
 
@@ -131,9 +131,10 @@ def test_refresh_equals_full_rebuild(spark, data_dir, tmp_path):
     stored = str(tmp_path / "marts")
     build.write_all_marts(staged_models(spark, str(tmp_path / "d")), stored, "2023-10-01")
     changed = [dt.date(2023, 9, 21) + dt.timedelta(days=i) for i in range(10)]
+    raw_e = raw_tables(spark, str(tmp_path / "e"), STAGED_SOURCES)
+    first = {r.model: r.row_count for r in incremental.refresh_marts(raw_e, stored, changed, "2023-10-01").collect()}
+    again = {r.model: r.row_count for r in incremental.refresh_marts(raw_e, stored, changed, "2023-10-01").collect()}
     stg_e = staged_models(spark, str(tmp_path / "e"))
-    first = {r.model: r.row_count for r in incremental.refresh_marts(stg_e, stored, changed, "2023-10-01").collect()}
-    again = {r.model: r.row_count for r in incremental.refresh_marts(stg_e, stored, changed, "2023-10-01").collect()}
     assert first == again
     full = marts_of(stg_e)
     for m in MART_INPUTS:
