@@ -2,7 +2,7 @@
 on a cluster).
 
 Commands:
-  load-raw SOURCE DEST                    copy the nine source tables into a raw area
+  load-raw SOURCE DEST [--format csv]     copy the nine source tables into a raw area
   build RAW DEST [--as-of DATE]           stage, test and store the marts
   load-days SOURCE DEST FROM TO           load whole purchase days into a day-partitioned area
   refresh RAW DEST DAY [DAY ...]          refresh stored marts after changed purchase days
@@ -33,6 +33,7 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("load-raw")
     p.add_argument("source")
     p.add_argument("dest")
+    p.add_argument("--format", default="parquet", choices=["parquet", "csv"])
     p = sub.add_parser("build")
     p.add_argument("raw")
     p.add_argument("dest")
@@ -55,7 +56,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"orderlens-{args.command}").getOrCreate()
     if args.command == "load-raw":
-        result = load_raw(spark, args.source, args.dest)
+        result = load_raw(spark, args.source, args.dest, source_format=args.format)
     elif args.command == "build":
         result = build.build_marts(spark, args.raw, args.dest, args.as_of)
     elif args.command == "load-days":

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import DAY_MICROS, days_between, flag, micros_between, rounded_days
@@ -252,8 +252,6 @@ def backlog_history(orders: DataFrame, start: str | dt.date, end: str | dt.date)
               .groupBy("snapshot_date").agg(F.sum("n").alias("dn"), F.sum("r").alias("dr")))
     spark = orders.sparkSession
     calendar = spark.range(1).select(F.explode(F.sequence(s, e)).alias("snapshot_date"))
-    from pyspark.sql import Window
-
     w = Window.orderBy("snapshot_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     daily = calendar.join(deltas, "snapshot_date", "left")
     return daily.select(

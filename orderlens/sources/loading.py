@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from orderlens.schemas import SOURCE_TABLES
+from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES
 from orderlens.sources.tables import read_table, table_path
 
 
@@ -19,19 +19,31 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame], label: str = "row
     return reduce(DataFrame.unionByName, parts)
 
 
+def read_source(spark: SparkSession, source_root: str, name: str, source_format: str = "parquet") -> DataFrame:
+    """One source table with its declared schema: ``<root>/<name>.parquet``, or
+    ``<root>/<name>.csv`` (files with a header) for CSV exports."""
+    if source_format == "parquet":
+        return read_table(spark, source_root, name)
+    if source_format == "csv":
+        return read_csv(spark, f"{source_root.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name])
+    raise ValueError(f"unsupported source format {source_format!r}")
+
+
 def load_raw(spark: SparkSession, source_root: str, dest: str,
-             tables: list[str] | None = None, verify: bool = True) -> DataFrame:
+             tables: list[str] | None = None, verify: bool = True, source_format: str = "parquet") -> DataFrame:
     """Copy source tables unchanged into the raw area ``dest``.
 
-    Each table is read with its declared schema and written under the same
-    name, replacing an earlier copy (a rerun never appends). Values are not
-    trimmed, cast, de-duplicated or filtered. With ``verify`` the load then
-    checks that every table exists and that row counts match the source, and
-    raises otherwise. Returns ``table_name, row_count`` of the stored tables.
+    Each table is read with its declared schema (from Parquet, or from CSV
+    exports with a header) and written under the same name as Parquet,
+    replacing an earlier copy (a rerun never appends). Values are not trimmed,
+    cast, de-duplicated or filtered. With ``verify`` the load then checks that
+    every table exists and that row counts match the source, and raises
+    otherwise. Returns ``table_name, row_count`` of the stored tables.
     """
     names = list(tables or SOURCE_TABLES)
     for name in names:
-        read_table(spark, source_root, name).write.mode("overwrite").parquet(table_path(dest, name))
+        read_source(spark, source_root, name, source_format).write.mode("overwrite").parquet(
+            table_path(dest, name))
     stored = {name: read_table(spark, dest, name) for name in names}
     result = _counts(spark, stored)
     if verify:
@@ -41,7 +53,7 @@ def load_raw(spark: SparkSession, source_root: str, dest: str,
         if missing:
             raise RuntimeError(f"raw tables missing after load: {missing}")
         parity = reduce(DataFrame.unionByName, [
-            check_row_count_parity(read_table(spark, source_root, n), stored[n])
+            check_row_count_parity(read_source(spark, source_root, n, source_format), stored[n])
             .select(F.lit(n).alias("table_name"), "source_rows", "target_rows", "passed")
             for n in names])
         failed = parity.where(~F.col("passed")).collect()

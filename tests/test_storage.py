@@ -179,3 +179,18 @@ def test_purchase_text_range_keeps_every_spelling(spark):
         F.col("purchase_date").between(lo, hi)).collect()}
     kept = {r.order_id for r in df.where(incremental.purchase_text_range(lo, hi)).collect()}
     assert exact == {"o0", "o1", "o2", "o3", "o4"} and exact <= kept
+
+
+def test_load_raw_from_csv_exports(spark, data_dir, tmp_path):
+    from orderlens.sources.loading import write_csv
+
+    src = str(data_dir / "odd")
+    exports = tmp_path / "exports"
+    for t in ["shop_orders", "order_reviews", "sellers"]:
+        write_csv(read_table(spark, src, t), str(exports / f"{t}.csv"))
+    dest = str(tmp_path / "raw")
+    counts = {r.table_name: r.row_count for r in
+              load_raw(spark, str(exports), dest, ["shop_orders", "order_reviews", "sellers"],
+                       source_format="csv").collect()}
+    for t in counts:
+        assert bag(read_table(spark, dest, t).collect()) == bag(read_table(spark, src, t).collect())
