@@ -41,17 +41,20 @@ def month_of(ts: str | Column) -> Column:
 
 
 def storable(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None,
-             orders: DataFrame | None = None) -> DataFrame:
+             orders: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
     """A mart with the partition column it is stored under.
 
     ``orders`` (staged) restricts the monthly marts to those orders, which is
-    how a refresh recomputes only the changed months.
+    how a refresh recomputes only the changed months; ``items`` (staged) may
+    narrow the items read for them the same way.
     """
     if name not in MONTHLY_MARTS:
         return build_mart(name, stg, as_of)
     scoped = dict(stg)
     if orders is not None:
         scoped["stg_orders"] = orders
+    if items is not None:
+        scoped["stg_order_items"] = items
     mart = build_mart(name, scoped, as_of)
     if name == "fct_order_fulfillment":
         return mart.withColumn(PARTITION_COLUMN, month_of(PURCHASE))

@@ -27,7 +27,7 @@ from orderlens.plans.build import (
     write_all_marts,
     write_mart,
 )
-from orderlens.operators.staging import stg_orders
+from orderlens.operators.staging import stg_order_items, stg_orders
 from orderlens.plans.models import MART_INPUTS, staged_from
 from orderlens.schemas import PURCHASE, RAW_SCHEMAS
 from orderlens.sources.tables import read_table, replace_partitions, table_path
@@ -138,9 +138,11 @@ def _day_schema(name: str) -> StructType:
     return StructType(RAW_SCHEMAS[name].fields + [StructField(DAY_COLUMN, DateType())])
 
 
-def read_day_area(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table of a day-partitioned raw area, with its raw columns only."""
-    return spark.read.schema(_day_schema(name)).parquet(table_path(root, name)).drop(DAY_COLUMN)
+def read_day_area(spark: SparkSession, root: str, name: str, keep_day: bool = False) -> DataFrame:
+    """A table of a day-partitioned raw area, with its raw columns (and the
+    purchase day it is stored under when ``keep_day``)."""
+    df = spark.read.schema(_day_schema(name)).parquet(table_path(root, name))
+    return df if keep_day else df.drop(DAY_COLUMN)
 
 
 def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str | dt.date],
@@ -154,7 +156,9 @@ def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str |
     are replaced (a month left with no rows is cleared). The orders of those
     months are selected with a text range Parquet can apply to row-group
     statistics before the exact month test, so a refresh does not read the
-    whole order history. Dimensions and the backlog snapshot, which do not
+    whole order history; raw items that carry their order's ``purchase_date``
+    (as a day-partitioned area stores them) are read for those months only,
+    which prunes the other day partitions. Dimensions and the backlog snapshot, which do not
     follow purchase days, are rebuilt whole. Returns ``model, row_count`` of
     every stored mart.
     """
@@ -165,8 +169,13 @@ def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str |
         month_end = (months[-1] + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
         near = raw["shop_orders"].where(purchase_text_range(months[0], month_end))
         scoped = stg_orders(near).where(month_of(PURCHASE).isin(months))
+        items = None
+        if DAY_COLUMN in raw["order_items"].columns:
+            # Items stored under their order's purchase day: read only the changed months.
+            items = stg_order_items(raw["order_items"].where(
+                F.col(DAY_COLUMN).between(F.lit(months[0]), F.lit(month_end))))
         for name in MONTHLY_MARTS:
-            replace_partitions(storable(name, stg, as_of, orders=scoped), table_path(dest, name),
+            replace_partitions(storable(name, stg, as_of, orders=scoped, items=items), table_path(dest, name),
                                PARTITION_COLUMN, months)
     for name in MART_INPUTS:
         if name not in MONTHLY_MARTS:
@@ -210,7 +219,8 @@ def upsert_table(spark: SparkSession, stored_path: str, batch: DataFrame, dest:
 def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str) -> dict[str, DataFrame]:
     """The raw tables staging reads: a base cut plus a day-partitioned area,
     the source's lookups and the customers of the loaded orders."""
-    raw = {n: read_table(spark, base, n).unionByName(read_day_area(spark, day_area, n)) for n in DAY_TABLES}
+    raw = {n: read_table(spark, base, n, _day_schema(n)).unionByName(read_day_area(spark, day_area, n, True))
+           for n in DAY_TABLES}
     raw["customers"] = read_table(spark, source_root, "customers").join(
         raw["shop_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
     for n in LOOKUP_TABLES:
@@ -239,8 +249,11 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
     names = list(DAY_TABLES)
     cut = cut_tables({n: read_table(spark, source_root, n) for n in names}, lo - dt.timedelta(days=1))
+    # Each base row carries its order's first purchase day, as day partitions do.
+    first_day = _purchase_day(cut["shop_orders"]).groupBy("order_id").agg(F.min(DAY_COLUMN).alias(DAY_COLUMN))
     for name in names:
-        cut[name].write.mode("overwrite").parquet(table_path(base, name))
+        cut[name].join(first_day, "order_id", "inner").select(*RAW_SCHEMAS[name].fieldNames(), DAY_COLUMN) \
+            .write.mode("overwrite").parquet(table_path(base, name))
     rows = []
     for i, b in enumerate(_days(lo, hi)):
         load_increment(spark, source_root, raw_area, b, b)
