@@ -221,6 +221,11 @@ def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str) ->
     the source's lookups and the customers of the loaded orders."""
     raw = {n: read_table(spark, base, n, _day_schema(n)).unionByName(read_day_area(spark, day_area, n, True))
            for n in DAY_TABLES}
+    # An order whose rows disagree on the purchase day has its items and
+    # payments stored under each of those days; keep them from its first day only.
+    first = raw["shop_orders"].groupBy("order_id").agg(F.min(DAY_COLUMN).alias(DAY_COLUMN))
+    for n in ("order_items", "order_payments"):
+        raw[n] = raw[n].join(first, ["order_id", DAY_COLUMN], "left_semi")
     raw["customers"] = read_table(spark, source_root, "customers").join(
         raw["shop_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
     for n in LOOKUP_TABLES:
