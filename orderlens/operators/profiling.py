@@ -223,17 +223,36 @@ def profile_source_tables_sql(tables: dict[str, list[str]]) -> str:
     return " UNION ALL ".join(parts)
 
 
-def profile_table_sql() -> str:
-    cols = ["order_id", "customer_id", "order_status", "order_purchase_timestamp", "order_approved_at",
-            "order_delivered_carrier_date", "order_delivered_customer_date", "order_estimated_delivery_date"]
+def profile_table_sql(table: str = "shop_orders", key: str = "order_id", cols: list[str] | None = None,
+                      category: str = "order_status", join_table: str = "order_items", k: int = 10) -> str:
+    """Reference SQL of :func:`profile_table` for one table with a single key
+    column joined to ``join_table`` on that key."""
+    from orderlens.schemas import RAW_SCHEMAS
+
+    cols = cols or RAW_SCHEMAS[table].fieldNames()
     nulls = " UNION ALL ".join(
-        f"SELECT 'nulls', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM shop_orders"
-        for c in cols)
+        f"SELECT 'nulls', '{c}', CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) FROM {table}" for c in cols)
+    fan = f"""(WITH a AS (SELECT {key}, count(*) AS na FROM {table} WHERE {key} IS NOT NULL GROUP BY 1),
+     b AS (SELECT {key}, count(*) AS nb FROM {join_table} WHERE {key} IS NOT NULL GROUP BY 1)
+     SELECT count(*) AS distinct_keys, CAST(coalesce(sum(na * nb), 0) AS BIGINT) AS total_rows_after_join
+     FROM a JOIN b USING ({key}))"""
+    grain = f"""(SELECT {key}, count(*) AS n FROM {table} GROUP BY {key} HAVING count(*) > 1
+     ORDER BY n DESC, {key} ASC NULLS FIRST LIMIT {k})"""
     return f"""
-SELECT 'row_count' AS metric, CAST(NULL AS VARCHAR) AS subject, count(*) AS value FROM shop_orders
-UNION ALL SELECT 'repeated_key', order_id, n FROM ({PROFILE_GRAIN_SQL})
+SELECT 'row_count' AS metric, CAST(NULL AS VARCHAR) AS subject, count(*) AS value FROM {table}
+UNION ALL SELECT 'repeated_key', CAST({key} AS VARCHAR), n FROM {grain}
 UNION ALL {nulls}
-UNION ALL SELECT 'distribution', order_status, count(*) FROM shop_orders GROUP BY order_status
-UNION ALL SELECT 'join_distinct_keys', 'order_items', distinct_keys FROM ({PROFILE_JOIN_FANOUT_SQL})
-UNION ALL SELECT 'join_rows', 'order_items', total_rows_after_join FROM ({PROFILE_JOIN_FANOUT_SQL})
+UNION ALL SELECT 'distribution', CAST({category} AS VARCHAR), count(*) FROM {table} GROUP BY {category}
+UNION ALL SELECT 'join_distinct_keys', '{join_table}', distinct_keys FROM {fan}
+UNION ALL SELECT 'join_rows', '{join_table}', total_rows_after_join FROM {fan}
 """
+
+
+# How each source table is profiled: its key, the column whose values are
+# counted, and the table that references it through the key.
+TABLE_PROFILES = {
+    "shop_orders": ("order_id", "order_status", "order_items"),
+    "customers": ("customer_id", "customer_state", "shop_orders"),
+    "products": ("product_id", "product_category_name", "order_items"),
+    "sellers": ("seller_id", "seller_state", "order_items"),
+}

@@ -277,10 +277,31 @@ def profile_numeric(spark: SparkSession, root: str) -> DataFrame:
     return profiling.profile_numeric(read_table(spark, root, "order_payments"), "payment_value")
 
 
+def _profile_source(spark: SparkSession, root: str, table: str) -> DataFrame:
+    key, category, referencing = profiling.TABLE_PROFILES[table]
+    df = read_table(spark, root, table)
+    return profiling.profile_table(df, [key], df.columns, category, read_table(spark, root, referencing),
+                                   referencing, key)
+
+
 def profile_table(spark: SparkSession, root: str) -> DataFrame:
-    orders = read_table(spark, root, "shop_orders")
-    return profiling.profile_table(orders, ["order_id"], orders.columns, "order_status",
-                                   read_table(spark, root, "order_items"), "order_items", "order_id")
+    """The five profiling steps for the raw orders, joined to their items."""
+    return _profile_source(spark, root, "shop_orders")
+
+
+def profile_customers(spark: SparkSession, root: str) -> DataFrame:
+    """The five profiling steps for customers, joined to the orders that name them."""
+    return _profile_source(spark, root, "customers")
+
+
+def profile_products(spark: SparkSession, root: str) -> DataFrame:
+    """The five profiling steps for products, joined to the items that sell them."""
+    return _profile_source(spark, root, "products")
+
+
+def profile_sellers(spark: SparkSession, root: str) -> DataFrame:
+    """The five profiling steps for sellers, joined to the items they ship."""
+    return _profile_source(spark, root, "sellers")
 
 
 def profile_nulls_by_group(spark: SparkSession, root: str) -> DataFrame:

@@ -71,6 +71,12 @@ CASES = {
     "profile_source_tables": (jobs.profile_source_tables, profiling.profile_source_tables_sql(
         {t: RAW_SCHEMAS[t].fieldNames() for t in SOURCE_TABLES})),
     "profile_table": (jobs.profile_table, profiling.profile_table_sql()),
+    "profile_customers": (jobs.profile_customers, profiling.profile_table_sql(
+        "customers", "customer_id", None, "customer_state", "shop_orders")),
+    "profile_products": (jobs.profile_products, profiling.profile_table_sql(
+        "products", "product_id", None, "product_category_name", "order_items")),
+    "profile_sellers": (jobs.profile_sellers, profiling.profile_table_sql(
+        "sellers", "seller_id", None, "seller_state", "order_items")),
     "load_raw": (jobs.load_raw, incremental.load_raw_sql(SOURCE_TABLES)),
     "load_until": (jobs.load_until, incremental.load_until_sql(jobs.LAST_FULL_DAY)),
     "load_increment": (jobs.load_increment, incremental.load_increment_sql(jobs.INCREMENT_FROM, jobs.INCREMENT_TO)),
