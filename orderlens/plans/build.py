@@ -9,6 +9,8 @@ dimensions and the backlog snapshot are stored whole.
 from __future__ import annotations
 
 import datetime as dt
+from collections import ChainMap
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +42,7 @@ def month_of(ts: str | Column) -> Column:
     return F.trunc(c.cast("date"), "month")
 
 
-def storable(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None,
+def storable(name: str, stg: Mapping[str, DataFrame], as_of: str | dt.date | None,
              orders: DataFrame | None = None, items: DataFrame | None = None) -> DataFrame:
     """A mart with the partition column it is stored under.
 
@@ -50,11 +52,12 @@ def storable(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None,
     """
     if name not in MONTHLY_MARTS:
         return build_mart(name, stg, as_of)
-    scoped = dict(stg)
+    overrides = {}
     if orders is not None:
-        scoped["stg_orders"] = orders
+        overrides["stg_orders"] = orders
     if items is not None:
-        scoped["stg_order_items"] = items
+        overrides["stg_order_items"] = items
+    scoped = ChainMap(overrides, stg)
     mart = build_mart(name, scoped, as_of)
     if name == "fct_order_fulfillment":
         return mart.withColumn(PARTITION_COLUMN, month_of(PURCHASE))
@@ -81,7 +84,7 @@ def read_mart(spark: SparkSession, dest: str, name: str) -> DataFrame:
     return df.drop(PARTITION_COLUMN) if name in MONTHLY_MARTS else df
 
 
-def write_all_marts(stg: dict[str, DataFrame], dest: str, as_of: str | dt.date | None) -> None:
+def write_all_marts(stg: Mapping[str, DataFrame], dest: str, as_of: str | dt.date | None) -> None:
     """Store all seven marts, ignoring test results."""
     for name in MART_INPUTS:
         write_mart(storable(name, stg, as_of), dest, name)

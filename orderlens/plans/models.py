@@ -7,6 +7,7 @@ name; every mart reads staging directly, never another mart.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -58,17 +59,41 @@ def raw_tables(spark: SparkSession, root: str, names: list[str]) -> dict[str, Da
     return {n: read_table(spark, root, n) for n in names}
 
 
-def staged_from(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
+class StagedModels(Mapping):
+    """The seven staging views, each planned on first use.
+
+    Planning a view (and resolving its scan) takes time on the driver, and
+    most reports read one or two views, so views are built when asked for.
+    """
+
+    def __init__(self, raw: Callable[[str], DataFrame]):
+        self._raw = raw
+        self._views: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._views:
+            source, stage = STAGING_MODELS[name]
+            self._views[name] = stage(self._raw(source))
+        return self._views[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(STAGING_MODELS)
+
+    def __len__(self) -> int:
+        return len(STAGING_MODELS)
+
+
+def staged_from(raw: Mapping[str, DataFrame]) -> StagedModels:
     """The seven staging views over raw tables given as DataFrames."""
-    return {name: fn(raw[source]) for name, (source, fn) in STAGING_MODELS.items()}
+    return StagedModels(lambda source: raw[source])
 
 
-def staged_models(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def staged_models(spark: SparkSession, root: str) -> StagedModels:
     """The seven staging views over the raw area ``root``."""
-    return staged_from({source: read_table(spark, root, source) for source, _ in STAGING_MODELS.values()})
+    return StagedModels(lambda source: read_table(spark, root, source))
 
 
-def build_mart(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None = None) -> DataFrame:
+def build_mart(name: str, stg: Mapping[str, DataFrame], as_of: str | dt.date | None = None) -> DataFrame:
     """One mart from the staging views."""
     if name == "fct_order_fulfillment":
         return marts.fct_order_fulfillment(stg["stg_orders"])
@@ -87,6 +112,6 @@ def build_mart(name: str, stg: dict[str, DataFrame], as_of: str | dt.date | None
     raise KeyError(name)
 
 
-def mart_models(stg: dict[str, DataFrame], as_of: str | dt.date | None = None) -> dict[str, DataFrame]:
+def mart_models(stg: Mapping[str, DataFrame], as_of: str | dt.date | None = None) -> dict[str, DataFrame]:
     """The seven marts, lazily."""
     return {name: build_mart(name, stg, as_of) for name in MART_INPUTS}
