@@ -248,7 +248,8 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     the day-partitioned raw area (``<dest>/raw``). The first batch builds the
     marts (``<dest>/marts``) in full, each later batch refreshes them for its
     day, with the backlog taken at the batch date. Returns per batch: orders
-    loaded so far and the backlog the batch would show.
+    loaded so far and the backlog the batch would show, both read from the
+    stored marts rather than by scanning the loaded orders again.
     """
     lo, hi = _to_date(start), _to_date(end)
     base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
@@ -268,9 +269,13 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
             write_all_marts(stg, mart_area, b)
         else:
             refresh_marts(raw, mart_area, [b], b)
+        # Both figures come from the small stored marts: every order of a cut
+        # has a purchase time, so the daily table's purchases count them all.
         backlog = (read_mart(spark, mart_area, "daily_backlog_snapshot")
                    .agg(F.count(F.lit(1)).alias("t"), F.count_if(F.col("is_at_risk")).alias("r")).first())
-        rows.append((b, stg["stg_orders"].count(), backlog.t, backlog.r))
+        loaded = read_mart(spark, mart_area, "daily_operations_metrics").agg(
+            F.coalesce(F.sum("purchased_orders"), F.lit(0)).cast("long")).first()[0]
+        rows.append((b, loaded, backlog.t, backlog.r))
     return spark.createDataFrame(rows, _REPLAY_SCHEMA)
 
 
