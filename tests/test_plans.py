@@ -58,3 +58,38 @@ def test_one_partition_value_spreads_over_tasks(spark):
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     assert len(sizes) > 1
+
+
+def test_hot_seller_is_reduced_before_any_shuffle(spark):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from orderlens.operators import metrics
+
+    # Made-up seller fact in which one seller holds a third of all item rows.
+    n = 30_000
+    base = dt.datetime(2023, 1, 1)
+    fact = spark.range(n).select(
+        F.concat(F.lit("o"), F.col("id").cast("string")).alias("order_id"),
+        F.when(F.col("id") % 3 == 0, F.lit("hot")).otherwise(F.concat(F.lit("s"), (F.col("id") % 97).cast("string")))
+        .alias("seller_id"),
+        F.lit(base).cast("timestamp_ntz").alias("shipping_limit_date"),
+        (F.lit(base).cast("timestamp_ntz") + F.make_dt_interval(hours=F.col("id") % 50)).alias(
+            "order_delivered_carrier_date"),
+    ).withColumn("is_seller_handoff_on_time",
+                 (F.col("order_delivered_carrier_date") <= F.col("shipping_limit_date")).cast("int"))
+    sellers = spark.createDataFrame([("hot", "HS", "AA")] + [(f"s{i}", "c", "BB") for i in range(97)],
+                                    "seller_id string, seller_city string, seller_state string")
+    result = metrics.delays_by_seller_state(fact, sellers)
+    got = {r.seller_state: (r.handoffs, r.late_handoffs) for r in result.collect()}
+    want = {"AA": [0, 0], "BB": [0, 0]}
+    for i in range(n):
+        state = "AA" if i % 3 == 0 else "BB"
+        want[state][0] += 1
+        want[state][1] += int(i % 50 != 0)
+    assert got == {k: tuple(v) for k, v in want.items()}
+    text = result._jdf.queryExecution().executedPlan().toString()
+    # The scan-side stage (printed last) ends in a partial count keyed by seller.
+    scan_stage = text[text.rfind("Exchange"):]
+    assert "partial_count" in scan_stage and "seller_id" in scan_stage
