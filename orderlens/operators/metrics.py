@@ -159,6 +159,35 @@ def delays_by_product_category(order_fact: DataFrame, items: DataFrame, products
              (F.col("late_items") / F.col("delivered_items")).alias("late_rate"), "avg_fulfillment_days")
 
 
+def seller_handoff_trend(items: DataFrame, orders: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Hand-offs, late hand-offs, late rate and mean delay in true days per
+    seller state and purchase month (first day of the month), to show whether
+    regional hand-off delays improve over time.
+
+    Items are paired with their orders as in the seller fact, carrying the
+    order's purchase month, then reduced per (seller, month) with map-side
+    partial aggregates before they meet the seller dimension.
+    """
+    from orderlens.operators.marts import fct_seller_order_fulfillment
+
+    dated = orders.withColumn("period", F.trunc(F.col(PURCHASE).cast("date"), "month").cast("timestamp_ntz"))
+    fact = fct_seller_order_fulfillment(items, dated, carry=["period"])
+    micros = micros_between("shipping_limit_date", CARRIER)
+    per_seller = fact.groupBy("seller_id", "period").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("is_seller_handoff_on_time") == 0).alias("late"),
+        F.sum(micros).alias("micros"),
+        F.count(micros).alias("micros_n"),
+    )
+    joined = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+    return joined.groupBy("seller_state", "period").agg(
+        F.sum("n").cast("long").alias("handoffs"),
+        F.sum("late").cast("long").alias("late_handoffs"),
+        (F.sum("micros") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_handoff_days"),
+    ).select("seller_state", "period", "handoffs", "late_handoffs",
+             (F.col("late_handoffs") / F.col("handoffs")).alias("late_rate"), "avg_handoff_days")
+
+
 def seller_backlog_risk(backlog: DataFrame, items: DataFrame, sellers: DataFrame) -> DataFrame:
     """Open orders per seller at the snapshot's batch date and how many of them
     are past their delivery estimate; an order counts once per seller however
@@ -303,6 +332,23 @@ GROUP BY dp.product_category_name_english
 """
 
 
+SELLER_HANDOFF_TREND_SQL = with_staging("stg_orders", "stg_order_items", "stg_sellers") + """
+, f AS (
+  SELECT i.seller_id,
+         CAST(date_trunc('month', CAST(o.order_purchase_timestamp AS DATE)) AS TIMESTAMP) AS period,
+         CASE WHEN o.order_delivered_carrier_date <= i.shipping_limit_date THEN 1 ELSE 0 END AS on_time,
+         (epoch_us(o.order_delivered_carrier_date) - epoch_us(i.shipping_limit_date)) / 86400e6 AS days
+  FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
+  WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL)
+SELECT s.seller_state, f.period, count(*) AS handoffs,
+       CAST(count(*) FILTER (WHERE f.on_time = 0) AS BIGINT) AS late_handoffs,
+       count(*) FILTER (WHERE f.on_time = 0) / count(*) AS late_rate,
+       avg(f.days) AS avg_handoff_days
+FROM f JOIN stg_sellers s ON f.seller_id = s.seller_id
+GROUP BY s.seller_state, f.period
+"""
+
+
 def seller_backlog_risk_sql(as_of: str) -> str:
     return (f"WITH b AS ({daily_backlog_snapshot_sql(as_of)}), si AS (" + with_staging("stg_order_items")
             + " SELECT order_id, seller_id FROM stg_order_items), ds AS (" + with_staging("stg_sellers")

@@ -242,6 +242,12 @@ def delays_by_product_category(spark: SparkSession, root: str) -> DataFrame:
                                               build_mart("dim_products", stg))
 
 
+def seller_handoff_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Hand-offs, late hand-offs and mean delay per seller state and purchase month."""
+    stg = _stg(spark, root)
+    return metrics.seller_handoff_trend(stg["stg_order_items"], stg["stg_orders"], build_mart("dim_sellers", stg))
+
+
 def seller_backlog_risk(spark: SparkSession, root: str) -> DataFrame:
     """Open and at-risk orders per seller at the extract date."""
     stg = _stg(spark, root)

@@ -86,6 +86,7 @@ CASES = {
     "delays_by_product_category": (jobs.delays_by_product_category, metrics.DELAYS_BY_PRODUCT_CATEGORY_SQL),
     "check_required_columns": (jobs.check_required_columns, quality.check_required_columns_sql(REQUIRED_COLUMNS)),
     "build_marts": (jobs.build_marts, build.build_marts_sql(jobs.EXTRACT_DATE)),
+    "seller_handoff_trend": (jobs.seller_handoff_trend, metrics.SELLER_HANDOFF_TREND_SQL),
     "seller_backlog_risk": (jobs.seller_backlog_risk, metrics.seller_backlog_risk_sql(jobs.EXTRACT_DATE)),
 }
 
