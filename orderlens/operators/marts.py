@@ -458,7 +458,8 @@ FROM stg_orders o LEFT JOIN t ON o.order_id = t.order_id
 """
 
 FULFILLMENT_VS_REVIEWS_SQL = "WITH fact AS (" + FCT_ORDER_FULFILLMENT_SQL + """)
-SELECT r.review_score, count(*) AS review_count, avg(f.fulfillment_days) AS avg_fulfillment_days,
+SELECT r.review_score, count(*) AS review_count,
+       sum(epoch_us(f.order_delivered_customer_date) - epoch_us(f.order_purchase_timestamp)) / count(f.order_purchase_timestamp) / 86400e6 AS avg_fulfillment_days,
        avg(f.is_delivered_on_time) AS on_time_rate
 FROM fact f JOIN order_reviews r ON f.order_id = r.order_id
 GROUP BY r.review_score

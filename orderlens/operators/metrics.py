@@ -51,11 +51,20 @@ def on_time_delivery_rate(order_fact: DataFrame, by: list[str] | tuple[str, ...]
 
 
 def seller_handoff_rate(seller_fact: DataFrame, by: list[str] | tuple[str, ...] = ()) -> DataFrame:
-    """Item-weighted share of hand-offs made by the deadline, rounded to three places."""
-    return seller_fact.groupBy(*by).agg(
+    """Item-weighted share of hand-offs made by the deadline, rounded to three places.
+
+    The rounding is exact integer arithmetic on the on-time count ``s`` and
+    row count ``n`` (``(2000 s + n) div 2n`` thousandths, halves away from
+    zero), so a share lying exactly half-way is never decided by the binary
+    value of a double.
+    """
+    counts = seller_fact.groupBy(*by).agg(
         F.count(F.lit(1)).alias("row_count"),
-        F.round(F.avg("is_seller_handoff_on_time"), 3).alias("seller_on_time_rate"),
+        F.sum("is_seller_handoff_on_time").cast("long").alias("on_time"),
     )
+    thousandths = F.expr("(2000 * on_time + row_count) div (2 * row_count)")
+    return counts.select(*by, "row_count", F.when(F.col("row_count") > 0, thousandths / F.lit(1000.0))
+                         .alias("seller_on_time_rate"))
 
 
 def backlog_summary(backlog: DataFrame) -> DataFrame:
@@ -294,7 +303,7 @@ DELAYS_BY_CUSTOMER_STATE_SQL = _FACT + ", dc AS (" + with_staging("stg_customers
 SELECT dc.customer_state, count(*) AS delivered_orders,
        CAST(count(*) FILTER (WHERE f.is_delivered_on_time = 0) AS BIGINT) AS late_orders,
        count(*) FILTER (WHERE f.is_delivered_on_time = 0) / count(*) AS late_rate,
-       avg(f.fulfillment_days) AS avg_fulfillment_days
+       sum(epoch_us(f.order_delivered_customer_date) - epoch_us(f.order_purchase_timestamp)) / count(f.order_purchase_timestamp) / 86400e6 AS avg_fulfillment_days
 FROM fact f JOIN dc ON f.customer_id = dc.customer_id
 GROUP BY dc.customer_state
 """
@@ -304,7 +313,8 @@ DELAYS_BY_SELLER_STATE_SQL = _SELLER_FACT + ", ds AS (" + with_staging("stg_sell
 SELECT ds.seller_state, count(*) AS handoffs,
        CAST(count(*) FILTER (WHERE f.is_seller_handoff_on_time = 0) AS BIGINT) AS late_handoffs,
        count(*) FILTER (WHERE f.is_seller_handoff_on_time = 0) / count(*) AS late_rate,
-       avg(f.seller_handoff_days) AS avg_handoff_days
+       sum(epoch_us(f.order_delivered_carrier_date) - epoch_us(f.shipping_limit_date))
+         / count(f.shipping_limit_date) / 86400e6 AS avg_handoff_days
 FROM sfact f JOIN ds ON f.seller_id = ds.seller_id
 GROUP BY ds.seller_state
 """
@@ -317,7 +327,10 @@ FROM fact
 """
 
 SELLER_HANDOFF_RATE_SQL = _SELLER_FACT + """
-SELECT count(*) AS row_count, round(avg(is_seller_handoff_on_time), 3) AS seller_on_time_rate FROM sfact
+SELECT count(*) AS row_count,
+       CAST((2000 * sum(is_seller_handoff_on_time) + count(*)) // (2 * count(*)) AS DOUBLE) / 1000e0
+         AS seller_on_time_rate
+FROM sfact
 """
 
 
@@ -326,7 +339,7 @@ DELAYS_BY_PRODUCT_CATEGORY_SQL = _FACT + ", dp AS (" + DIM_PRODUCTS_SQL + "), si
 SELECT dp.product_category_name_english, count(*) AS delivered_items,
        CAST(count(*) FILTER (WHERE f.is_delivered_on_time = 0) AS BIGINT) AS late_items,
        count(*) FILTER (WHERE f.is_delivered_on_time = 0) / count(*) AS late_rate,
-       avg(f.fulfillment_days) AS avg_fulfillment_days
+       sum(epoch_us(f.order_delivered_customer_date) - epoch_us(f.order_purchase_timestamp)) / count(f.order_purchase_timestamp) / 86400e6 AS avg_fulfillment_days
 FROM si JOIN fact f ON si.order_id = f.order_id JOIN dp ON si.product_id = dp.product_id
 GROUP BY dp.product_category_name_english
 """
@@ -337,13 +350,13 @@ SELLER_HANDOFF_TREND_SQL = with_staging("stg_orders", "stg_order_items", "stg_se
   SELECT i.seller_id,
          CAST(date_trunc('month', CAST(o.order_purchase_timestamp AS DATE)) AS TIMESTAMP) AS period,
          CASE WHEN o.order_delivered_carrier_date <= i.shipping_limit_date THEN 1 ELSE 0 END AS on_time,
-         (epoch_us(o.order_delivered_carrier_date) - epoch_us(i.shipping_limit_date)) / 86400e6 AS days
+         epoch_us(o.order_delivered_carrier_date) - epoch_us(i.shipping_limit_date) AS micros
   FROM stg_order_items i JOIN stg_orders o ON i.order_id = o.order_id
   WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL)
 SELECT s.seller_state, f.period, count(*) AS handoffs,
        CAST(count(*) FILTER (WHERE f.on_time = 0) AS BIGINT) AS late_handoffs,
        count(*) FILTER (WHERE f.on_time = 0) / count(*) AS late_rate,
-       avg(f.days) AS avg_handoff_days
+       sum(f.micros) / count(f.micros) / 86400e6 AS avg_handoff_days
 FROM f JOIN stg_sellers s ON f.seller_id = s.seller_id
 GROUP BY s.seller_state, f.period
 """
@@ -371,7 +384,9 @@ FROM b
 def fulfillment_trend_sql(unit: str) -> str:
     return _FACT + f"""
 SELECT CAST(date_trunc('{unit}', CAST(order_purchase_timestamp AS DATE)) AS TIMESTAMP) AS period,
-       count(*) AS delivered_orders, avg(fulfillment_days) AS avg_fulfillment_days
+       count(*) AS delivered_orders,
+       sum(epoch_us(order_delivered_customer_date) - epoch_us(order_purchase_timestamp))
+         / count(order_purchase_timestamp) / 86400e6 AS avg_fulfillment_days
 FROM fact GROUP BY 1
 """
 

@@ -6,10 +6,11 @@ import math
 
 
 def norm(v):
-    if isinstance(v, float):
-        return "nan" if math.isnan(v) else round(v, 9)
+    """Values compared exactly: doubles bit for bit, decimals as decimals."""
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return v.normalize()
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     return v

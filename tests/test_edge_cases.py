@@ -225,3 +225,12 @@ def test_backlog_history_equals_brute_force_on_random_orders(spark):
                 risk += int(estimate is not None and day > estimate.date())
         assert got[day] == (total, risk), day
         day += dt.timedelta(days=1)
+
+
+def test_handoff_rate_rounds_exact_halves_away_from_zero(spark):
+    # 649 of 2000 made-up hand-offs on time: exactly 0.3245, whose double lies just below the half.
+    fact = spark.range(2000).select((F.col("id") < 649).cast("int").alias("is_seller_handoff_on_time"))
+    row = metrics.seller_handoff_rate(fact).first()
+    assert (row.row_count, row.seller_on_time_rate) == (2000, 0.325)
+    empty = metrics.seller_handoff_rate(fact.where(F.lit(False))).first()
+    assert (empty.row_count, empty.seller_on_time_rate) == (0, None)
