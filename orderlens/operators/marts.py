@@ -47,6 +47,10 @@ def as_date(value: str | dt.date | None) -> Column:
     return F.lit(value)
 
 
+def _as_day(value: str | dt.date) -> dt.date:
+    return dt.date.fromisoformat(value) if isinstance(value, str) else value
+
+
 def _not_void(status: Column) -> Column:
     return status.isNotNull() & ~status.isin(VOID_STATUSES)
 
@@ -230,7 +234,10 @@ def backlog_history(orders: DataFrame, start: str | dt.date, end: str | dt.date)
     ever replayed per day, so the cost grows with orders plus days, and the
     only unpartitioned step sees one row per day of the requested range.
     """
-    s, e = as_date(start), as_date(end)
+    first, last = _as_day(start), _as_day(end)
+    if first > last:
+        raise ValueError(f"start {first} is after end {last}")
+    s, e = F.lit(first), F.lit(last)
     status = F.col("order_status")
     opens = F.col(PURCHASE).cast("date")
     closes = F.when(status == DONE_STATUS, F.col(DELIVERED).cast("date"))  # NULL: never closes

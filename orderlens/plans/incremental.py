@@ -120,6 +120,8 @@ def load_increment(spark: SparkSession, source_root: str, dest: str,
     ``purchase_date, row_count`` of the stored order rows per loaded day.
     """
     lo, hi = _to_date(from_date), _to_date(to_date)
+    if lo > hi:
+        raise ValueError(f"from_date {lo} is after to_date {hi}")
     source = read_table(spark, source_root, "shop_orders").where(purchase_text_range(lo, hi))
     orders = _purchase_day(source).where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
     days = orders.select("order_id", DAY_COLUMN).distinct()
@@ -252,6 +254,8 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     stored marts rather than by scanning the loaded orders again.
     """
     lo, hi = _to_date(start), _to_date(end)
+    if lo > hi:
+        raise ValueError(f"start {lo} is after end {hi}")
     base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
     names = list(DAY_TABLES)
     cut = cut_tables({n: read_table(spark, source_root, n) for n in names}, lo - dt.timedelta(days=1))

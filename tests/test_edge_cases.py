@@ -234,3 +234,8 @@ def test_handoff_rate_rounds_exact_halves_away_from_zero(spark):
     assert (row.row_count, row.seller_on_time_rate) == (2000, 0.325)
     empty = metrics.seller_handoff_rate(fact.where(F.lit(False))).first()
     assert (empty.row_count, empty.seller_on_time_rate) == (0, None)
+
+
+def test_reversed_ranges_are_rejected(spark, orders):
+    with pytest.raises(ValueError):
+        marts.backlog_history(orders, "2018-01-10", "2018-01-01")
