@@ -82,8 +82,9 @@ def _fact_by_customer_state(order_fact: DataFrame, customers: DataFrame) -> Data
     the order table and is never forced into a broadcast; both sides are pruned
     to the join columns and the planner (with AQE) picks the join.
     """
+    extra = [c for c in ("period",) if c in order_fact.columns]
     fact = order_fact.select("customer_id", "is_delivered_on_time",
-                             micros_between(PURCHASE, DELIVERED).alias("micros"), "fulfillment_days")
+                             micros_between(PURCHASE, DELIVERED).alias("micros"), "fulfillment_days", *extra)
     return fact.join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
 
 
@@ -102,6 +103,26 @@ def delays_by_customer_state(order_fact: DataFrame, customers: DataFrame) -> Dat
              "avg_fulfillment_days")
 
 
+def customer_state_trend(order_fact: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered and late orders, late rate and mean fulfillment days per
+    customer state and purchase month (midnight of its first day), to show
+    whether regional delivery delays improve over time.
+
+    The same pairing as :func:`delays_by_customer_state`, grouped by state and
+    month with map-side partial aggregates.
+    """
+    pairs = _fact_by_customer_state(
+        order_fact.withColumn("period", period_start(PURCHASE, "month")).select(
+            "customer_id", "is_delivered_on_time", "fulfillment_days", "period",
+            PURCHASE, DELIVERED), customers)
+    return pairs.groupBy("customer_state", "period").agg(
+        F.count(F.lit(1)).alias("delivered_orders"),
+        F.count_if(F.col("is_delivered_on_time") == 0).alias("late_orders"),
+        _mean_days(F.col("micros")).alias("avg_fulfillment_days"),
+    ).select("customer_state", "period", "delivered_orders", "late_orders",
+             (F.col("late_orders") / F.col("delivered_orders")).alias("late_rate"), "avg_fulfillment_days")
+
+
 def fulfillment_days_percentiles(order_fact: DataFrame, customers: DataFrame,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per customer state.
@@ -308,6 +329,19 @@ FROM fact f JOIN dc ON f.customer_id = dc.customer_id
 GROUP BY dc.customer_state
 """
 
+CUSTOMER_STATE_TREND_SQL = _FACT + ", dc AS (" + with_staging("stg_customers") + """
+  SELECT customer_id, customer_state FROM stg_customers)
+SELECT dc.customer_state,
+       CAST(date_trunc('month', CAST(f.order_purchase_timestamp AS DATE)) AS TIMESTAMP) AS period,
+       count(*) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE f.is_delivered_on_time = 0) AS BIGINT) AS late_orders,
+       count(*) FILTER (WHERE f.is_delivered_on_time = 0) / count(*) AS late_rate,
+       sum(epoch_us(f.order_delivered_customer_date) - epoch_us(f.order_purchase_timestamp))
+         / count(f.order_purchase_timestamp) / 86400e6 AS avg_fulfillment_days
+FROM fact f JOIN dc ON f.customer_id = dc.customer_id
+GROUP BY 1, 2
+"""
+
 DELAYS_BY_SELLER_STATE_SQL = _SELLER_FACT + ", ds AS (" + with_staging("stg_sellers") + """
   SELECT seller_id, seller_state FROM stg_sellers)
 SELECT ds.seller_state, count(*) AS handoffs,

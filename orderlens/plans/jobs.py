@@ -228,6 +228,12 @@ def delays_by_seller_state(spark: SparkSession, root: str) -> DataFrame:
                                           build_mart("dim_sellers", stg))
 
 
+def customer_state_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered and late orders and mean fulfillment days per customer state and purchase month."""
+    stg = _stg(spark, root)
+    return metrics.customer_state_trend(build_mart("fct_order_fulfillment", stg), build_mart("dim_customers", stg))
+
+
 def fulfillment_days_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per customer state."""
     stg = _stg(spark, root)

@@ -87,6 +87,7 @@ CASES = {
     "check_required_columns": (jobs.check_required_columns, quality.check_required_columns_sql(REQUIRED_COLUMNS)),
     "build_marts": (jobs.build_marts, build.build_marts_sql(jobs.EXTRACT_DATE)),
     "seller_handoff_trend": (jobs.seller_handoff_trend, metrics.SELLER_HANDOFF_TREND_SQL),
+    "customer_state_trend": (jobs.customer_state_trend, metrics.CUSTOMER_STATE_TREND_SQL),
     "seller_backlog_risk": (jobs.seller_backlog_risk, metrics.seller_backlog_risk_sql(jobs.EXTRACT_DATE)),
 }
 
