@@ -40,14 +40,15 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def materialize_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Store a result in full, replacing any earlier copy, and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path)
+def materialize_table(df: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:
+    """Store a result in full, replacing any earlier copy (every partition, even
+    when the session overwrites partitions dynamically), and return the stored table."""
+    if partition_by is None:
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
+    (clustered_by(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(partition_by).parquet(path))
+    return df.sparkSession.read.parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:

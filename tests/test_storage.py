@@ -194,3 +194,16 @@ def test_load_raw_from_csv_exports(spark, data_dir, tmp_path):
                        source_format="csv").collect()}
     for t in counts:
         assert bag(read_table(spark, dest, t).collect()) == bag(read_table(spark, src, t).collect())
+
+
+def test_materialize_table_replaces_every_partition(spark, tmp_path):
+    from orderlens.sources import materialize_table
+
+    path = str(tmp_path / "t")
+    materialize_table(spark.createDataFrame([(1, "a"), (2, "b")], "x int, p string"), path, "p")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        stored = materialize_table(spark.createDataFrame([(3, "a")], "x int, p string"), path, "p")
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    assert sorted(tuple(r) for r in stored.collect()) == [(3, "a")]
