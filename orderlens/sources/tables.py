@@ -9,6 +9,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.storagelevel import StorageLevel
 
 from orderlens.schemas import RAW_SCHEMAS
 
@@ -121,12 +122,19 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
     """
     spark = df.sparkSession
     existing = set(partition_values(spark, path, column))
-    (clustered_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
     stale = [v for v in values if str(v) in existing]
-    if not stale:
-        return
-    present = {str(r[0]) for r in df.select(column).distinct().collect()}
+    if stale:
+        # The rows are needed twice (to write them, then to see which listed
+        # values they hold), so they are kept for the second use instead of
+        # being computed again; lost blocks are recomputed from the plan.
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (clustered_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(column).parquet(path))
+        present = {str(r[0]) for r in df.select(column).distinct().collect()} if stale else set()
+    finally:
+        if stale:
+            df.unpersist()
     empty = [v for v in stale if str(v) not in present]
     if not empty:
         return
