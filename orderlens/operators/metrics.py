@@ -20,7 +20,7 @@ from orderlens.operators.marts import (
     order_payment_totals,
 )
 from orderlens.operators.staging import with_staging
-from orderlens.schemas import CARRIER, DELIVERED, DONE_STATUS, PURCHASE
+from orderlens.schemas import CARRIER, DELIVERED, DONE_STATUS, PURCHASE, VOID_STATUSES
 
 
 def _mean_days(micros: Column) -> Column:
@@ -123,6 +123,24 @@ def customer_state_trend(order_fact: DataFrame, customers: DataFrame) -> DataFra
              (F.col("late_orders") / F.col("delivered_orders")).alias("late_rate"), "avg_fulfillment_days")
 
 
+def void_orders_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orders, canceled or unavailable orders and their share per customer state
+    and purchase month: the demand the delivery metrics leave out.
+
+    Staged order rows (repeats count) are paired with their customer's state;
+    a NULL purchase forms a NULL month. Grouped with map-side partial
+    aggregates, so a state with a large share of orders adds one partial row
+    per task.
+    """
+    rows = orders.select("customer_id", "order_status", period_start(PURCHASE, "month").alias("period"))
+    pairs = rows.join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
+    return pairs.groupBy("customer_state", "period").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(F.col("order_status").isin(VOID_STATUSES)).alias("void_orders"),
+    ).select("customer_state", "period", "orders", "void_orders",
+             (F.col("void_orders") / F.col("orders")).alias("void_rate"))
+
+
 def fulfillment_days_percentiles(order_fact: DataFrame, customers: DataFrame,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per customer state.
@@ -342,6 +360,16 @@ FROM fact f JOIN dc ON f.customer_id = dc.customer_id
 GROUP BY 1, 2
 """
 
+VOID_ORDERS_BY_STATE_SQL = with_staging("stg_orders", "stg_customers") + """
+SELECT c.customer_state,
+       CAST(date_trunc('month', CAST(o.order_purchase_timestamp AS DATE)) AS TIMESTAMP) AS period,
+       count(*) AS orders,
+       CAST(count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) AS BIGINT) AS void_orders,
+       count(*) FILTER (WHERE o.order_status IN ('canceled', 'unavailable')) / count(*) AS void_rate
+FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
+GROUP BY 1, 2
+"""
+
 DELAYS_BY_SELLER_STATE_SQL = _SELLER_FACT + ", ds AS (" + with_staging("stg_sellers") + """
   SELECT seller_id, seller_state FROM stg_sellers)
 SELECT ds.seller_state, count(*) AS handoffs,

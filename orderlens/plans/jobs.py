@@ -234,6 +234,12 @@ def customer_state_trend(spark: SparkSession, root: str) -> DataFrame:
     return metrics.customer_state_trend(build_mart("fct_order_fulfillment", stg), build_mart("dim_customers", stg))
 
 
+def void_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
+    """Orders and canceled or unavailable orders per customer state and purchase month."""
+    stg = _stg(spark, root)
+    return metrics.void_orders_by_state(stg["stg_orders"], stg["stg_customers"])
+
+
 def fulfillment_days_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per customer state."""
     stg = _stg(spark, root)

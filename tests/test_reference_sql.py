@@ -88,6 +88,7 @@ CASES = {
     "build_marts": (jobs.build_marts, build.build_marts_sql(jobs.EXTRACT_DATE)),
     "seller_handoff_trend": (jobs.seller_handoff_trend, metrics.SELLER_HANDOFF_TREND_SQL),
     "customer_state_trend": (jobs.customer_state_trend, metrics.CUSTOMER_STATE_TREND_SQL),
+    "void_orders_by_state": (jobs.void_orders_by_state, metrics.VOID_ORDERS_BY_STATE_SQL),
     "seller_backlog_risk": (jobs.seller_backlog_risk, metrics.seller_backlog_risk_sql(jobs.EXTRACT_DATE)),
 }
 
