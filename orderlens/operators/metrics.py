@@ -141,6 +141,23 @@ def void_orders_by_state(orders: DataFrame, customers: DataFrame) -> DataFrame:
              (F.col("void_orders") / F.col("orders")).alias("void_rate"))
 
 
+def payment_mix_by_month(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Payment rows and total paid per payment type and purchase month of the
+    order, to follow how customers pay as the shop grows.
+
+    Payments are first reduced to one row per (order, type) with map-side
+    partial aggregates, then meet each order's distinct purchase months, so
+    neither many payments of one order nor repeated order rows fan out.
+    """
+    per_order = payments.groupBy("order_id", "payment_type").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("payment_value").alias("v"))
+    months = orders.select("order_id", period_start(PURCHASE, "month").alias("period")).distinct()
+    return per_order.join(months, "order_id", "inner").groupBy("payment_type", "period").agg(
+        F.sum("n").cast("long").alias("payment_rows"),
+        F.sum("v").cast("decimal(38,2)").alias("payment_value"),
+    )
+
+
 def fulfillment_days_percentiles(order_fact: DataFrame, customers: DataFrame,
                                  accuracy: int = 10_000) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per customer state.
@@ -370,6 +387,16 @@ FROM stg_orders o JOIN stg_customers c ON o.customer_id = c.customer_id
 GROUP BY 1, 2
 """
 
+PAYMENT_MIX_BY_MONTH_SQL = with_staging("stg_orders", "stg_order_payments") + """
+, m AS (SELECT DISTINCT order_id,
+               CAST(date_trunc('month', CAST(order_purchase_timestamp AS DATE)) AS TIMESTAMP) AS period
+        FROM stg_orders)
+SELECT p.payment_type, m.period, count(*) AS payment_rows,
+       CAST(sum(p.payment_value) AS DECIMAL(38,2)) AS payment_value
+FROM stg_order_payments p JOIN m ON p.order_id = m.order_id
+GROUP BY 1, 2
+"""
+
 DELAYS_BY_SELLER_STATE_SQL = _SELLER_FACT + ", ds AS (" + with_staging("stg_sellers") + """
   SELECT seller_id, seller_state FROM stg_sellers)
 SELECT ds.seller_state, count(*) AS handoffs,

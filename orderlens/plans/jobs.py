@@ -240,6 +240,12 @@ def void_orders_by_state(spark: SparkSession, root: str) -> DataFrame:
     return metrics.void_orders_by_state(stg["stg_orders"], stg["stg_customers"])
 
 
+def payment_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Payment rows and value per payment type and purchase month."""
+    stg = _stg(spark, root)
+    return metrics.payment_mix_by_month(stg["stg_orders"], stg["stg_order_payments"])
+
+
 def fulfillment_days_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of fulfillment days per customer state."""
     stg = _stg(spark, root)

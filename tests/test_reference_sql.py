@@ -89,6 +89,7 @@ CASES = {
     "seller_handoff_trend": (jobs.seller_handoff_trend, metrics.SELLER_HANDOFF_TREND_SQL),
     "customer_state_trend": (jobs.customer_state_trend, metrics.CUSTOMER_STATE_TREND_SQL),
     "void_orders_by_state": (jobs.void_orders_by_state, metrics.VOID_ORDERS_BY_STATE_SQL),
+    "payment_mix_by_month": (jobs.payment_mix_by_month, metrics.PAYMENT_MIX_BY_MONTH_SQL),
     "seller_backlog_risk": (jobs.seller_backlog_risk, metrics.seller_backlog_risk_sql(jobs.EXTRACT_DATE)),
 }
 
