@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 FEATURES_PER_RANGE = 4_000_000
 
 
-def frequent_features(documents: DataFrame, reader: Callable[[], Callable[[str], np.ndarray]], at_least: int,
+def frequent_features(documents: DataFrame, reader: Callable[[], Callable[[list[str]], list[np.ndarray]]], at_least: int,
                       per_character: float) -> DataFrame:
     """Hashed features that occur ``at_least`` times in all texts: feature, n.
 
-    ``reader`` makes, once per task, a function from a text to its features
+    ``reader`` makes, once per task, a function from texts to their features
     (uint64). They are dealt to ranges by their first bits and shipped as
     packed arrays; the number of ranges follows from the amount of text and
     ``per_character``, so a range stays small at any scale. 32 bits are kept
@@ -31,7 +31,7 @@ def frequent_features(documents: DataFrame, reader: Callable[[], Callable[[str],
         read = reader()
         for batch in batches:
             for start in range(0, len(batch), 1000):
-                found = [read(t) for t in batch.text[start:start + 1000]]
+                found = read(batch.text[start:start + 1000].tolist())
                 features = np.sort(np.concatenate([*found, np.empty(0, np.uint64)]))
                 part = (features >> np.uint64(64 - bits)).astype(np.int64)
                 ranges, first = np.unique(part, return_index=True)

@@ -5,11 +5,13 @@ Jaccard similarity if they share a shingle among the first few of each, in any
 fixed order; putting widespread shingles last keeps common passages out of
 those prefixes. Texts with the same prefix and size form one group, so copies
 cross the join once. Groups that share a prefix shingle are expanded to their
-distinct sets, and pairs of sets are verified exactly.
+distinct sets. A pair of sets is first held against the largest difference it
+may have, using a small bitmap of each set, and what is left is verified on the
+sets themselves.
 
 Pairs are not listed within large groups. Each shingle's sets are first
 compared with one of them, then, only where they still lie in different
-components, with four, sixteen and so on, until every pair that could add a
+components, with growing numbers of others, until every pair that could add a
 link has been looked at.
 """
 
@@ -25,29 +27,49 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.counting import frequent_features
-from orderlens.llm.text import WordHashes
+from orderlens.llm.text import PrefixHashes, scramble
 from orderlens.sources.tables import fresh_dir
 
-MIX = np.uint64(0x9E3779B97F4A7C15)
+GAPS = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
 
 
 class Shingles:
-    """Sorted distinct hashes of the runs of ``width`` words; a shorter text is one run."""
+    """Sorted distinct hashes of each text's runs of ``width`` words; a shorter text is one run."""
 
     def __init__(self, width: int):
-        self.width, self.hashes = width, WordHashes()
-
-    def __call__(self, text: str | None) -> np.ndarray:
-        words = (text or "").encode("utf-8", "replace").lower().split()
-        if not words:
-            return np.empty(0, np.uint64)
-        hashes = self.hashes.of(words)
-        width = min(self.width, len(words))
-        runs = np.full(len(words) - width + 1, width, np.uint64)
-        for i in range(width):
-            runs = (runs ^ (runs >> np.uint64(31))) * MIX + hashes[i:len(runs) + i]
-        runs = (runs ^ (runs >> np.uint64(32))) * MIX
-        return np.unique(runs ^ (runs >> np.uint64(29)))
+        self.width, self.hashes = width, PrefixHashes()
+
+    def __call__(self, texts: list[str | None]) -> list[np.ndarray]:
+        out: list[np.ndarray] = []
+        part: list[bytes] = []
+        size = 0
+        for text in texts:
+            part.append((text or "").encode("utf-8", "replace").lower())
+            size += len(part[-1])
+            if size > 1 << 17:
+                out += self._read(part)
+                part, size = [], 0
+        return out + self._read(part)
+
+    def _read(self, texts: list[bytes]) -> list[np.ndarray]:
+        data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+        borders = np.flatnonzero(np.diff(GAPS[data], prepend=True))
+        words = self.hashes(data, borders[::2], borders[1::2])
+        runs = np.full(max(len(words) - self.width + 1, 0), self.width, np.uint64)
+        for i in range(self.width):
+            runs = scramble(runs) + words[i:len(runs) + i]
+        runs = scramble(runs)
+        first = np.searchsorted(borders[::2], np.cumsum([0, *(len(t) + 1 for t in texts)]))
+        return [self._distinct(runs, words, a, b) for a, b in zip(first, first[1:], strict=False)]
+
+    def _distinct(self, runs: np.ndarray, words: np.ndarray, first: int, end: int) -> np.ndarray:
+        if end - first >= self.width:
+            found = np.sort(runs[first:end - self.width + 1])
+            return found[np.concatenate(([True], found[1:] != found[:-1]))]
+        run = np.full(1, end - first, np.uint64)
+        for word in words[first:end]:
+            run = scramble(run) + word
+        return scramble(run)[:end - first]
 
 
 def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5, common: int = 32,
@@ -71,7 +93,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
     def prefix_candidates():
         read = Shingles(width)
         # Only shingles in the lower half of the hashes reach a prefix, but for texts mostly made of common ones.
-        return lambda text: (found := read(text))[:np.searchsorted(found, np.uint64(1 << 63))]
+        return lambda texts: [found[:np.searchsorted(found, np.uint64(1 << 63))] for found in read(texts)]
 
     frequent = (frequent_features(documents, prefix_candidates, common, 0.07)
                 .orderBy(F.desc("n"), "feature").limit(most_common).toArrow())
@@ -82,27 +104,30 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         read, seen = Shingles(width), set()
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
-                found = read(text)
-                prefix = _prefix(found, percent, features, counts)
-                group = xxhash.xxh3_64_intdigest(prefix.tobytes(), len(found)) - (1 << 63)
-                # A group's prefix is needed once; copies within a task leave it out.
-                rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), group,
-                             [] if group in seen else prefix.view(np.int64)))
-                seen.add(group)
-            yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "group_id", "prefix"]).astype({"doc_id": "Int64"})
-
-    documents.mapInPandas(describe, "doc_id long, n long, set_id binary, group_id long, prefix array<long>") \
-        .write.parquet(f"{folder}/sets")
-    described = spark.read.parquet(f"{folder}/sets")
-    sets = described.where("n > 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("group_id").alias("group_id"))
+            for start in range(0, len(batch), 1000):
+                part, rows = batch.iloc[start:start + 1000], []
+                for doc_id, found in zip(part.doc_id, read(part.text.tolist()), strict=True):
+                    prefix = _prefix(found, percent, features, counts)
+                    group = xxhash.xxh3_64_intdigest(prefix.tobytes(), len(found)) - (1 << 63)
+                    # A group's prefix is needed once; copies within a task leave it out.
+                    rows.append((doc_id, len(found), xxhash.xxh3_128_digest(found.tobytes()), group,
+                                 [] if group in seen else prefix.view(np.int64), _parities(found)))
+                    seen.add(group)
+                yield pd.DataFrame(rows, columns=["doc_id", "n", "set_id", "group_id", "prefix", "bits"]).astype(
+                    {"doc_id": "Int64"})
+
+    documents.mapInPandas(describe, "doc_id long, n long, set_id binary, group_id long, prefix array<long>, bits binary") \
+        .write.parquet(f"{folder}/described")
+    described = spark.read.parquet(f"{folder}/described")
+    (described.where("n > 0").groupBy("set_id")
+     .agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("group_id").alias("group_id"),
+          F.first("bits").alias("bits")).write.parquet(f"{folder}/sets"))
+    sets = spark.read.parquet(f"{folder}/sets")
 
     postings = (described.where("n > 0").select(F.explode("prefix").alias("shingle"), "group_id")
                 .repartition("shingle").sortWithinPartitions("shingle", "group_id"))
     shared = postings.mapInPandas(_shared_shingles, "shingle long, group_id long")
-    own = described.where("n > 0").select("group_id").distinct().select(F.col("group_id").alias("shingle"), "group_id")
+    own = sets.select("group_id").distinct().select(F.col("group_id").alias("shingle"), "group_id")
     place = Window.partitionBy("shingle").orderBy("set_id")
     (shared.union(own).join(sets.select("group_id", "set_id", "n"), "group_id").select("shingle", "set_id", "n").distinct()
      .withColumn("place", F.row_number().over(place)).withColumn("size", F.max("place").over(place.rowsBetween(
@@ -110,33 +135,39 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
      .where("size > 1").write.parquet(f"{folder}/buckets"))
     buckets = spark.read.parquet(f"{folder}/buckets")
 
-    _read_sets(documents, sets, buckets, width).write.parquet(f"{folder}/members")
-    members = spark.read.parquet(f"{folder}/members")
     links = spark.createDataFrame([], "a binary, b binary")
     roots = spark.createDataFrame([], "node binary, root binary")
-    largest = buckets.agg(F.max("size")).first()[0] or 0
     done, step = 0, 1
-    while done < largest - 1:
-        rows = buckets.where(F.col("size") > done + 1).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
-            .withColumn("root", F.coalesce("root", "set_id"))
+    while True:
+        rows = (buckets.where(F.col("size") > done + 1).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                .withColumn("root", F.coalesce("root", "set_id")))
         open_ = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        rows = rows.join(open_.select("shingle"), "shingle")
+        rows = rows.join(open_.select("shingle"), "shingle").select("shingle", "set_id", "n", "place", "root")
+        rows.write.parquet(f"{folder}/open-{done}")
+        rows = spark.read.parquet(f"{folder}/open-{done}")
+        if rows.isEmpty():
+            break
         first = rows.where(F.col("place").between(done + 1, done + step)).select(
-            "shingle", F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"),
-            F.col("root").alias("root_a"))
+            "shingle", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place", "root")))
         pairs = (rows.join(first, "shingle")
                  .where((F.col("place") > F.col("place_a")) & (F.col("root") != F.col("root_a"))
                         & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
-                 .select("a", F.col("set_id").alias("b")).distinct())
-        found = (pairs.join(members.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(members.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
-                 .where(_alike(percent)("x", "y")).select("a", "b"))
-        found.write.parquet(f"{folder}/links-{done}")
-        found = spark.read.parquet(f"{folder}/links-{done}")
-        if not found.isEmpty():
-            links = links.union(found)
+                 .select(F.col("set_id_a").alias("a"), F.col("set_id").alias("b")).distinct())
+        bits = [sets.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
+                for c in "ab"]
+        (pairs.join(bits[0], "a").join(bits[1], "b").where(_near(percent)("n_a", "bits_a", "n_b", "bits_b"))
+         .select("a", "b").write.parquet(f"{folder}/near-{done}"))
+        near = spark.read.parquet(f"{folder}/near-{done}")
+        if not near.isEmpty():
+            members = _read_sets(documents, sets, near.select(F.explode(F.array("a", "b")).alias("set_id")), width)
+            members.write.parquet(f"{folder}/members-{done}")
+            members = spark.read.parquet(f"{folder}/members-{done}")
+            (near.join(members.select(F.col("set_id").alias("a"), F.col("shingles").alias("x")), "a")
+             .join(members.select(F.col("set_id").alias("b"), F.col("shingles").alias("y")), "b")
+             .where(_alike(percent)("x", "y")).select("a", "b").write.parquet(f"{folder}/links-{done}"))
+            links = links.union(spark.read.parquet(f"{folder}/links-{done}"))
             roots = connected_components(links)
-        done, step = done + step, step * 4
+        done, step = done + step, step * 32
 
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
@@ -160,28 +191,37 @@ def _prefix(found: np.ndarray, percent: int, features: np.ndarray, counts: np.nd
 
 
 def _shared_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """From rows sorted by shingle and group, the distinct rows of shingles with several groups."""
-    last = np.empty((0, 2), np.int64)  # the latest distinct row, and whether it has been sent
-    sent = False
+    """From rows sorted by shingle and group, the groups of every shingle that has several.
+
+    Near-copies share hundreds of shingles. Shingles with the same groups are
+    given the same name, so that one of them stands for all; only a shingle
+    whose rows cross from one batch to the next keeps its own.
+    """
+    last, sent = np.empty((0, 2), np.int64), False  # the latest distinct row, and whether it has been sent
     for batch in batches:
         rows = np.concatenate([last, batch[["shingle", "group_id"]].to_numpy(np.int64)])
-        new = np.ones(len(rows), bool)
-        new[1:] = (rows[1:] != rows[:-1]).any(1)
-        rows = rows[new]
-        same = np.zeros(len(rows) + 1, bool)
-        same[1:-1] = rows[1:, 0] == rows[:-1, 0]
-        several = same[1:] | same[:-1]
-        if len(last):
-            several[0] &= not sent
-        if len(rows):
-            sent = bool(several[-1]) or (sent and len(rows) == 1)
-            last = rows[-1:]
-        yield pd.DataFrame(rows[several], columns=["shingle", "group_id"])
-
-
-def _read_sets(documents: DataFrame, sets: DataFrame, buckets: DataFrame, width: int) -> DataFrame:
-    """Shingles of the sets in ``buckets``, read again from one text each."""
-    wanted = sets.join(buckets.select("set_id").distinct(), "set_id", "left_semi").select("doc_id", "set_id")
+        rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))[:len(rows)]]
+        if not len(rows):
+            continue
+        begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
+        sizes = np.diff(begins, append=len(rows))
+        names = np.add.reduceat(scramble(rows[:, 1].astype(np.uint64)), begins).astype(np.int64)
+        wanted = sizes > 1
+        kept = np.zeros(len(begins), bool)
+        kept[np.unique(names, return_index=True)[1]] = True
+        for edge in {0, len(begins) - 1}:
+            names[edge], kept[edge] = rows[begins[edge], 0], True
+        out = np.repeat(wanted & kept, sizes)
+        if len(last) and sent:
+            out[0] = False
+        sent = bool(wanted[-1]) or (sent and len(rows) == 1)
+        last = rows[-1:]
+        yield pd.DataFrame({"shingle": np.repeat(names, sizes)[out], "group_id": rows[out, 1]})
+
+
+def _read_sets(documents: DataFrame, sets: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
+    """Shingles of the ``chosen`` sets, read again from one text each."""
+    wanted = sets.join(chosen.distinct(), "set_id", "left_semi").select("doc_id", "set_id")
     slots = 1 << 22
     slot = F.pmod(F.xxhash64("doc_id"), F.lit(slots)).cast("int")
     marked = np.zeros(slots, bool)
@@ -194,7 +234,7 @@ def _read_sets(documents: DataFrame, sets: DataFrame, buckets: DataFrame, width:
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(width)
         for batch in batches:
-            found = [shingles(text).tobytes() for text in batch.text]
+            found = [x.tobytes() for x in shingles(batch.text.tolist())]
             ids = [xxhash.xxh3_128_digest(data) for data in found]
             keep = [a == b for a, b in zip(ids, batch.set_id, strict=True)]
             yield pd.DataFrame({"set_id": ids, "shingles": found})[keep]
@@ -205,6 +245,35 @@ def _read_sets(documents: DataFrame, sets: DataFrame, buckets: DataFrame, width:
             .mapInPandas(read, "set_id binary, shingles binary").dropDuplicates(["set_id"]))
 
 
+def _parities(found: np.ndarray) -> bytes:
+    """For each slot of a bitmap, whether an odd number of shingles falls into it."""
+    slots = 1 << max(10, (2 * len(found)).bit_length())
+    counts = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((counts & 1).astype(np.uint8), bitorder="little").tobytes()
+
+
+def _near(percent: int):
+    """False for pairs of sets that differ in too many shingles.
+
+    A shingle that only one set has changes one slot, so the slots that differ
+    are never more than the shingles that do. Folding a bitmap in half keeps
+    this true, which makes those of different size comparable.
+    """
+    @F.pandas_udf("boolean")
+    def near(n_a: pd.Series, bits_a: pd.Series, n_b: pd.Series, bits_b: pd.Series) -> pd.Series:
+        out = []
+        for n, a, b in zip(n_a + n_b, bits_a, bits_b, strict=True):
+            a, b = (np.frombuffer(x, np.uint64) for x in (a, b))
+            while len(a) > len(b):
+                a = a[:len(a) // 2] ^ a[len(a) // 2:]
+            while len(b) > len(a):
+                b = b[:len(b) // 2] ^ b[len(b) // 2:]
+            out.append(int(np.bitwise_count(a ^ b).sum()) * (100 + percent) <= (100 - percent) * n)
+        return pd.Series(out, dtype=bool)
+
+    return near
+
+
 def _alike(percent: int):
     @F.pandas_udf("boolean")
     def alike(x: pd.Series, y: pd.Series) -> pd.Series:

@@ -31,3 +31,32 @@ class WordHashes(dict):
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """True for rows whose crc32(key as text) leaves ``fold``; a NULL key is in no fold."""
     return F.coalesce(F.crc32(F.col(key).cast("string")) % folds == fold, F.lit(False))
+
+
+class PrefixHashes:
+    """Hashes of any stretches of a byte array in a few array operations.
+
+    A stretch's hash is a polynomial of its bytes, the difference of two prefix
+    sums, shifted to the front by the inverse of its first power.
+    """
+
+    ODD = np.uint64(0x9E3779B97F4A7C15)
+
+    def __init__(self) -> None:
+        self.powers = self.inverses = np.ones(1, np.uint64)
+
+    def __call__(self, data: np.ndarray, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
+        if len(data) >= len(self.powers):
+            size = max(len(data), 1 << 16)
+            inverse = np.uint64(pow(int(self.ODD), -1, 1 << 64))
+            self.powers = np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, self.ODD))))
+            self.inverses = np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, inverse))))
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum((data + np.uint64(1)) * self.powers[:len(data)], out=sums[1:])
+        return scramble((sums[ends] - sums[starts]) * self.inverses[:len(sums)][starts])
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """Spread the differences of hashes over all their bits."""
+    values = (values ^ (values >> np.uint64(32))) * PrefixHashes.ODD
+    return values ^ (values >> np.uint64(29))
