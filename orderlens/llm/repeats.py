@@ -12,19 +12,25 @@ each occurrence reaches to the left.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+import pickle
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.counting import frequent_features
+from orderlens.llm.text import PrefixHashes
 
 GRAM = 32
 PLACES = np.uint64((1 << 24) - 1)
-ODD = np.uint64(0x9E3779B97F4A7C15)
 MARK_BITS = 26
+BYTES_PER_PART = 1_000_000
 
 
 class Anchors:
@@ -32,14 +38,7 @@ class Anchors:
 
     def __init__(self, length: int):
         self.length = length
-        self.powers = self.inverses = np.ones(1, np.uint64)
-
-    def _grow(self, size: int) -> None:
-        if size > len(self.powers):
-            inverse = np.uint64(pow(int(ODD), -1, 1 << 64))
-            size = max(size, 1 << 16)
-            self.powers = np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, ODD))))
-            self.inverses = np.concatenate(([np.uint64(1)], np.cumprod(np.full(size, inverse))))
+        self.hashes = PrefixHashes()
 
     def __call__(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``data`` is read in stretches, so a text of any length needs little memory."""
@@ -50,11 +49,7 @@ class Anchors:
     def _stretch(self, data: np.ndarray, at: int) -> tuple:
         if len(data) < self.length:
             return np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3
-        self._grow(len(data))
-        sums = np.concatenate(([np.uint64(0)], np.cumsum((data.astype(np.uint64) + np.uint64(1)) * self.powers[:len(data)])))
-        hashes = (sums[GRAM:] - sums[:-GRAM]) * self.inverses[:len(data) - GRAM + 1]
-        hashes = (hashes ^ (hashes >> np.uint64(32))) * ODD
-        hashes ^= hashes >> np.uint64(29)
+        hashes = self.hashes(data, slice(None, -GRAM), slice(GRAM, None))
         ranked = (hashes & ~PLACES) | np.arange(len(hashes), dtype=np.uint64)  # ties go to the first place
         place = (_sliding_minimum(ranked, self.length - GRAM + 1) & PLACES).astype(np.int64)
         first = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))
@@ -78,51 +73,36 @@ def repeated_spans(documents: DataFrame, *, length: int = 200) -> DataFrame:
     in the texts. ``text_id`` is the MD5 of the text; texts without repeats
     have no row. Copies of a whole text are one text here.
     """
-    texts = documents.where(F.octet_length("text") >= length).select("text", F.md5("text").alias("text_id"))
+    texts = documents.where(F.octet_length("text") >= length).select("text", F.unhex(F.md5("text")).alias("text_id"))
 
     def hashes():
         anchors = Anchors(length)
-        return lambda text: anchors(np.frombuffer(text.encode(), np.uint8))[0]
+        return lambda texts: [anchors(np.frombuffer(text.encode(), np.uint8))[0] for text in texts]
 
     marked = _marks(frequent_features(texts, hashes, 2, 0.013))
 
+    size = texts.select(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = min(24, max(4, math.ceil(math.log2(max(size / BYTES_PER_PART, 1)))))
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         anchors, seen = Anchors(length), set()
         for batch in batches:
-            rows: list[tuple] = []
-            for text, text_id in zip(batch.text, batch.text_id, strict=True):
-                if text_id in seen:  # the copies of a text within a task are cut once
-                    continue
-                seen.add(text_id)
-                data = text.encode()
-                found, place, first, last = anchors(np.frombuffer(data, np.uint8))
-                bucket = (found >> np.uint64(64 - MARK_BITS)).astype(np.int64)
-                keep = (marked[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 == 1
-                pieces: dict[tuple, list[int]] = {}
-                for anchor, p, a, b in zip(*(x[keep].tolist() for x in (found.view(np.int64), place, first, last)),
-                                           strict=True):
-                    pieces.setdefault((anchor, p - a, data[a:b + length]), []).append(a)
-                rows += [(anchor, before, piece, text_id, at) for (anchor, before, piece), at in pieces.items()]
-                if len(rows) > 20_000:
-                    yield _frame(rows)
-                    rows = []
-            yield _frame(rows)
-
-    pieces = (texts.mapInPandas(cut, "anchor long, before int, piece binary, text_id string, at array<int>")
-              .repartition("anchor").sortWithinPartitions("anchor"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rest = None
-        for batch in batches:
-            rows = batch if rest is None else pd.concat((rest, batch), ignore_index=True)
-            borders = np.flatnonzero(np.diff(rows.anchor.to_numpy())) + 1
-            whole = borders[-1] if len(borders) else 0
-            rest = rows.iloc[whole:]
-            yield _spans(rows.iloc[:whole], length)
-        if rest is not None:
-            yield _spans(rest, length)
-
-    return (pieces.mapInPandas(compare, "text_id string, start int, end int")
+            for start in range(0, len(batch), 500):
+                parts: dict[int, list[tuple]] = {}
+                for text, text_id in batch.iloc[start:start + 500].itertuples(index=False, name=None):
+                    if text_id in seen:  # the copies of a text within a task are cut once
+                        continue
+                    seen.add(text_id)
+                    for anchor, before, piece, at in _pieces(text.encode(), anchors, marked, length):
+                        parts.setdefault(anchor >> (64 - bits), []).append((anchor, before, piece, text_id, at))
+                packed = [zstandard.compress(pickle.dumps(rows), 3) for rows in parts.values()]
+                yield pd.DataFrame({"part": list(parts), "packed": packed})
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        return _spans([piece for packed in rows.packed for piece in pickle.loads(zstandard.decompress(packed))], length)
+
+    return (texts.mapInPandas(cut, "part long, packed binary")
+            .groupBy("part").applyInPandas(compare, "text_id binary, start int, end int")
             .groupBy("text_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
@@ -135,7 +115,7 @@ def remove_repeats(documents: DataFrame, *, length: int = 200) -> DataFrame:
     ``length`` stay as they are; a text that occurs twice is removed whole.
     """
     known = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    copies = (known.where(F.octet_length("text") >= length).groupBy(F.md5("text").alias("text_id"))
+    copies = (known.where(F.octet_length("text") >= length).groupBy(F.unhex(F.md5("text")).alias("text_id"))
               .agg(F.count("*").alias("copies")).where("copies > 1"))
     spans = repeated_spans(documents, length=length).join(copies, "text_id", "full")
 
@@ -144,18 +124,14 @@ def remove_repeats(documents: DataFrame, *, length: int = 200) -> DataFrame:
         out = []
         for t, found, n in zip(text, spans, copies, strict=True):
             data = t.encode()
-            joined: list[list[int]] = []
-            for span in [{"start": 0, "end": len(data)}] if n > 1 else found if found is not None else []:
-                if joined and span["start"] <= joined[-1][1]:
-                    joined[-1][1] = max(joined[-1][1], span["end"])
-                else:
-                    joined.append([span["start"], span["end"]])
+            joined = join_spans([(0, len(data))] if n > 1 else [] if found is None else
+                                [(span["start"], span["end"]) for span in found])
             borders = [0, *(x for span in joined for x in span), len(data)]
             out.append(([{"start": a, "end": b} for a, b in joined],
                         b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
-    return (known.withColumn("text_id", F.md5("text")).join(spans, "text_id", "left")
+    return (known.withColumn("text_id", F.unhex(F.md5("text"))).join(spans, "text_id", "left")
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans", "copies").alias("cut"))
             .select("doc_id", "n_bytes", "cut.removed", "cut.kept"))
 
@@ -174,33 +150,49 @@ def _marks(anchors: DataFrame) -> np.ndarray:
     return np.packbits(marks, bitorder="little")
 
 
-def _frame(rows: list[tuple]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=["anchor", "before", "piece", "text_id", "at"])
-
-
-def _spans(rows: pd.DataFrame, length: int) -> pd.DataFrame:
-    """Repeated spans in the texts of ``rows``, which hold all pieces of their anchors."""
-    found = []
-    anchors = rows.anchor.to_numpy()
-    borders = [0, *(np.flatnonzero(np.diff(anchors)) + 1).tolist(), len(rows)] if len(rows) else [0]
-    columns = [rows[c].tolist() for c in ("before", "piece", "text_id", "at")]
-    for low, high in zip(borders, borders[1:], strict=False):
-        if high - low == 1 and len(columns[3][low]) == 1:
-            continue
-        pieces: dict[tuple[int, bytes], list[int]] = {}
-        for i in range(low, high):
-            pieces.setdefault((columns[0][i], columns[1][i]), []).append(i)
+def _pieces(data: bytes, anchors: Anchors, marked: np.ndarray, length: int) -> Iterator[tuple]:
+    """The distinct pieces around marked anchors: anchor, bytes before it, piece, and where it starts."""
+    found, place, first, last = anchors(np.frombuffer(data, np.uint8))
+    bucket = (found >> np.uint64(64 - MARK_BITS)).astype(np.int64)
+    keep = (marked[bucket >> 3] >> (bucket & 7).astype(np.uint8)) & 1 == 1
+    pieces: dict[tuple, list[int]] = {}
+    for anchor, p, a, b in zip(*(x[keep].tolist() for x in (found, place, first, last)), strict=True):
+        pieces.setdefault((anchor, p - a, data[a:b + length]), []).append(a)
+    return ((*piece, at) for piece, at in pieces.items())
+
+
+def _spans(rows: list[tuple], length: int) -> pd.DataFrame:
+    """Repeated spans, joined per text, from all pieces of some anchors."""
+    found: dict[bytes, list[tuple[int, int]]] = {}
+    rows.sort(key=itemgetter(0))
+    for _, same in groupby(rows, key=itemgetter(0)):
+        pieces: dict[tuple[int, bytes], list[tuple[bytes, list[int]]]] = {}
+        for _, before, piece, text_id, at in same:
+            pieces.setdefault((before, piece), []).append((text_id, at))
         distinct = list(pieces)
-        reach = [[(0, len(piece))] if len(owners) > 1 or len(columns[3][owners[0]]) > 1 else []
+        reach = [{(0, len(piece))} if len(owners) > 1 or len(owners[0][1]) > 1 else set()
                  for (_, piece), owners in pieces.items()]
         if len(distinct) > 1:
-            for group, members in maximal_repeats([p[b:] for b, p in distinct], [p[:b][::-1] for b, p in distinct], length):
+            for depth, members in maximal_repeats([p[b:] for b, p in distinct], [p[:b][::-1] for b, p in distinct],
+                                                  length):
                 for i, left in members:
-                    reach[i].append((distinct[i][0] - left, distinct[i][0] + group))
-        for places, owners in zip(reach, pieces.values(), strict=True):
-            for low_, high_ in set(places):
-                found += [(columns[2][i], at + low_, at + high_) for i in owners for at in columns[3][i]]
-    return pd.DataFrame(found, columns=["text_id", "start", "end"])
+                    reach[i].add((distinct[i][0] - left, distinct[i][0] + depth))
+        for spans, owners in zip(reach, pieces.values(), strict=True):
+            for text_id, places in owners:
+                found.setdefault(text_id, []).extend((at + a, at + b) for a, b in spans for at in places)
+    out = [(text_id, a, b) for text_id, spans in found.items() for a, b in join_spans(spans)]
+    return pd.DataFrame(out, columns=["text_id", "start", "end"])
+
+
+def join_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that touch or overlap as one."""
+    joined: list[tuple[int, int]] = []
+    for a, b in sorted(spans):
+        if joined and a <= joined[-1][1]:
+            joined[-1] = (joined[-1][0], max(joined[-1][1], b))
+        else:
+            joined.append((a, b))
+    return joined
 
 
 def maximal_repeats(after: list[bytes], before: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
