@@ -11,6 +11,7 @@ from orderlens.functions.columns import (
     period_start,
     rounded_days,
     to_decimal2,
+    total_micros,
     to_whole_int,
 )
 
@@ -23,5 +24,6 @@ __all__ = [
     "period_start",
     "rounded_days",
     "to_decimal2",
+    "total_micros",
     "to_whole_int",
 ]

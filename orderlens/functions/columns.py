@@ -41,6 +41,11 @@ def micros_between(start: str | Column, end: str | Column) -> Column:
     return (seconds * F.lit(1_000_000)).cast("long")
 
 
+def total_micros(micros: str | Column) -> Column:
+    """Sum of microseconds as a decimal, which no number of rows overflows."""
+    return F.sum(_col(micros).cast("decimal(20,0)"))
+
+
 def days_between(start: str | Column, end: str | Column, day_seconds: float = 86400.0) -> Column:
     """Fractional days from ``start`` to ``end``; NULL when either is NULL."""
     return micros_between(start, end) / F.lit(day_seconds * 1e6)

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions import DAY_MICROS, days_between, flag, micros_between, rounded_days
+from orderlens.functions import DAY_MICROS, days_between, flag, micros_between, rounded_days, total_micros
 from orderlens.operators.staging import with_staging
 from orderlens.schemas import (
     APPROVED,
@@ -33,10 +33,6 @@ ORDER_COLUMNS = ["order_id", "customer_id", "order_status", PURCHASE, APPROVED,
 # its numbers can be reproduced next to the corrected ones.
 LEGACY_HANDOFF_DAY_SECONDS = 864000.0
 
-# Largest lookup the product dimension will broadcast; a bigger lookup is
-# joined by the planner's own choice.
-LOOKUP_BROADCAST_ROWS = 100_000
-
 
 def as_date(value: str | dt.date | None) -> Column:
     """A caller's batch date as a date literal; today's date when None."""
@@ -104,21 +100,9 @@ def dim_sellers(sellers: DataFrame) -> DataFrame:
     return sellers.select("seller_id", "seller_city", "seller_state")
 
 
-def _small_enough(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def dim_products(products: DataFrame, translation: DataFrame,
-                 broadcast_rows: int = LOOKUP_BROADCAST_ROWS) -> DataFrame:
-    """Products with the English category name, ``'uncategorized'`` when unmatched.
-
-    The lookup is broadcast only after its row count is checked against
-    ``broadcast_rows``; otherwise the planner chooses the join.
-    """
+def dim_products(products: DataFrame, translation: DataFrame) -> DataFrame:
+    """Products with the English category name, ``'uncategorized'`` when unmatched."""
     lookup = translation.select("product_category_name", "product_category_name_english")
-    if _small_enough(lookup, broadcast_rows):
-        lookup = F.broadcast(lookup)
     p = products.alias("p")
     return p.join(lookup.alias("t"),
                   F.col("p.product_category_name") == F.col("t.product_category_name"), "left").select(
@@ -302,14 +286,14 @@ def fulfillment_vs_reviews(order_fact: DataFrame, reviews: DataFrame) -> DataFra
     fact = order_fact.groupBy("order_id").agg(
         F.count(F.lit(1)).alias("f_rows"),
         F.count(micros).alias("f_days_n"),
-        F.sum(micros).alias("f_micros"),
+        total_micros(micros).alias("f_micros"),
         F.sum("is_delivered_on_time").alias("f_on_time"),
     )
     revs = reviews.groupBy("order_id", "review_score").agg(F.count(F.lit(1)).alias("r_rows"))
     pairs = fact.join(revs, "order_id", "inner")
     return pairs.groupBy("review_score").agg(
         F.sum(F.col("f_rows") * F.col("r_rows")).alias("review_count"),
-        (F.sum(F.col("f_micros") * F.col("r_rows")) / F.sum(F.col("f_days_n") * F.col("r_rows"))
+        (F.sum(F.col("f_micros") * F.col("r_rows")).cast("double") / F.sum(F.col("f_days_n") * F.col("r_rows"))
          / F.lit(DAY_MICROS)).alias("avg_fulfillment_days"),
         (F.sum(F.col("f_on_time") * F.col("r_rows")) / F.sum(F.col("f_rows") * F.col("r_rows")))
         .cast("double").alias("on_time_rate"),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions import DAY_MICROS, micros_between, period_start
+from orderlens.functions import DAY_MICROS, micros_between, period_start, total_micros
 from orderlens.operators.marts import (
     DAILY_OPERATIONS_METRICS_SQL,
     DIM_PRODUCTS_SQL,
@@ -24,7 +24,7 @@ from orderlens.schemas import CARRIER, DELIVERED, DONE_STATUS, PURCHASE, VOID_ST
 
 
 def _mean_days(micros: Column) -> Column:
-    return F.sum(micros) / F.count(micros) / F.lit(DAY_MICROS)
+    return total_micros(micros).cast("double") / F.count(micros) / F.lit(DAY_MICROS)
 
 
 def operations_overview(daily: DataFrame, n: int = 5) -> DataFrame:
@@ -184,14 +184,14 @@ def delays_by_seller_state(seller_fact: DataFrame, sellers: DataFrame) -> DataFr
     per_seller = seller_fact.groupBy("seller_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_seller_handoff_on_time") == 0).alias("late"),
-        F.sum(micros_between("shipping_limit_date", CARRIER)).alias("micros"),
+        total_micros(micros_between("shipping_limit_date", CARRIER)).alias("micros"),
         F.count(micros_between("shipping_limit_date", CARRIER)).alias("micros_n"),
     )
     joined = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
     return joined.groupBy("seller_state").agg(
         F.sum("n").alias("handoffs"),
         F.sum("late").alias("late_handoffs"),
-        (F.sum("micros") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_handoff_days"),
+        (F.sum("micros").cast("double") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_handoff_days"),
     ).select("seller_state", F.col("handoffs").cast("long").alias("handoffs"),
              F.col("late_handoffs").cast("long").alias("late_handoffs"),
              (F.col("late_handoffs") / F.col("handoffs")).alias("late_rate"), "avg_handoff_days")
@@ -212,14 +212,17 @@ def delays_by_product_category(order_fact: DataFrame, items: DataFrame, products
         "product_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_delivered_on_time") == 0).alias("late"),
-        F.sum("micros").alias("micros"),
+        total_micros("micros").alias("micros"),
         F.count("micros").alias("micros_n"),
     )
-    joined = per_product.join(products.select("product_id", "product_category_name_english"), "product_id")
+    # A category listed twice in the lookup repeats its products; each counts once.
+    named = products.groupBy("product_id").agg(
+        F.min("product_category_name_english").alias("product_category_name_english"))
+    joined = per_product.join(named, "product_id")
     return joined.groupBy("product_category_name_english").agg(
         F.sum("n").cast("long").alias("delivered_items"),
         F.sum("late").cast("long").alias("late_items"),
-        (F.sum("micros") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_fulfillment_days"),
+        (F.sum("micros").cast("double") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_fulfillment_days"),
     ).select("product_category_name_english", "delivered_items", "late_items",
              (F.col("late_items") / F.col("delivered_items")).alias("late_rate"), "avg_fulfillment_days")
 
@@ -241,14 +244,14 @@ def seller_handoff_trend(items: DataFrame, orders: DataFrame, sellers: DataFrame
     per_seller = fact.groupBy("seller_id", "period").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("is_seller_handoff_on_time") == 0).alias("late"),
-        F.sum(micros).alias("micros"),
+        total_micros(micros).alias("micros"),
         F.count(micros).alias("micros_n"),
     )
     joined = per_seller.join(sellers.select("seller_id", "seller_state"), "seller_id", "inner")
     return joined.groupBy("seller_state", "period").agg(
         F.sum("n").cast("long").alias("handoffs"),
         F.sum("late").cast("long").alias("late_handoffs"),
-        (F.sum("micros") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_handoff_days"),
+        (F.sum("micros").cast("double") / F.sum("micros_n") / F.lit(DAY_MICROS)).alias("avg_handoff_days"),
     ).select("seller_state", "period", "handoffs", "late_handoffs",
              (F.col("late_handoffs") / F.col("handoffs")).alias("late_rate"), "avg_handoff_days")
 
@@ -429,7 +432,9 @@ SELECT dp.product_category_name_english, count(*) AS delivered_items,
        CAST(count(*) FILTER (WHERE f.is_delivered_on_time = 0) AS BIGINT) AS late_items,
        count(*) FILTER (WHERE f.is_delivered_on_time = 0) / count(*) AS late_rate,
        sum(epoch_us(f.order_delivered_customer_date) - epoch_us(f.order_purchase_timestamp)) / count(f.order_purchase_timestamp) / 86400e6 AS avg_fulfillment_days
-FROM si JOIN fact f ON si.order_id = f.order_id JOIN dp ON si.product_id = dp.product_id
+FROM si JOIN fact f ON si.order_id = f.order_id
+JOIN (SELECT product_id, min(product_category_name_english) AS product_category_name_english
+      FROM dp GROUP BY product_id) dp ON si.product_id = dp.product_id
 GROUP BY dp.product_category_name_english
 """
 

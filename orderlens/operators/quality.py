@@ -36,7 +36,8 @@ def check_not_null(df: DataFrame, col: str) -> DataFrame:
 def check_unique(df: DataFrame, keys: list[str] | str) -> DataFrame:
     """Key values held by more than one row, with ``n_records``; NULL keys ignored."""
     keys = [keys] if isinstance(keys, str) else list(keys)
-    return (df.dropna(subset=keys).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records"))
+    known = reduce(Column.__and__, (F.col(k).isNotNull() for k in keys))
+    return (df.where(known).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_records"))
             .where(F.col("n_records") > 1))
 
 
@@ -115,7 +116,7 @@ def check_freshness(df: DataFrame, ts: str, as_of: str | dt.datetime, max_days:
 
 
 # The standard text form of a timestamp.
-_STANDARD_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_STANDARD_TS = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def check_valid_timestamps(raw: DataFrame, key: str = "order_id", ordered: list[str] | None = None,

@@ -19,15 +19,26 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from orderlens.operators import quality
 from orderlens.operators.marts import fct_seller_order_fulfillment
-from orderlens.plans.models import MART_INPUTS, STAGING_MODELS, build_mart, staged_models
+from orderlens.plans.models import MART_INPUTS, REQUIRED_COLUMNS, STAGING_MODELS, build_mart, staged_models
 from orderlens.schemas import PURCHASE
-from orderlens.sources.tables import clustered_by, table_path
+from orderlens.sources.tables import clustered_by, stored_tables, table_path
 
 PARTITION_COLUMN = "purchase_month"
 # Name of the stored table of data-test results of the last build.
 TEST_RESULTS = "data_tests"
-# Marts stored by purchase month.
-MONTHLY_MARTS = ("fct_order_fulfillment", "fct_seller_order_fulfillment", "daily_operations_metrics")
+# Marts stored by purchase month, with their columns.
+MONTHLY_MARTS = {
+    "fct_order_fulfillment": (
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+        "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+        "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz, "
+        "fulfillment_days double, approval_to_carrier_days double, is_delivered_on_time int"),
+    "fct_seller_order_fulfillment": (
+        "order_id string, seller_id string, shipping_limit_date timestamp_ntz, "
+        "order_delivered_carrier_date timestamp_ntz, is_seller_handoff_on_time int, seller_handoff_days double"),
+    "daily_operations_metrics": (
+        "order_day timestamp_ntz, purchased_orders bigint, shipped_day bigint, delivered_day bigint"),
+}
 
 _STATUS_SCHEMA = StructType([
     StructField("model", StringType(), False),
@@ -80,8 +91,11 @@ def write_mart(df: DataFrame, dest: str, name: str) -> None:
 
 def read_mart(spark: SparkSession, dest: str, name: str) -> DataFrame:
     """A stored mart with the columns of its query (the storage partition column dropped)."""
-    df = spark.read.parquet(table_path(dest, name))
-    return df.drop(PARTITION_COLUMN) if name in MONTHLY_MARTS else df
+    if name not in MONTHLY_MARTS:
+        return spark.read.parquet(table_path(dest, name))
+    # A monthly mart without rows has no files to take a schema from.
+    schema = f"{MONTHLY_MARTS[name]}, {PARTITION_COLUMN} date"
+    return spark.read.schema(schema).parquet(table_path(dest, name)).drop(PARTITION_COLUMN)
 
 
 def write_all_marts(stg: Mapping[str, DataFrame], dest: str, as_of: str | dt.date | None) -> None:
@@ -102,12 +116,16 @@ def build_marts(spark: SparkSession, raw_root: str, dest: str,
                 as_of: str | dt.date | None = None) -> DataFrame:
     """One batch build over the raw area ``raw_root`` into ``dest``.
 
+    Raises when a raw table lacks a column that staging reads.
     Stages the seven raw tables, runs their data tests, then builds and stores
     each mart whose inputs passed; a mart reading a staging model with a
     failed test is skipped and not written, and its own tests are skipped too.
     The marts' own tests run once they are stored. Returns one row per model:
     ``model, status, row_count`` (NULL when skipped).
     """
+    lacking = quality.check_required_columns(spark, stored_tables(spark, raw_root, REQUIRED_COLUMNS), REQUIRED_COLUMNS)
+    if names := [f"{r.table_name}.{r.column_name}" for r in lacking.collect()]:
+        raise ValueError(f"raw tables lack required columns: {', '.join(names)}")
     stg = staged_models(spark, raw_root)
     staging_checks = [c for c in quality.DEFAULT_SUITE if c.model in STAGING_MODELS]
     results = quality.check_suite(stg, staging_checks).collect()

@@ -174,8 +174,8 @@ def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str |
         items = None
         if DAY_COLUMN in raw["order_items"].columns:
             # Items stored under their order's purchase day: read only the changed months.
-            items = stg_order_items(raw["order_items"].where(
-                F.col(DAY_COLUMN).between(F.lit(months[0]), F.lit(month_end))))
+            items = stg_order_items(once_per_order(raw["order_items"].where(
+                F.col(DAY_COLUMN).between(F.lit(months[0]), F.lit(month_end)))))
         for name in MONTHLY_MARTS:
             replace_partitions(storable(name, stg, as_of, orders=scoped, items=items), table_path(dest, name),
                                PARTITION_COLUMN, months)
@@ -192,8 +192,7 @@ def merge_latest(stored: DataFrame, batch: DataFrame, key: str, order_col: str)
 
     For every non-NULL key the merged table holds one row: the batch's row when
     the batch has the key, else the stored row; within one side the row with
-    the greatest ``order_col`` wins. One aggregate over the union with
-    ``max_by`` (partially aggregated on the map side) replaces a sort per key.
+    the greatest ``order_col`` wins, found by one aggregate over the union.
     Returns ``(merged, rejected)``; rejected rows are those with a NULL key.
     """
     cols = stored.columns
@@ -218,16 +217,17 @@ def upsert_table(spark: SparkSession, stored_path: str, batch: DataFrame, dest:
     return spark.read.parquet(f"{dest}/merged")
 
 
+def once_per_order(items: DataFrame) -> DataFrame:
+    """Items stored under several purchase days of their order, from the first of those days only."""
+    first = items.groupBy("order_id").agg(F.min(DAY_COLUMN).alias(DAY_COLUMN))
+    return items.join(first, ["order_id", DAY_COLUMN], "left_semi")
+
+
 def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str) -> dict[str, DataFrame]:
     """The raw tables staging reads: a base cut plus a day-partitioned area,
     the source's lookups and the customers of the loaded orders."""
     raw = {n: read_table(spark, base, n, _day_schema(n)).unionByName(read_day_area(spark, day_area, n, True))
            for n in DAY_TABLES}
-    # An order whose rows disagree on the purchase day has its items and
-    # payments stored under each of those days; keep them from its first day only.
-    first = raw["shop_orders"].groupBy("order_id").agg(F.min(DAY_COLUMN).alias(DAY_COLUMN))
-    for n in ("order_items", "order_payments"):
-        raw[n] = raw[n].join(first, ["order_id", DAY_COLUMN], "left_semi")
     raw["customers"] = read_table(spark, source_root, "customers").join(
         raw["shop_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
     for n in LOOKUP_TABLES:
@@ -259,18 +259,19 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
     names = list(DAY_TABLES)
     cut = cut_tables({n: read_table(spark, source_root, n) for n in names}, lo - dt.timedelta(days=1))
-    # Each base row carries its order's first purchase day, as day partitions do.
-    first_day = _purchase_day(cut["shop_orders"]).groupBy("order_id").agg(F.min(DAY_COLUMN).alias(DAY_COLUMN))
+    # As in the day partitions, items and payments are kept under each purchase day of their order.
+    orders = _purchase_day(cut["shop_orders"])
+    days = orders.select("order_id", DAY_COLUMN).distinct()
     for name in names:
-        cut[name].join(first_day, "order_id", "inner").select(*RAW_SCHEMAS[name].fieldNames(), DAY_COLUMN) \
+        rows = orders if name == "shop_orders" else cut[name].join(days, "order_id", "inner")
+        rows.select(*RAW_SCHEMAS[name].fieldNames(), DAY_COLUMN) \
             .write.mode("overwrite").parquet(table_path(base, name))
     rows = []
     for i, b in enumerate(_days(lo, hi)):
         load_increment(spark, source_root, raw_area, b, b)
         raw = _raw_cut(spark, source_root, base, raw_area)
-        stg = staged_from(raw)
         if i == 0:
-            write_all_marts(stg, mart_area, b)
+            write_all_marts(staged_from(raw | {"order_items": once_per_order(raw["order_items"])}), mart_area, b)
         else:
             refresh_marts(raw, mart_area, [b], b)
         # Both figures come from the small stored marts: every order of a cut

@@ -21,7 +21,7 @@ from orderlens.schemas import (
     SOURCE_TABLES,
     STAGED_SOURCES,
 )
-from orderlens.sources.tables import read_table
+from orderlens.sources.tables import read_table, stored_tables
 
 # The day the marketplace extract was taken; the default batch date.
 EXTRACT_DATE = "2023-10-01"
@@ -424,7 +424,7 @@ def check_row_count_parity(spark: SparkSession, root: str) -> DataFrame:
 
 def check_required_columns(spark: SparkSession, root: str) -> DataFrame:
     """Columns staging reads that a raw table lacks."""
-    return quality.check_required_columns(spark, raw_tables(spark, root, STAGED_SOURCES), REQUIRED_COLUMNS)
+    return quality.check_required_columns(spark, stored_tables(spark, root, REQUIRED_COLUMNS), REQUIRED_COLUMNS)
 
 
 def check_relationships(spark: SparkSession, root: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ def read_table(spark: SparkSession, root: str, name: str, schema: StructType | N
     return reader.parquet(table_path(root, name))
 
 
+def stored_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Tables with the columns their files have, whatever the declared schemas say."""
+    return {name: spark.read.parquet(table_path(root, name)) for name in names}
+
+
 def scan_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Resolve one declared raw table by name."""
     if name not in RAW_SCHEMAS:
@@ -49,7 +55,8 @@ def materialize_table(df: DataFrame, path: str, partition_by: str | None = None)
         return df.sparkSession.read.schema(df.schema).parquet(path)
     (clustered_by(df, partition_by).write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy(partition_by).parquet(path))
-    return df.sparkSession.read.parquet(path)
+    stored = [f for f in df.schema if f.name != partition_by] + [df.schema[partition_by]]
+    return df.sparkSession.read.schema(StructType(stored)).parquet(path)
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -82,16 +89,12 @@ def list_tables(spark: SparkSession, root: str) -> list[str]:
 
 
 def clustered_by(df: DataFrame, column: str) -> DataFrame:
-    """Range-partition rows on a storage partition column before a partitioned write.
-
-    Rows are ranged on (partition value, hash of the row), so each task holds
-    a contiguous run of partition values and writes one file per value it
-    holds, instead of every task writing a file into every partition. A value
-    holding a large share of the rows (one busy day, or the only month of a
-    refresh) is cut into many hash ranges and spread over many tasks. The
-    hash is of the row's content, so a re-run task receives the same rows.
+    """Bring the rows of a storage partition together before a partitioned write.
+
+    The input is read once. Adaptive execution then joins small partitions and
+    splits large ones, so a busy day is still written by several tasks.
     """
-    return df.repartitionByRange(F.col(column), F.xxhash64(*df.columns))
+    return df.hint("rebalance", column)
 
 
 def _fs_listing(spark: SparkSession, root: str) -> list[tuple[str, bool]]:

@@ -2,16 +2,11 @@ import os
 import sys
 from pathlib import Path
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-RAW_TABLES = ["shop_orders", "order_items", "order_payments", "customers", "sellers", "products",
-              "product_category_name_translation", "order_reviews", "geolocation", "site_events"]
-
-
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
@@ -28,10 +23,3 @@ def spark(tmp_path_factory):
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
-
-
-def duck(folder: Path) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con

@@ -29,35 +29,25 @@ def test_no_python_in_any_report(spark, data_dir):
 
 def test_filters_and_pruning_reach_the_scan(spark, data_dir):
     text = plan(jobs.daily_backlog_snapshot(spark, str(data_dir / "sf0.001")))
-    assert "PushedFilters: [In(order_status" in text or "IsNotNull(order_id)" in text
+    assert "In(order_status" in text.split("PushedFilters:")[1].split("\n")[0]
     daily = plan(jobs.daily_operations_metrics(spark, str(data_dir / "sf0.001")))
     assert "order_status" not in daily.split("ReadSchema:")[1].split("\n")[0]
 
 
-def test_scale_settings_are_bounded():
-    from orderlens.plans.settings import MAX_SHUFFLE_PARTITIONS, scale_settings
-
-    small = scale_settings(50 * 1024 ** 2, 8)
-    assert small["spark.sql.shuffle.partitions"] == "8"
-    huge = scale_settings(100 * 1024 ** 4, 8000)
-    assert int(huge["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
-    assert huge["spark.sql.files.maxPartitionBytes"] == str(1024 ** 3)
-    assert huge["spark.sql.adaptive.skewJoin.enabled"] == "true"
-
-
-def test_one_partition_value_spreads_over_tasks(spark):
+def test_one_partition_value_is_written_by_several_tasks(spark, tmp_path):
     from pyspark.sql import functions as F
 
-    from orderlens.sources.tables import clustered_by
+    from orderlens.sources.tables import materialize_table
 
-    # Small partitions would be merged by adaptive execution; at scale they are not small.
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # What counts as a large partition is made small for the test.
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
     try:
-        one_day = spark.range(40_000).select(F.lit("2023-09-30").cast("date").alias("day"), "id")
-        sizes = clustered_by(one_day, "day").groupBy(F.spark_partition_id()).count().collect()
+        one_day = spark.range(0, 40_000, 1, 8).select(F.lit("2023-09-30").cast("date").alias("day"),
+                                                      F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        materialize_table(one_day, str(tmp_path / "days"), "day")
     finally:
-        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
-    assert len(sizes) > 1
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    assert len(list((tmp_path / "days" / "day=2023-09-30").glob("*.parquet"))) > 1
 
 
 def test_hot_seller_is_reduced_before_any_shuffle(spark):

@@ -2,7 +2,7 @@
 the copy of the tables with NULLs, repeated rows and repeated keys."""
 
 import pytest
-from conftest import duck
+from reference import duck
 from helpers import bag, norm
 
 from orderlens.operators import marts, metrics, profiling, quality, staging
