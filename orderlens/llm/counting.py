@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-FEATURES_PER_RANGE = 4_000_000
+FEATURES_PER_RANGE = 1_000_000
 
 
 def frequent_features(documents: DataFrame, reader: Callable[[], Callable[[list[str]], list[np.ndarray]]], at_least: int,
