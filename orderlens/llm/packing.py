@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from orderlens.llm.text import WordHashes
+from orderlens.llm.text import PrefixHashes, word_hashes
 
 DIMENSIONS, BITS = 3, 16
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -102,14 +102,17 @@ def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
 @F.pandas_udf(LongType())
 def curve_key(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
     """A text's place on the curve; texts without words lie in the middle of the space."""
-    hashes = WordHashes()
+    hashes = PrefixHashes()
     directions = np.random.default_rng(7).standard_normal((4096, DIMENSIONS))
     for texts in batches:
-        mean = np.zeros((len(texts), DIMENSIONS))
-        for i, text in enumerate(texts):
-            if words := (text or "").encode("utf-8", "replace").split():
-                counts = np.bincount((hashes.of(words) & np.uint64(4095)).astype(np.int64), minlength=4096)
-                mean[i] = counts @ directions / len(words)
+        means = [np.empty((0, DIMENSIONS))]
+        for start in range(0, len(texts), 32):
+            words, first = word_hashes([(t or "").encode("utf-8", "replace") for t in texts[start:start + 32]], hashes)
+            # A word's slot in the hashed vector adds that slot's direction.
+            sums = np.concatenate((np.zeros((1, DIMENSIONS)),
+                                   np.cumsum(directions[(words & np.uint64(4095)).astype(np.int64)], axis=0)))
+            means.append(np.diff(sums[first], axis=0) / np.maximum(np.diff(first), 1)[:, None])
+        mean = np.concatenate(means).round(9)  # equal texts get equal keys whatever stands before them
         spread = mean / (np.abs(mean) + 0.1)  # into (-1, 1)
         yield pd.Series(hilbert_index(((spread + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)))
 

@@ -27,12 +27,9 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
 from orderlens.llm.counting import frequent_features
-from orderlens.llm.text import PrefixHashes, scramble
+from orderlens.llm.text import PrefixHashes, scramble, word_hashes
 from orderlens.sources.tables import fresh_dir
 
-GAPS = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
-
-
 class Shingles:
     """Sorted distinct hashes of each text's runs of ``width`` words; a shorter text is one run."""
 
@@ -52,14 +49,11 @@ class Shingles:
         return out + self._read(part)
 
     def _read(self, texts: list[bytes]) -> list[np.ndarray]:
-        data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
-        borders = np.flatnonzero(np.diff(GAPS[data], prepend=True))
-        words = self.hashes(data, borders[::2], borders[1::2])
+        words, first = word_hashes(texts, self.hashes)
         runs = np.full(max(len(words) - self.width + 1, 0), self.width, np.uint64)
         for i in range(self.width):
             runs = scramble(runs) + words[i:len(runs) + i]
         runs = scramble(runs)
-        first = np.searchsorted(borders[::2], np.cumsum([0, *(len(t) + 1 for t in texts)]))
         return [self._distinct(runs, words, a, b) for a, b in zip(first, first[1:], strict=False)]
 
     def _distinct(self, runs: np.ndarray, words: np.ndarray, first: int, end: int) -> np.ndarray:

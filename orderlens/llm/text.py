@@ -56,6 +56,17 @@ class PrefixHashes:
         return scramble((sums[ends] - sums[starts]) * self.inverses[:len(sums)][starts])
 
 
+GAPS = np.isin(np.arange(256), list(b" \t\n\x0b\x0c\r"))
+
+
+def word_hashes(texts: list[bytes], hashes: PrefixHashes) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and where each text's begin (and the last one's end)."""
+    data = np.frombuffer(b" ".join([*texts, b""]), np.uint8)
+    borders = np.flatnonzero(np.diff(GAPS[data], prepend=True))
+    first = np.searchsorted(borders[::2], np.cumsum([0, *(len(t) + 1 for t in texts)]))
+    return hashes(data, borders[::2], borders[1::2]), first
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """Spread the differences of hashes over all their bits."""
     values = (values ^ (values >> np.uint64(32))) * PrefixHashes.ODD
