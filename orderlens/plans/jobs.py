@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import marts, metrics, profiling, quality
+from orderlens.operators import insights, marts, metrics, profiling, quality, sessions
 from orderlens.plans.models import REQUIRED_COLUMNS, build_mart, raw_tables, staged_models
 from orderlens.schemas import (
     LIFECYCLE,
@@ -273,6 +273,31 @@ def seller_backlog_risk(spark: SparkSession, root: str) -> DataFrame:
                                        stg["stg_order_items"], build_mart("dim_sellers", stg))
 
 
+def late_delivery_causes(spark: SparkSession, root: str) -> DataFrame:
+    """Late orders per purchase month: handed over late, delayed afterwards, or unknown."""
+    stg = _stg(spark, root)
+    return insights.late_delivery_causes(build_mart("fct_order_fulfillment", stg), stg["stg_order_items"])
+
+
+def installments_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Mean payment installments per English product category."""
+    stg = _stg(spark, root)
+    return insights.installments_by_category(stg["stg_orders"], stg["stg_order_items"], stg["stg_order_payments"],
+                                             build_mart("dim_products", stg))
+
+
+# The click stream.
+
+def session_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions that get from a page view to the cart, the checkout and a purchase, per month."""
+    return sessions.session_funnel(read_table(spark, root, "site_events"))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Users of each weekly cohort who come back in later weeks."""
+    return sessions.user_retention(read_table(spark, root, "site_events"))
+
+
 # Worked examples.
 
 def orders_per_period(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from reference import duck
 from helpers import bag, norm
 
-from orderlens.operators import marts, metrics, profiling, quality, staging
+from orderlens.operators import insights, marts, metrics, profiling, quality, sessions, staging
 from orderlens.plans import build, incremental, jobs
 from orderlens.plans.models import REQUIRED_COLUMNS
 from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES
@@ -90,6 +90,10 @@ CASES = {
     "customer_state_trend": (jobs.customer_state_trend, metrics.CUSTOMER_STATE_TREND_SQL),
     "void_orders_by_state": (jobs.void_orders_by_state, metrics.VOID_ORDERS_BY_STATE_SQL),
     "payment_mix_by_month": (jobs.payment_mix_by_month, metrics.PAYMENT_MIX_BY_MONTH_SQL),
+    "late_delivery_causes": (jobs.late_delivery_causes, insights.LATE_DELIVERY_CAUSES_SQL),
+    "installments_by_category": (jobs.installments_by_category, insights.INSTALLMENTS_BY_CATEGORY_SQL),
+    "session_funnel": (jobs.session_funnel, sessions.SESSION_FUNNEL_SQL),
+    "user_retention": (jobs.user_retention, sessions.USER_RETENTION_SQL),
     "seller_backlog_risk": (jobs.seller_backlog_risk, metrics.seller_backlog_risk_sql(jobs.EXTRACT_DATE)),
 }
 
