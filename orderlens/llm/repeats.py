@@ -131,7 +131,8 @@ def remove_repeats(documents: DataFrame, *, length: int = 200) -> DataFrame:
                         b"".join(data[a:b] for a, b in zip(borders[::2], borders[1::2], strict=True))))
         return pd.DataFrame(out, columns=["removed", "kept"])
 
-    return (known.withColumn("text_id", F.unhex(F.md5("text"))).join(spans, "text_id", "left")
+    # Spans are far smaller than texts and have one row per text: hashing them spares a sort of all texts.
+    return (known.withColumn("text_id", F.unhex(F.md5("text"))).join(spans.hint("shuffle_hash"), "text_id", "left")
             .select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut("text", "spans", "copies").alias("cut"))
             .select("doc_id", "n_bytes", "cut.removed", "cut.kept"))
 
