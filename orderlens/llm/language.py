@@ -52,6 +52,11 @@ def fit_languages(documents: DataFrame, *, texts_per_language: int = 400, sample
     share = sample_bytes // texts_per_language
     known = (documents.where("lang is not null and length(text) > 0")
              .select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, share).alias("piece")))
+    # Only texts with low hashes can be chosen. Leaving the others out first, with room to spare, keeps a
+    # common language from filling one task. There is one size per language, as in the model itself.
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("h").alias("texts"))
+    bound = 4.0 * texts_per_language / F.col("texts") * 2.0**64 - 2.0**63
+    known = known.join(F.broadcast(sizes), "lang").where(F.col("h").cast("double") <= bound)
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     chosen = (known.groupBy("lang", "h").agg(F.min("piece").alias("piece"))
               .withColumn("rank", rank).where(F.col("rank") <= texts_per_language))
