@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, *, chunk_links: int = 250_000) -> DataFrame:
     """Smallest reachable node for every node of ``links`` (a, b): node, root.
 
-    Alternates two steps until nothing changes: every node's larger neighbours
-    are linked to its smallest one, then its smaller neighbours are. Each step
-    halves long chains, and only minima and links are shuffled.
+    The links are dealt into chunks of about ``chunk_links``, and each task
+    links the nodes of its chunk straight to the smallest one they reach. A
+    single chunk is then complete. Otherwise two steps alternate until nothing
+    changes: every node's larger neighbours are linked to its smallest one,
+    then its smaller neighbours are. Each step halves long chains, and only
+    minima and links are shuffled. Links with a NULL end are ignored.
     """
-    edges = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges = edges.checkpoint()
+    links = links.where("a <> b").select("a", "b")
+    chunks = max(1, math.ceil(links.count() / chunk_links))
+    edges = links.repartition(chunks).mapInPandas(_link_to_smallest, links.schema).checkpoint()
     before = None
-    while True:
+    while chunks > 1:
         both = edges.union(edges.select("b", "a"))
         lowest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         edges = (both.where("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
@@ -31,3 +39,21 @@ def connected_components(links: DataFrame) -> DataFrame:
         before = state
     roots = edges.groupBy("a").agg(F.min("b").alias("root")).withColumnRenamed("a", "node")
     return roots.union(roots.select("root", "root")).distinct()
+
+
+def _link_to_smallest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Replace links by one from each node to the smallest node that they connect it with."""
+    above: dict = {}
+
+    def top(node):
+        while (up := above.get(node, node)) != node:
+            above[node] = above.get(up, up)
+            node = up
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.a, batch.b, strict=True):
+            low, high = sorted((top(a), top(b)))
+            if low != high:
+                above[high] = low
+    yield pd.DataFrame([(node, top(node)) for node in above], columns=["a", "b"])
