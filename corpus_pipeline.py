@@ -20,7 +20,7 @@ from orderlens.sources.tables import fresh_dir
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop the documents that a quality rule rejects."""
     rules = quality.default_rules(quality.text_measures(F.col("text")))
-    return docs.where(quality.rejecting_rule(quality.order_rules(docs, rules)).isNull())
+    return docs.where(quality.rejects_text(F.col("text"), quality.order_rules(docs, rules)).isNull())
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

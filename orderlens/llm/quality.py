@@ -9,7 +9,7 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +95,9 @@ def default_rules(measures: Callable[[str], Column] = F.col) -> dict[str, Column
     }
 
 
-def text_measures(text: Column) -> Callable[[str], Column]:
-    """Measures computed from the text itself, so a rule pays only for its own."""
-    words = text_words(text)
+def text_measures(text: Column, words: Column | None = None) -> Callable[[str], Column]:
+    """Measures computed from the text (and its words, if known), so a rule pays only for its own."""
+    words = text_words(text) if words is None else words
     made = {"n_words": F.size(words), "word_chars": word_chars(words), "n_symbols": symbol_count(text),
             "n_capitals": capital_count(text), "n_dup_lines": repeated_lines(text),
             "n_repeat_words": F.transform(F.transform(F.array(words), triple_hashes), repeated_words)[0]}
@@ -128,3 +128,16 @@ def rejecting_rule(rules: dict[str, Column]) -> Column:
     for name, fails in rest:
         chain = chain.when(fails, name)
     return chain
+
+
+def rejects_text(text: Column, order: Iterable[str]) -> Column:
+    """Name of the first default rule, in this order, that rejects the text, NULL for none.
+
+    The text is cut into words once for all rules.
+    """
+    def judge(words: Column) -> Column:
+        rules = default_rules(text_measures(text, words))
+        return rejecting_rule({name: rules[name] for name in order})
+
+    # transform over a one-element array names an intermediate value, which is then computed once.
+    return F.transform(F.array(text_words(text)), judge)[0]
