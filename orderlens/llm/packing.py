@@ -10,9 +10,7 @@ cut where a sequence is full, so only the last sequence of a task has padding.
 from __future__ import annotations
 
 import base64
-import re
 from collections.abc import Iterator
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,47 +26,18 @@ from orderlens.llm.text import PrefixHashes, word_hashes
 DIMENSIONS, BITS = 3, 16
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
-DOUBLE_GAP = re.compile(r" \s")
 
 
 class Tokenizer:
-    """Byte-level BPE from a rank file, with the tokens of words kept once they are known.
+    """Byte-level BPE from a rank file; the end-of-text mark in a text is one token."""
 
-    A blank before a non-blank always starts a token, so a text is cut there
-    and the pieces are looked up. Texts with blanks in a row or with the
-    end-of-text mark are encoded as a whole.
-    """
-
-    def __init__(self, ranks: bytes, limit: int = 300_000):
+    def __init__(self, ranks: bytes):
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=table,
                                           special_tokens={END_OF_TEXT: len(table)})
-        self.words = _Words(self.encoding, limit)
 
     def encode(self, text: str | None) -> np.ndarray:
-        if not text:
-            return np.empty(0, np.uint32)
-        if END_OF_TEXT in text or DOUBLE_GAP.search(text):
-            return np.array(self.encoding.encode(text, allowed_special={END_OF_TEXT}), np.uint32)
-        first, *rest = text.split(" ")
-        return np.array([*self.encoding.encode_ordinary(first),
-                         *chain.from_iterable(map(self.words.__getitem__, rest))], np.uint32)
-
-
-class _Words(dict):
-    """Tokens of a blank and the key."""
-
-    def __init__(self, encoding: tiktoken.Encoding, limit: int):
-        super().__init__()
-        self.encoding, self.limit = encoding, limit
-
-    def __missing__(self, word: str) -> list[int]:
-        if len(self) >= self.limit:
-            self.clear()
-        tokens = self.encoding.encode_ordinary(" " + word)
-        if len(word) <= 64:
-            self[word] = tokens
-        return tokens
+        return self.encoding.encode_to_numpy(text or "", allowed_special={END_OF_TEXT}, disallowed_special=())
 
 
 def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
