@@ -84,12 +84,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
     folder = fresh_dir(spark, "similar")
     documents = documents.select("doc_id", "text")
 
-    def prefix_candidates():
-        read = Shingles(width)
-        # Only shingles in the lower half of the hashes reach a prefix, but for texts mostly made of common ones.
-        return lambda texts: [found[:np.searchsorted(found, np.uint64(1 << 63))] for found in read(texts)]
-
-    frequent = (frequent_features(documents, prefix_candidates, common, 0.07)
+    frequent = (frequent_features(documents, lambda: Shingles(width), common, 0.14)
                 .orderBy(F.desc("n"), "feature").limit(most_common).toArrow())
     features = frequent["feature"].to_numpy().view(np.uint64)
     order = np.argsort(features)
