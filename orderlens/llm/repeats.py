@@ -99,7 +99,9 @@ def repeated_spans(documents: DataFrame, *, length: int = 200) -> DataFrame:
                 yield pd.DataFrame({"part": list(parts), "packed": packed})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        return _spans([piece for packed in rows.packed for piece in pickle.loads(zstandard.decompress(packed))], length)
+        known: dict[bytes, bytes] = {}  # equal pieces from different tasks are held once
+        return _spans([(anchor, before, known.setdefault(piece, piece), text_id, at) for packed in rows.packed
+                       for anchor, before, piece, text_id, at in pickle.loads(zstandard.decompress(packed))], length)
 
     return (texts.mapInPandas(cut, "part long, packed binary")
             .groupBy("part").applyInPandas(compare, "text_id binary, start int, end int")
