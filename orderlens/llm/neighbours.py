@@ -72,7 +72,7 @@ def walk_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, wanted:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, *, k: int = 10, centroids: int = 16,
-                       share: float = 0.5, sample: int = 20_000, block: int = 2048) -> DataFrame:
+                       share: float = 0.8, sample: int = 20_000, block: int = 2048) -> DataFrame:
     """The ``k`` nearest ``vectors`` found for each query: query_id, rank, vec_id, score.
 
     Both inputs come from ``usable_vectors``. ``score`` is the Euclidean
