@@ -18,8 +18,10 @@ PATTERNS = {
     "assign": r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]+",
     "hex": r"[0-9a-f]{24,}",
-    "random": r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}",
+    "random": r"(?<![A-Za-z0-9+/_=-])(?=[0-9+/_=-]*[A-Za-z])[A-Za-z0-9+/_=-]{16,}",
 }
+#: Long strings without digits, cut from the text as the random ones are: words, compounds, identifiers, paths.
+PLAIN = r"(?<![A-Za-z0-9+/_=-])[A-Za-z+/_=-]{10,}+(?![0-9])"
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 SIZE = len(ALPHABET) + 1
 SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
@@ -57,7 +59,7 @@ def base_spans(text: Column) -> Column:
 
 
 def labelled_samples(documents: DataFrame, *, max_texts: int = 20_000) -> DataFrame:
-    """Samples (value, secret) to learn from: what the fixed patterns find, and long plain words.
+    """Samples (value, secret) to learn from: what the fixed patterns find, and long strings without digits.
 
     Taken from at most ``max_texts`` texts, chosen by a hash of their id.
     """
@@ -65,7 +67,7 @@ def labelled_samples(documents: DataFrame, *, max_texts: int = 20_000) -> DataFr
     chosen = ids.orderBy(F.xxhash64("doc_id")).limit(max_texts)
     text = documents.where("text is not null").join(F.broadcast(chosen), "doc_id", "left_semi").select("text")
     secret = text.select(F.explode(F.transform(base_spans(F.col("text")), lambda s: s["found"])).alias("value"))
-    plain = text.select(F.explode(F.regexp_extract_all("text", F.lit(r"\b[A-Za-z_]{10,}\b"), F.lit(0))).alias("value"))
+    plain = text.select(F.explode(F.regexp_extract_all("text", F.lit(PLAIN), F.lit(0))).alias("value"))
     return secret.withColumn("secret", F.lit(True)).unionByName(plain.withColumn("secret", F.lit(False)))
 
 
@@ -101,14 +103,23 @@ def _place(character: Column) -> Column:
 
 
 def random_spans(text: Column, ratios: list[float], *, threshold: float = 0.5) -> Column:
-    """Spans of strings whose mean ratio per pair of characters is over ``threshold``."""
+    """Spans of strings of 16 or more characters, a letter among them, that look random.
+
+    Their mean ratio per pair of characters is over ``threshold``, or over 0 in
+    strings without digits: words and identifiers, which the second model was
+    learned from, lie well below. Runs of a few characters are not random.
+    """
     table = F.split(F.lit(",".join(f"{r:.4f}" for r in ratios)), ",").cast("array<double>")
 
     def mean(value: Column) -> Column:
         pairs = _pairs(value)
         return F.aggregate(pairs, F.lit(0.0), lambda total, p: total + F.get(table, p)) / F.size(pairs)
 
-    return F.filter(_matches(text, "random"), lambda s: mean(s["found"]) > threshold)
+    def varied(value: Column) -> Column:
+        return F.size(F.array_distinct(F.split(value, ""))) > 5
+
+    return F.filter(_matches(text, "random"), lambda s: F.when(s["found"].rlike("[0-9]"), mean(s["found"]) > threshold)
+                    .otherwise(varied(s["found"]) & (mean(s["found"]) > 0)))
 
 
 def find_secrets(documents: DataFrame, ratios: list[float], *, threshold: float = 0.5) -> DataFrame:
