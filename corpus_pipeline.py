@@ -24,13 +24,19 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates: the one with the smallest id, or without an id if none has one.
 
-    Rows repeated under one id are kept once; rows without an id stay.
+    Rows are told apart by id and text, so another text under the id of a copy stays.
     """
-    extra = similar.near_duplicates(docs).where("component_id < doc_id").select("doc_id").distinct()
-    apart = docs.join(extra, "doc_id", "left_anti").select(docs.columns)
-    return apart.where("doc_id is not null").dropDuplicates(["doc_id", "text"]).union(apart.where("doc_id is null"))
+    row = F.xxhash64("doc_id", "text")
+    groups = similar.near_duplicates(docs.select(row.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "component_id").distinct()
+    ids = docs.select(row.alias("row"), "doc_id").distinct()
+    kept = groups.join(ids, "row").groupBy("component_id").agg(
+        F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
+    extra = groups.select("row").join(kept, "row", "left_anti").distinct()
+    apart = docs.withColumn("row", row).join(extra, "row", "left_anti").select(docs.columns)
+    return apart.dropDuplicates(["doc_id", "text"])
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
