@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (archive, language, mixing, neighbours, packing, quality, repeats, secrets, similar,
-                           toxicity)
+from orderlens.llm import (archive, filter_audit, language, mixing, neighbours, packing, quality, repeats, secrets,
+                           similar, toxicity)
 from orderlens.llm.text import in_fold
 from orderlens.sources.tables import fresh_dir
 
@@ -101,3 +101,9 @@ def search_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Ten nearest neighbours of every hundredth vector among all vectors."""
     vectors = neighbours.usable_vectors(table(spark, root, "embeddings"))
     return neighbours.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def audit_text_filters(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from the documents, in every order of the five."""
+    return filter_audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"),
+                                      fresh_dir(spark, "audit"))
