@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import (archive, filter_audit, language, mixing, neighbours, packing, quality, repeats, secrets,
-                           similar, toxicity)
+from orderlens.llm import (archive, filter_audit, language, mixing, near_vectors, neighbours, packing, quality, repeats,
+                           secrets, similar, toxicity, vector_codes)
 from orderlens.llm.text import in_fold
 from orderlens.sources.tables import fresh_dir
 
@@ -107,3 +107,14 @@ def audit_text_filters(spark: SparkSession, root: str) -> DataFrame:
     """What five text filters remove from the documents, in every order of the five."""
     return filter_audit.audit_filters(table(spark, root, "documents"), table(spark, root, "labels"),
                                       fresh_dir(spark, "audit"))
+
+
+def link_near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Links and component of every vector; one vector of each component is kept."""
+    linked = near_vectors.near_vectors(table(spark, root, "embeddings"), fresh_dir(spark, "near-vectors"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def compress_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Four-byte codes of every vector, with the errors they leave."""
+    return vector_codes.encode_vectors(table(spark, root, "embeddings"), fresh_dir(spark, "codes"))
