@@ -8,6 +8,9 @@ any table are compared by their exact cosine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import chain, pairwise
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -89,18 +92,24 @@ def near_vectors(embeddings: DataFrame, folder: str, *, cosine: float = 0.98, ta
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
              .select("label", "node", "cell", "own", F.least("own", other).alias("one"), F.greatest("own", other).alias("two")))
 
-    def compare(key: tuple, members: pd.DataFrame) -> pd.DataFrame:
-        units = _units(members.embedding)
-        found = cells_of((units - mean) @ projection, tables, flips)
-        near = np.triu(units @ units.T >= cosine, 1)
-        if key[2] != key[3]:  # Vectors of one part meet in the task of that part.
-            part = members.own.to_numpy()
-            near &= part[:, None] != part
-        a, b = _first_met(*np.nonzero(near), found, key[1])
-        return _summed(members.node.to_numpy(), members.copies.to_numpy(), a, b)
-
-    (dealt.join(vectors, ["label", "node"]).groupBy("label", "cell", "one", "two").applyInPandas(compare, FOUND)
-     .write.parquet(f"{folder}/links"))
+    key = ("label", "cell", "one", "two")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for members, borders in _whole_groups(batches, list(key)):
+            units, part = _units(members.embedding), members.own.to_numpy()
+            apart = (members.one != members.two).to_numpy()  # Vectors of one part meet in the task of that part.
+            pairs = []
+            for start, end in pairwise(borders):
+                near = np.triu(units[start:end] @ units[start:end].T >= cosine, 1)
+                if apart[start]:
+                    near &= part[start:end, None] != part[start:end]
+                pairs.append(np.nonzero(near) + np.array([[start]]))
+            found = cells_of((units - mean) @ projection, tables, flips)
+            a, b = _first_met(*np.hstack(pairs), found, members.cell.to_numpy()[:, None])
+            yield _summed(members.node.to_numpy(), members.copies.to_numpy(), a, b)
+
+    (dealt.join(vectors, ["label", "node"]).repartition(*key).sortWithinPartitions(*key)
+     .mapInPandas(compare, FOUND).write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
     roots = connected_components(links.select(F.col("node").alias("a"), F.col("low").alias("b")))
     linked = (vectors.join(links.groupBy("node").agg(F.sum("n").alias("n")), "node", "left").join(roots, "node", "left")
@@ -118,8 +127,23 @@ def _units(vectors: pd.Series | list) -> np.ndarray:
     return table / np.sqrt((table ** 2).sum(1, keepdims=True))
 
 
-def _first_met(a: np.ndarray, b: np.ndarray, cells: np.ndarray, cell: int) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs whose smallest common cell is ``cell``, so that a pair that meets often is counted once."""
+def _whole_groups(batches: Iterator[pd.DataFrame], key: list[str]) -> Iterator[tuple[pd.DataFrame, np.ndarray]]:
+    """Sorted rows in stretches that end where a group does, and where their groups begin and end."""
+    rest = None
+    for batch in chain(batches, [None]):
+        rows = rest if batch is None else batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if rows is None or not len(rows):
+            continue
+        new = (rows[key] != rows[key].shift()).any(axis=1).to_numpy()
+        borders = np.append(np.flatnonzero(new), len(rows))
+        if batch is not None:
+            rest, borders = rows.iloc[borders[-2]:].reset_index(drop=True), borders[:-1]
+        if borders[-1]:
+            yield rows.iloc[:borders[-1]], borders
+
+
+def _first_met(a: np.ndarray, b: np.ndarray, cells: np.ndarray, cell: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs whose smallest common cell is their row's ``cell``, so that a pair that meets often is counted once."""
     belongs = (cells == cell).any(1)
     first = belongs[a] & belongs[b]
     left, right = np.where(cells < cell, cells, -1), np.where(cells < cell, cells, -2)
