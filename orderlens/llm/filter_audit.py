@@ -19,7 +19,7 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
@@ -32,37 +32,39 @@ FILTERS = {
 }
 CAPITALS, SYMBOLS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"#$%&*|"
 
-SHARD = ("shard string, doc_id array<string>, lang array<string>, digest array<binary>, capitals array<boolean>, "
+SHARD = ("shard long, doc_id array<string>, lang array<string>, digest array<binary>, capitals array<boolean>, "
          "symbols array<boolean>, starts array<int>, entries array<int>, counts array<int>, words array<binary>")
 AUDIT = ("part string, filter_order string, step int, kept long, removed long, redundant long, unique_fails long, "
          "good_lost long, toxic_lost long, shapley long")
 
 
-def term_matrix(documents: DataFrame, folder: str, *, shard_entries: int = 500_000) -> DataFrame:
-    """Store the document-term matrix of ``documents`` (doc_id, text, lang) below ``folder`` and return it.
+def term_matrix(documents: DataFrame, folder: str, *, shard_entries: int = 1_000_000, buckets: int = 4096) -> DataFrame:
+    """Store the document-term matrix of ``documents`` (doc_id, text, lang) below ``folder`` and return its shards.
 
-    Each row is a shard of about ``shard_entries`` nonzero entries and at least
-    one document. ``starts`` holds where each document's entries begin, and
-    where the last one's end; ``terms`` the entries' ids in the dictionary, and
-    ``counts`` how often the document has the word. The dictionary (word, term)
-    is stored as ``<folder>/dictionary``. Words are split at ASCII white space
-    and differ by case; a NULL text has none. Beside its entries a shard keeps
-    its documents' ids, languages and the marks that need the text.
+    Each row of ``<folder>/shards`` holds about ``shard_entries`` nonzero
+    entries and at least one document. ``starts`` says where each document's
+    entries begin, and where the last one's end; ``entries`` are column numbers
+    within the shard, and ``counts`` how often the document has the word.
+    ``<folder>/dictionary`` (word, term, shard, place) numbers the words of the
+    whole corpus and gives the ``term`` behind each shard's columns, so shards
+    need not be written again once all words are known. It is built in
+    ``buckets`` ranges of hashes.
+
+    Words are split at ASCII white space and differ by case; a NULL text has
+    none. Beside its entries a shard keeps its documents' ids, languages and
+    the marks that need the text.
     """
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                              F.coalesce("text", F.lit("")).alias("text"))
     texts.mapInPandas(partial(_cut_shards, size=shard_entries), SHARD).write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
-    words = shards.select("shard", F.posexplode("words").alias("place", "word"))
-    (words.select("word").distinct().withColumn("term", F.monotonically_increasing_id())
+    words = (shards.select("shard", F.posexplode("words").alias("place", "word"))
+             .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))))
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
+    (words.select("word", ((rank - 1) * buckets + F.col("bucket")).alias("term"), "shard", "place")
      .write.parquet(f"{folder}/dictionary"))
-    coded = (words.join(spark.read.parquet(f"{folder}/dictionary"), "word").groupBy("shard")
-             .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("codes")))
-    (shards.drop("words").join(coded, "shard", "left")
-     .withColumn("terms", F.transform("entries", lambda place: F.get("codes", place))).drop("entries", "codes")
-     .write.parquet(f"{folder}/matrix"))
-    return spark.read.parquet(f"{folder}/matrix")
+    return shards
 
 
 def _cut_shards(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -70,7 +72,7 @@ def _cut_shards(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataF
 
     def close() -> pd.DataFrame:
         ids, langs, digests, capitals, symbols = zip(*rows, strict=True)
-        return pd.DataFrame([(uuid.uuid4().hex, ids, langs, digests, capitals, symbols, starts, entries, counts,
+        return pd.DataFrame([(uuid.uuid4().int >> 65, ids, langs, digests, capitals, symbols, starts, entries, counts,
                               list(places))], columns=[c.split()[0] for c in SHARD.split(", ")])
 
     rows, starts, entries, counts, places = [], [0], [], [], {}

@@ -58,13 +58,14 @@ def test_audit_equals_plain_loops(spark, tmp_path):
 def test_matrix_holds_the_words_of_every_document(spark, tmp_path):
     rows = [(i, text, "en") for i, text in enumerate(TEXTS)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(2)
-    matrix = filter_audit.term_matrix(documents, str(tmp_path), shard_entries=150).collect()
-    words = {r.term: bytes(r.word) for r in spark.read.parquet(f"{tmp_path}/dictionary").collect()}
+    matrix = filter_audit.term_matrix(documents, str(tmp_path), shard_entries=150, buckets=7).collect()
+    columns = spark.read.parquet(f"{tmp_path}/dictionary").collect()
+    words, terms = {r.term: bytes(r.word) for r in columns}, {(r.shard, r.place): r.term for r in columns}
     assert len(words) == len({w for t in TEXTS for w in (t or "").encode().split()}) and len(matrix) > 2
     for shard in matrix:
         for place, doc_id in enumerate(shard.doc_id):
             entries = range(shard.starts[place], shard.starts[place + 1])
-            text = [words[shard.terms[e]] for e in entries for _ in range(shard.counts[e])]
+            text = [words[terms[shard.shard, shard.entries[e]]] for e in entries for _ in range(shard.counts[e])]
             assert sorted(text) == sorted((TEXTS[int(doc_id)] or "").encode().split())
 
 
