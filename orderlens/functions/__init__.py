@@ -13,6 +13,7 @@ from orderlens.functions.columns import (
     to_decimal2,
     total_micros,
     to_whole_int,
+    unreadable_timestamp,
 )
 
 __all__ = [
@@ -26,4 +27,5 @@ __all__ = [
     "to_decimal2",
     "total_micros",
     "to_whole_int",
+    "unreadable_timestamp",
 ]

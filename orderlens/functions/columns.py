@@ -15,6 +15,12 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def unreadable_timestamp(c: str | Column) -> Column:
+    """True for text that is no timestamp in an accepted spelling; false for NULL."""
+    text = _col(c)
+    return text.isNotNull() & (text.try_cast("timestamp_ntz").isNull() | ~text.rlike(_TIMESTAMP_TEXT))
+
+
 def parse_timestamp(c: str | Column, name: str | None = None) -> Column:
     """Read timestamp text as ``timestamp_ntz``; NULL stays NULL.
 
@@ -22,11 +28,9 @@ def parse_timestamp(c: str | Column, name: str | None = None) -> Column:
     job instead of becoming NULL, whatever the session's ANSI setting is.
     """
     text = _col(c)
-    parsed = text.try_cast("timestamp_ntz")
     label = name or (c if isinstance(c, str) else "timestamp")
-    bad = text.isNotNull() & (parsed.isNull() | ~text.rlike(_TIMESTAMP_TEXT))
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"invalid timestamp in {label}: '"),
-                                              text, F.lit("'")))).otherwise(parsed)
+    return F.when(unreadable_timestamp(text), F.raise_error(F.concat(
+        F.lit(f"invalid timestamp in {label}: '"), text, F.lit("'")))).otherwise(text.try_cast("timestamp_ntz"))
 
 
 def micros_between(start: str | Column, end: str | Column) -> Column:

@@ -112,6 +112,15 @@ def _row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
     return {r.model: r.n for r in reduce(DataFrame.unionByName, parts).collect()}
 
 
+def require_columns(spark: SparkSession, raw_root: str) -> dict[str, DataFrame]:
+    """The seven raw tables that staging reads, as stored; raises when one lacks a column that staging reads."""
+    tables = stored_tables(spark, raw_root, REQUIRED_COLUMNS)
+    lacking = quality.check_required_columns(spark, tables, REQUIRED_COLUMNS)
+    if names := [f"{r.table_name}.{r.column_name}" for r in lacking.collect()]:
+        raise ValueError(f"raw tables lack required columns: {', '.join(names)}")
+    return tables
+
+
 def build_marts(spark: SparkSession, raw_root: str, dest: str,
                 as_of: str | dt.date | None = None) -> DataFrame:
     """One batch build over the raw area ``raw_root`` into ``dest``.
@@ -123,9 +132,7 @@ def build_marts(spark: SparkSession, raw_root: str, dest: str,
     The marts' own tests run once they are stored. Returns one row per model:
     ``model, status, row_count`` (NULL when skipped).
     """
-    lacking = quality.check_required_columns(spark, stored_tables(spark, raw_root, REQUIRED_COLUMNS), REQUIRED_COLUMNS)
-    if names := [f"{r.table_name}.{r.column_name}" for r in lacking.collect()]:
-        raise ValueError(f"raw tables lack required columns: {', '.join(names)}")
+    require_columns(spark, raw_root)
     stg = staged_models(spark, raw_root)
     staging_checks = [c for c in quality.DEFAULT_SUITE if c.model in STAGING_MODELS]
     results = quality.check_suite(stg, staging_checks).collect()

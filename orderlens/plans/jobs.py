@@ -502,6 +502,14 @@ def build_marts(spark: SparkSession, root: str) -> DataFrame:
     return build(spark, root, fresh_dir(spark, "marts"), EXTRACT_DATE)
 
 
+def quarantine_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Set aside the raw rows that break data tests and build all marts from the others; rows per table and reason."""
+    from orderlens.plans.quarantine import quarantine_raw_rows as quarantine
+    from orderlens.sources import fresh_dir
+
+    return quarantine(spark, root, fresh_dir(spark, "quarantine"), EXTRACT_DATE)
+
+
 def load_until(spark: SparkSession, root: str) -> DataFrame:
     """The raw tables cut at the last whole day before the extract."""
     from orderlens.plans.incremental import load_until as cut
