@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import insights, marts, metrics, profiling, quality, sessions
+from orderlens.operators import insights, marts, metrics, profiling, quality, routes, sessions, timelines
 from orderlens.plans.models import REQUIRED_COLUMNS, build_mart, raw_tables, staged_models
 from orderlens.schemas import (
     LIFECYCLE,
@@ -415,6 +415,19 @@ def profile_source_tables(spark: SparkSession, root: str) -> DataFrame:
     return profiling.profile_source_tables(raw_tables(spark, root, SOURCE_TABLES))
 
 
+def delays_by_distance(spark: SparkSession, root: str) -> DataFrame:
+    """Late deliveries by the distance between seller and customer."""
+    stg = _stg(spark, root)
+    return routes.delays_by_distance(build_mart("fct_order_fulfillment", stg), stg["stg_order_items"],
+                                     read_table(spark, root, "customers"), read_table(spark, root, "sellers"),
+                                     read_table(spark, root, "geolocation"))
+
+
+def order_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Days whose order count is unusual for their weekday."""
+    return timelines.order_volume_anomalies(_orders(spark, root))
+
+
 # Checks.
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
@@ -510,6 +523,32 @@ def quarantine_raw_rows(spark: SparkSession, root: str) -> DataFrame:
     return quarantine(spark, root, fresh_dir(spark, "quarantine"), EXTRACT_DATE)
 
 
+def active_users_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Summarize every day of the click stream, then estimate weekly and monthly users from the summaries."""
+    from orderlens.plans.active_users import active_users_by_period as users_by_period
+    from orderlens.plans.active_users import summarize_days
+    from orderlens.sources import fresh_dir
+
+    table = fresh_dir(spark, "daily-users")
+    summarize_days(read_table(spark, root, "site_events"), table)
+    return users_by_period(spark, table)
+
+
+# Orders purchased from this time on are scored; earlier ones are learned from.
+RISK_CUTOFF = "2023-07-01 00:00:00"
+
+
+def predict_late_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Train and store a model of late deliveries, then score the orders purchased since the cutoff."""
+    from orderlens.plans.late_risk import score_late_risk, train_late_risk
+    from orderlens.sources import fresh_dir
+
+    stg, model = _stg(spark, root), fresh_dir(spark, "late-risk")
+    inputs = stg["stg_orders"], stg["stg_order_items"], stg["stg_customers"]
+    train_late_risk(*inputs, RISK_CUTOFF, model)
+    return score_late_risk(*inputs, RISK_CUTOFF, model)
+
+
 def load_until(spark: SparkSession, root: str) -> DataFrame:
     """The raw tables cut at the last whole day before the extract."""
     from orderlens.plans.incremental import load_until as cut
