@@ -18,7 +18,7 @@ def great_circle_km(lat_a: str, lng_a: str, lat_b: str, lng_b: str) -> Column:
     """Kilometres between two points given in degrees, along the surface of a sphere."""
     (a, la), (b, lb) = ((F.radians(lat), F.radians(lng)) for lat, lng in ((lat_a, lng_a), (lat_b, lng_b)))
     half = F.pow(F.sin((b - a) / 2), 2) + F.cos(a) * F.cos(b) * F.pow(F.sin((lb - la) / 2), 2)
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(half, F.lit(1.0))))
+    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(half > 1, 1.0).otherwise(half)))  # Rounding may exceed 1; NULL stays NULL.
 
 
 def post_code_locations(geolocation: DataFrame) -> DataFrame:
@@ -66,8 +66,9 @@ s AS (SELECT seller_id, min(lpad(CAST(seller_zip_code_prefix AS VARCHAR), 5, '0'
 p AS (SELECT f.*, radians(a.lat) AS la, radians(a.lng) AS oa, radians(b.lat) AS lb, radians(b.lng) AS ob
       FROM f JOIN i USING (order_id) LEFT JOIN c ON f.customer_id = c.customer_id LEFT JOIN g a ON c.z = a.z
       LEFT JOIN s ON i.seller_id = s.seller_id LEFT JOIN g b ON s.z = b.z),
-d AS (SELECT *, CAST(floor(2 * {EARTH_RADIUS_KM} * asin(sqrt(least(1.0, sin((lb - la) / 2) ** 2
-        + cos(la) * cos(lb) * sin((ob - oa) / 2) ** 2))) / {BAND_KM}) * {BAND_KM} AS INTEGER) AS km FROM p)
+h AS (SELECT *, sin((lb - la) / 2) ** 2 + cos(la) * cos(lb) * sin((ob - oa) / 2) ** 2 AS half FROM p),
+d AS (SELECT *, CAST(floor(2 * {EARTH_RADIUS_KM} * asin(sqrt(CASE WHEN half > 1 THEN 1 ELSE half END)) / {BAND_KM})
+        * {BAND_KM} AS INTEGER) AS km FROM h)
 SELECT km AS distance_from_km, count(*) AS shipments,
        CAST(count(*) FILTER (WHERE is_delivered_on_time = 0) AS BIGINT) AS late_shipments,
        count(*) FILTER (WHERE is_delivered_on_time = 0) / count(*) AS late_rate,

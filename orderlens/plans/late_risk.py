@@ -31,7 +31,8 @@ def order_features(orders: DataFrame, items: DataFrame, customers: DataFrame) ->
         F.max("freight_value").cast("double").alias("freight_value"))
     states = customers.groupBy("customer_id").agg(F.min("customer_state").alias("customer_state"))
     # Months to come are no further than a year: a wrong estimate must not outweigh everything else.
-    promised = F.least(F.greatest(days_between(PURCHASE, ESTIMATE), F.lit(0.0)), F.lit(365.0)) / 30
+    days = days_between(PURCHASE, ESTIMATE)
+    promised = F.when(days.isNotNull(), F.least(F.greatest(days, F.lit(0.0)), F.lit(365.0)) / 30)
 
     def known(value: Column) -> Column:
         return F.coalesce(value.cast("double"), F.lit(0.0))
