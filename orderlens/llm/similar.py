@@ -113,12 +113,12 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
           F.first("bits").alias("bits")).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
 
-    postings = (described.where("n > 0").select(F.explode("prefix").alias("shingle"), "group_id")
-                .repartition("shingle").sortWithinPartitions("shingle", "group_id"))
-    shared = postings.mapInPandas(_shared_shingles, "shingle long, group_id long")
-    own = sets.select("group_id").distinct().select(F.col("group_id").alias("shingle"), "group_id")
+    postings = (described.where("n > 0").select(F.posexplode("prefix").alias("spot", "shingle"), "group_id")
+                .select("shingle", "group_id", "spot").repartition("shingle").sortWithinPartitions("shingle", "group_id"))
+    shared = postings.mapInPandas(_shared_shingles, "shingle long, group_id long, spot long")
+    own = sets.select("group_id").distinct().select(F.col("group_id").alias("shingle"), "group_id", F.lit(0).alias("spot"))
     place = Window.partitionBy("shingle").orderBy("set_id")
-    (shared.union(own).join(sets.select("group_id", "set_id", "n"), "group_id").select("shingle", "set_id", "n").distinct()
+    (shared.union(own).join(sets.select("group_id", "set_id", "n"), "group_id").groupBy("shingle", "set_id", "n").agg(F.min("spot").alias("spot"))
      .withColumn("place", F.row_number().over(place)).withColumn("size", F.max("place").over(place.rowsBetween(
          Window.unboundedPreceding, Window.unboundedFollowing)))
      .where("size > 1").write.parquet(f"{folder}/buckets"))
@@ -131,16 +131,19 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
         rows = (buckets.where(F.col("size") > done + 1).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
                 .withColumn("root", F.coalesce("root", "set_id")))
         open_ = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        rows = rows.join(open_.select("shingle"), "shingle").select("shingle", "set_id", "n", "place", "root")
+        rows = rows.join(open_.select("shingle"), "shingle").select("shingle", "set_id", "n", "spot", "place", "root")
         rows.write.parquet(f"{folder}/open-{done}")
         rows = spark.read.parquet(f"{folder}/open-{done}")
         if rows.isEmpty():
             break
         first = rows.where(F.col("place").between(done + 1, done + step)).select(
-            "shingle", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "place", "root")))
+            "shingle", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "spot", "place", "root")))
+        # If a pair's first common shingle is this one, it shares no more than what follows in each set.
+        most = F.least(F.col("n") - F.col("spot"), F.col("n_a") - F.col("spot_a"))
         pairs = (rows.join(first, "shingle")
                  .where((F.col("place") > F.col("place_a")) & (F.col("root") != F.col("root_a"))
-                        & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a")))
+                        & (100 * F.least("n", "n_a") >= percent * F.greatest("n", "n_a"))
+                        & ((100 + percent) * most >= percent * (F.col("n") + F.col("n_a"))))
                  .select(F.col("set_id_a").alias("a"), F.col("set_id").alias("b")).distinct())
         bits = [sets.select(F.col("set_id").alias(c), F.col("n").alias(f"n_{c}"), F.col("bits").alias(f"bits_{c}"))
                 for c in "ab"]
@@ -156,7 +159,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
              .where(_alike(percent)("x", "y")).select("a", "b").write.parquet(f"{folder}/links-{done}"))
             links = links.union(spark.read.parquet(f"{folder}/links-{done}"))
             roots = connected_components(links)
-        done, step = done + step, step * 32
+        done, step = done + step, step * 4
 
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
@@ -183,29 +186,34 @@ def _shared_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """From rows sorted by shingle and group, the groups of every shingle that has several.
 
     Near-copies share hundreds of shingles. Shingles with the same groups are
-    given the same name, so that one of them stands for all; only a shingle
-    whose rows cross from one batch to the next keeps its own.
+    given the same name, so that one of them stands for all, with the earliest
+    ``spot`` that any of them has in each group's prefix; only a shingle whose
+    rows may cross from one batch to the next keeps its own name and spots.
     """
-    last, sent = np.empty((0, 2), np.int64), False  # the latest distinct row, and whether it has been sent
+    last, sent = np.empty((0, 3), np.int64), False  # the latest distinct row, and whether it has been sent
     for batch in batches:
-        rows = np.concatenate([last, batch[["shingle", "group_id"]].to_numpy(np.int64)])
-        rows = rows[np.concatenate(([True], (rows[1:] != rows[:-1]).any(1)))[:len(rows)]]
+        rows = np.concatenate([last, batch[["shingle", "group_id", "spot"]].to_numpy(np.int64)])
+        rows = rows[np.concatenate(([True], (rows[1:, :2] != rows[:-1, :2]).any(1)))[:len(rows)]]
         if not len(rows):
             continue
         begins = np.flatnonzero(np.concatenate(([True], rows[1:, 0] != rows[:-1, 0])))
         sizes = np.diff(begins, append=len(rows))
         names = np.add.reduceat(scramble(rows[:, 1].astype(np.uint64)), begins).astype(np.int64)
-        wanted = sizes > 1
+        for edge in {0, len(begins) - 1}:
+            names[edge] = rows[begins[edge], 0]
         kept = np.zeros(len(begins), bool)
         kept[np.unique(names, return_index=True)[1]] = True
-        for edge in {0, len(begins) - 1}:
-            names[edge], kept[edge] = rows[begins[edge], 0], True
+        name, wanted = np.repeat(names, sizes), sizes > 1
+        order = np.lexsort((rows[:, 2], rows[:, 1], name))
+        same = np.concatenate(([False], (name[order][1:] == name[order][:-1]) & (rows[order][1:, 1] == rows[order][:-1, 1])))
+        spots = np.empty(len(rows), np.int64)
+        spots[order] = rows[order, 2][~same][np.cumsum(~same) - 1]
         out = np.repeat(wanted & kept, sizes)
         if len(last) and sent:
             out[0] = False
         sent = bool(wanted[-1]) or (sent and len(rows) == 1)
         last = rows[-1:]
-        yield pd.DataFrame({"shingle": np.repeat(names, sizes)[out], "group_id": rows[out, 1]})
+        yield pd.DataFrame({"shingle": name[out], "group_id": rows[out, 1], "spot": spots[out]})
 
 
 def _read_sets(documents: DataFrame, sets: DataFrame, chosen: DataFrame, width: int) -> DataFrame:
