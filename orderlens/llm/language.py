@@ -8,7 +8,6 @@ the runner-up is nearly as small the choice is marked as not accepted.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -18,7 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Long texts are compressed in pieces of this size: within one, most matches are with the dictionary, not the text itself.
+PIECE = 1 << 15
 
 
 @dataclass
@@ -46,17 +46,19 @@ def fit_languages(documents: DataFrame, *, texts_per_language: int = 400, sample
     """Collect ``sample_bytes`` of text per language from rows with ``text`` and ``lang``.
 
     The texts are ``texts_per_language`` rows chosen by a hash of the text (so
-    copies count once), each giving an equal share of the dictionary. Rows
+    copies count once). Each gives an equal share of the dictionary, larger
+    where a language has fewer texts, from a hashed place in the text. Rows
     whose text or language is NULL teach nothing.
     """
-    share = sample_bytes // texts_per_language
-    known = (documents.where("lang is not null and length(text) > 0")
-             .select("lang", F.xxhash64("text").alias("h"), F.substring("text", 1, share).alias("piece")))
+    known = documents.where("lang is not null and length(text) > 0").select("lang", "text", F.xxhash64("text").alias("h"))
     # Only texts with low hashes can be chosen. Leaving the others out first, with room to spare, keeps a
     # common language from filling one task. There is one size per language, as in the model itself.
     sizes = known.groupBy("lang").agg(F.approx_count_distinct("h").alias("texts"))
     bound = 4.0 * texts_per_language / F.col("texts") * 2.0**64 - 2.0**63
-    known = known.join(F.broadcast(sizes), "lang").where(F.col("h").cast("double") <= bound)
+    share = F.ceil(sample_bytes / F.greatest(F.least("texts", F.lit(texts_per_language)), F.lit(1))).cast("int")
+    start = F.pmod("h", F.greatest(F.length("text") - share, F.lit(0)) + 1).cast("int") + 1
+    known = (known.join(F.broadcast(sizes), "lang").where(F.col("h").cast("double") <= bound)
+             .select("lang", "h", F.substr("text", start, share).alias("piece")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("h"))
     chosen = (known.groupBy("lang", "h").agg(F.min("piece").alias("piece"))
               .withColumn("rank", rank).where(F.col("rank") <= texts_per_language))
@@ -90,10 +92,11 @@ def _bytes(text: str) -> bytes:
 
 
 def _choose(text: str | None, coders: list, min_margin: float) -> tuple[str, float, bool]:
-    if not text or not coders or not LETTER.search(text):
+    if not text or not coders or not any(map(str.isalpha, text)):
         return UNKNOWN, 0.0, False
     data = _bytes(text)
-    sizes = sorted((len(coder.compress(data)), lang) for lang, coder in coders)
+    pieces = [data[start:start + PIECE] for start in range(0, len(data), PIECE)]
+    sizes = sorted((sum(len(coder.compress(piece)) for piece in pieces), lang) for lang, coder in coders)
     if len(sizes) == 1:
         return sizes[0][1], 1.0, True
     margin = 1 - sizes[0][0] / sizes[1][0]

@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,15 +31,27 @@ END_OF_TEXT = "<|endoftext|>"
 
 
 class Tokenizer:
-    """Byte-level BPE from a rank file; the end-of-text mark in a text is one token."""
+    """Byte-level BPE from a rank file; the end-of-text mark in a text is one token.
 
-    def __init__(self, ranks: bytes):
+    A text with about a million blanks in a row is too much for the splitting
+    pattern. ``definition``, the same tokenizer as a JSON file, encodes those.
+    """
+
+    def __init__(self, ranks: bytes, definition: bytes):
+        self.definition = definition
         table = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("bpe", pat_str=SPLIT, mergeable_ranks=table,
                                           special_tokens={END_OF_TEXT: len(table)})
 
     def encode(self, text: str | None) -> np.ndarray:
-        return self.encoding.encode_to_numpy(text or "", allowed_special={END_OF_TEXT}, disallowed_special=())
+        try:
+            return self.encoding.encode_to_numpy(text or "", allowed_special={END_OF_TEXT}, disallowed_special=())
+        except ValueError:
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
+
+    @cached_property
+    def patient(self) -> tokenizers.Tokenizer:
+        return tokenizers.Tokenizer.from_buffer(self.definition)
 
 
 def hilbert_index(points: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -89,17 +103,19 @@ def curve_key(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 def pack_documents(documents: DataFrame, ranks_file: str, *, length: int = 1024, separator: int = 0) -> DataFrame:
     """Tokenize ``text`` and lay the documents into sequences of at most ``length`` tokens.
 
-    ``ranks_file`` is a byte-level BPE rank file, read on the driver. Each
+    ``ranks_file`` is a byte-level BPE rank file; the tokenizer's JSON file
+    stands beside it under the same name. Both are read on the driver. Each
     document is its tokens and one ``separator``; a NULL text counts as empty.
     Returns one row per piece: doc_id, start (tokens of the document before
     it), length, doc_tokens, sequence_id, sequence offset, and tokens (unsigned
     32-bit little-endian). Pieces of a sequence follow each other without
     gaps. Repeated rows are packed as often as they occur.
     """
-    ranks = documents.sparkSession.sparkContext.broadcast(Path(ranks_file).read_bytes())
+    files = documents.sparkSession.sparkContext.broadcast(
+        [Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_bytes()])
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = Tokenizer(ranks.value)
+        tokenizer = Tokenizer(*files.value)
         sequence, offset = TaskContext.get().partitionId() << 33, 0
         for batch in batches:
             pieces = []
