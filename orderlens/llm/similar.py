@@ -159,7 +159,7 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
              .where(_alike(percent)("x", "y")).select("a", "b").write.parquet(f"{folder}/links-{done}"))
             links = links.union(spark.read.parquet(f"{folder}/links-{done}"))
             roots = connected_components(links)
-        done, step = done + step, step * 4
+        done, step = done + step, step * 8
 
     placed = sets.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left") \
         .withColumn("root", F.coalesce("root", "set_id"))
