@@ -1,14 +1,14 @@
-"""Late deliveries by the distance between seller and customer."""
+"""Deliveries by route: late ones by distance, and the days that were promised and needed."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions import DAY_MICROS, micros_between, total_micros
 from orderlens.operators.marts import FCT_ORDER_FULFILLMENT_SQL
 from orderlens.operators.staging import with_staging
-from orderlens.schemas import DELIVERED, PURCHASE
+from orderlens.schemas import DELIVERED, ESTIMATE, PURCHASE
 
 EARTH_RADIUS_KM = 6371.0
 BAND_KM = 250
@@ -56,6 +56,33 @@ def delays_by_distance(order_fact: DataFrame, items: DataFrame, customers: DataF
         (total_micros("micros").cast("double") / F.count("micros") / DAY_MICROS).alias("avg_fulfillment_days"))
 
 
+def delivery_promise_by_route(order_fact: DataFrame, items: DataFrame, customers: DataFrame, sellers: DataFrame) -> DataFrame:
+    """Per seller and customer state, the days promised and the whole days in which 95% of deliveries arrive.
+
+    A delivery counts once for each state its items come from; an unknown
+    seller or customer has the state NULL. Deliveries are first counted by
+    route and day, so the running counts that give ``needed_days`` go over a
+    few rows per route, however many orders it has.
+    """
+    states = [people.groupBy(f"{side}_id").agg(F.min(f"{side}_state").alias(f"{side}_state"))
+              for people, side in ((customers, "customer"), (sellers, "seller"))]
+    origins = (items.select("order_id", "seller_id").distinct().join(states[1], "seller_id", "left")
+               .select("order_id", "seller_state").distinct())
+    sent = (order_fact.where("fulfillment_days >= 0").distinct().join(origins, "order_id").join(states[0], "customer_id", "left")
+            .withColumn("promised", micros_between(PURCHASE, ESTIMATE)))
+    route = ("seller_state", "customer_state")
+    days = sent.groupBy(*route, F.ceil("fulfillment_days").cast("int").alias("days")).agg(
+        F.count("*").alias("n"), F.count("promised").alias("estimates"), total_micros("promised").alias("promised"),
+        F.sum("is_delivered_on_time").alias("on_time"))
+    so_far = F.sum("n").over(Window.partitionBy(*route).orderBy("days"))
+    whole = F.sum("n").over(Window.partitionBy(*route))
+    return days.withColumn("enough", 100 * so_far >= 95 * whole).groupBy(*route).agg(
+        F.sum("n").alias("deliveries"),
+        (F.sum("promised").cast("double") / F.nullif(F.sum("estimates"), F.lit(0)) / DAY_MICROS).alias("promised_days"),
+        F.min(F.when(F.col("enough"), F.col("days"))).alias("needed_days"),
+        (F.sum("on_time") / F.sum("n")).alias("on_time_rate"))
+
+
 DELAYS_BY_DISTANCE_SQL = with_staging("stg_order_items") + f"""
 , g AS (SELECT z, median(lat) AS lat, median(lng) AS lng FROM (
     SELECT DISTINCT geolocation_zip_code_prefix AS z, geolocation_lat AS lat, geolocation_lng AS lng FROM geolocation) GROUP BY z),
@@ -76,3 +103,18 @@ SELECT km AS distance_from_km, count(*) AS shipments,
          AS avg_fulfillment_days
 FROM d GROUP BY km
 """
+
+DELIVERY_PROMISE_BY_ROUTE_SQL = with_staging("stg_order_items") + f"""
+, f AS (SELECT DISTINCT * FROM ({FCT_ORDER_FULFILLMENT_SQL}) WHERE fulfillment_days >= 0),
+s AS (SELECT seller_id, min(seller_state) AS seller_state FROM sellers GROUP BY seller_id),
+c AS (SELECT customer_id, min(customer_state) AS customer_state FROM customers GROUP BY customer_id),
+o AS (SELECT DISTINCT order_id, seller_state FROM stg_order_items LEFT JOIN s USING (seller_id)),
+d AS (SELECT seller_state, customer_state, CAST(ceil(fulfillment_days) AS INTEGER) AS days, is_delivered_on_time AS on_time,
+             epoch_us(order_estimated_delivery_date) - epoch_us(order_purchase_timestamp) AS promised,
+             row_number() OVER (PARTITION BY seller_state, customer_state ORDER BY fulfillment_days) AS place,
+             count(*) OVER (PARTITION BY seller_state, customer_state) AS n
+      FROM f JOIN o USING (order_id) LEFT JOIN c USING (customer_id))
+SELECT seller_state, customer_state, count(*) AS deliveries, sum(promised) / count(promised) / 86400e6 AS promised_days,
+       min(days) FILTER (WHERE 100 * place >= 95 * n) AS needed_days, sum(on_time) / count(*) AS on_time_rate
+FROM d GROUP BY seller_state, customer_state
+"""

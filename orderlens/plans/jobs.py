@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import insights, marts, metrics, profiling, quality, routes, sessions, timelines
+from orderlens.operators import (cities, insights, marts, metrics, profiling, quality, routes, sellers, sessions,
+                                 timelines)
 from orderlens.plans.models import REQUIRED_COLUMNS, build_mart, raw_tables, staged_models
 from orderlens.schemas import (
     LIFECYCLE,
@@ -423,6 +424,25 @@ def delays_by_distance(spark: SparkSession, root: str) -> DataFrame:
                                      read_table(spark, root, "geolocation"))
 
 
+def delivery_promise_by_route(spark: SparkSession, root: str) -> DataFrame:
+    """Days promised and days needed for deliveries between each two states."""
+    stg = _stg(spark, root)
+    return routes.delivery_promise_by_route(build_mart("fct_order_fulfillment", stg), stg["stg_order_items"],
+                                            read_table(spark, root, "customers"), read_table(spark, root, "sellers"))
+
+
+def seller_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, revenue, punctual hand-offs and review score per seller."""
+    stg = _stg(spark, root)
+    return sellers.seller_scorecard(read_table(spark, root, "sellers"), stg["stg_order_items"], stg["stg_orders"],
+                                    read_table(spark, root, "order_reviews"))
+
+
+def standardize_cities(spark: SparkSession, root: str) -> DataFrame:
+    """Every customer and seller with one spelling of their city."""
+    return cities.standardize_cities(*(read_table(spark, root, name) for name in ("customers", "sellers", "geolocation")))
+
+
 def order_volume_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Days whose order count is unusual for their weekday."""
     return timelines.order_volume_anomalies(_orders(spark, root))
