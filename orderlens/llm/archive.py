@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator
 from urllib.parse import quote
@@ -72,20 +73,23 @@ def write_archives(pages: DataFrame, folder: str, *, date: str = "2024-01-01T00:
     return pages.sparkSession.read.schema(INDEX).parquet(f"{folder}/index")
 
 
-def read_records(index: DataFrame, folder: str, *, block_bytes: int = 64 << 20, gap_bytes: int = 1 << 16,
+def read_records(index: DataFrame, folder: str, *, block_bytes: int = 8 << 20, gap_bytes: int = 1 << 16,
                  range_bytes: int = 8 << 20) -> DataFrame:
     """Read the records that ``index`` rows name.
 
-    The rows are dealt by file and block of ``block_bytes`` and sorted by
-    offset; ranges up to ``gap_bytes`` apart are fetched in one read of at most
+    The rows are dealt by file and block of ``block_bytes``, eight blocks to a
+    task but at least a task per core, and sorted by offset; ranges up to ``gap_bytes`` apart are fetched in one read of at most
     ``range_bytes`` (or one record). Returns page_id, url, record_type,
     refers_to, payload_bytes, payload_digest and payload. For revisits, which
     have no payload, size and digest are those of the full payload. A response
     whose payload does not match its digest raises an error.
     """
+    # Adaptive execution would size the tasks by the index, which is tiny beside the records it points to.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, math.ceil(size / block_bytes / 8))
     placed = (index.select("page_id", "file", "offset", "length")
               .withColumn("block", F.floor(F.col("offset") / block_bytes))
-              .repartition("file", "block").sortWithinPartitions("file", "offset").drop("block"))
+              .repartition(tasks, "file", "block").sortWithinPartitions("file", "offset").drop("block"))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, root = fs.FileSystem.from_uri(folder)
