@@ -110,7 +110,8 @@ def order_rules(documents: DataFrame, rules: dict[str, Column], *, sample_rows:
     The order changes which rule is named for a text that fails several, and
     the time taken, never whether a text is rejected.
     """
-    sample = documents.limit(sample_rows).persist()
+    # One task reads partitions in turn until it has enough rows; a plain limit takes as many from every partition.
+    sample = documents.coalesce(1).limit(sample_rows).persist()
     rows = sample.count()
     gain = {}
     for name, fails in rules.items():
