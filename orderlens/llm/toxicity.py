@@ -67,8 +67,12 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, *, max_rows_per_class:
     known = (labels.where("doc_id is not null and toxic in (0, 1)")
              .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic")))
     classes = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
+    # Only ids with low hashes can be chosen. Leaving the others out first, with room to spare, keeps a
+    # class from filling one task.
+    bound = F.when(F.col("toxic") == 1, classes.get(1, 1)).otherwise(classes.get(0, 1))
+    low = F.xxhash64("doc_id").cast("double") <= 2.0 * (max_rows_per_class + 1000) / bound * 2.0**64 - 2.0**63
     order = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (known.withColumn("rank", F.row_number().over(order))
+    chosen = (known.where(low).withColumn("rank", F.row_number().over(order))
               .where(F.col("rank") <= max_rows_per_class).drop("rank"))
     sample = documents.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")
 
