@@ -9,6 +9,7 @@ the first is reported. Everything is built from Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,25 @@ SIZE = len(ALPHABET) + 1
 SPAN = "array<struct<start:int,kind:int,end:int,found:string>>"
 
 
+def _named(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once: transform over a one-element array names it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _blocks(items: Column) -> Column:
+    """The array cut into about as many blocks as each has items.
+
+    Results that grow item by item are copied at every step. Growing them
+    within blocks, then over the blocks, keeps texts with many matches cheap.
+    """
+    def cut(items: Column) -> Column:
+        size = F.greatest(F.size(items), F.lit(1))
+        step = F.ceil(F.sqrt(size)).cast("int")
+        return F.transform(F.sequence(F.lit(0), size - 1, step), lambda i: F.slice(items, i + 1, step))
+
+    return _named(items, cut)
+
+
 def _matches(text: Column, kind: str) -> Column:
     """Spans of a pattern's matches. Their places follow from the lengths of the text between them."""
     pattern = F.lit(PATTERNS[kind])
@@ -41,8 +61,15 @@ def _matches(text: Column, kind: str) -> Column:
                         part["value"].alias("found"))
         return F.struct(end.alias("end"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
+    def shifted(blocks: Column) -> Column:
+        starts = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.concat(ends, F.array(F.get(ends, F.size(ends) - 1) + b["end"])))
+        return _named(starts, lambda starts: F.flatten(F.transform(blocks, lambda block, i: F.transform(
+            block["spans"], lambda s: F.struct((s["start"] + F.get(starts, i)).alias("start"), s["kind"].alias("kind"),
+                                               (s["end"] + F.get(starts, i)).alias("end"), s["found"].alias("found"))))))
+
     start = F.struct(F.lit(0).alias("end"), F.array().cast(SPAN).alias("spans"))
-    spans = F.filter(F.aggregate(parts, start, add)["spans"], lambda s: s["found"].isNotNull())
+    blocks = F.transform(_blocks(parts), lambda block: F.aggregate(block, start, add))
+    spans = F.filter(_named(blocks, shifted), lambda s: s["found"].isNotNull())
     return F.when(text.rlike(PATTERNS[kind]), spans).otherwise(F.array().cast(SPAN))
 
 
@@ -126,12 +153,18 @@ def find_secrets(documents: DataFrame, ratios: list[float], *, threshold: float
     """Add ``base`` and ``spans``: the fixed patterns' spans, and those with the random strings beside them.
 
     A random string that overlaps a base span is not reported again. A NULL
-    text has no spans.
+    text has no spans. Input columns named ``base`` or ``spans`` are replaced.
     """
     text = F.coalesce("text", F.lit(""))
     found = documents.withColumns({"base": base_spans(text), "spans": random_spans(text, ratios, threshold=threshold)})
-    apart = F.filter("spans", lambda s: ~F.exists("base", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return found.withColumn("spans", F.sort_array(F.concat("base", apart)))
+
+    def apart(block: Column) -> Column:
+        first, last = F.get(block, F.lit(0))["start"], F.get(block, F.size(block) - 1)["end"]
+        near = F.filter("base", lambda b: (b["start"] < last) & (first < b["end"]))
+        return _named(near, lambda near: F.filter(
+            block, lambda s: ~F.exists(near, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))))
+
+    return found.withColumn("spans", F.sort_array(F.concat("base", F.flatten(F.transform(_blocks(F.col("spans")), apart)))))
 
 
 def describe_spans(spans: Column) -> Column:
@@ -141,13 +174,27 @@ def describe_spans(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column, mark: str = "[secret]") -> Column:
-    """The text with each run of overlapping spans replaced by ``mark``."""
-    def cut(state: Column, span: Column) -> Column:
-        before = F.substring(text, state["at"] + 1, F.greatest(span["start"] - state["at"], F.lit(0)))
-        hidden = F.when(span["start"] >= state["at"], F.lit(mark)).otherwise("")
-        return F.struct(F.greatest(span["end"], state["at"]).alias("at"),
-                        F.concat(state["text"], before, hidden).alias("text"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(
-        spans, start, cut, lambda s: F.concat(s["text"], F.substring(text, s["at"] + 1, F.length(text)))))
+    """The text with each run of overlapping spans (sorted by start) replaced by ``mark``."""
+    def cut(text: Column, offset: Column) -> Callable[[Column, Column], Column]:
+        def step(state: Column, span: Column) -> Column:
+            start, end = span["start"] - offset, span["end"] - offset
+            before = F.substring(text, state["at"] + 1, F.greatest(start - state["at"], F.lit(0)))
+            hidden = F.when(start >= state["at"], F.lit(mark)).otherwise("")
+            return F.struct(F.greatest(end, state["at"]).alias("at"), F.concat(state["text"], before, hidden).alias("text"))
+        return step
+
+    def joined(blocks: Column) -> Column:
+        # Each block of spans works on its own stretch of text, from where the blocks before it end.
+        reach = F.aggregate(blocks, F.array(F.lit(0)), lambda ends, b: F.concat(ends, F.array(F.greatest(
+            F.get(ends, F.size(ends) - 1), F.array_max(F.transform(b, lambda s: s["end"]))))))
+        begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+
+        def hide(ends: Column) -> Column:
+            parts = F.transform(blocks, lambda block, i: _named(
+                F.substring(text, F.get(ends, i) + 1, F.get(ends, i + 1) - F.get(ends, i)),
+                lambda stretch: F.aggregate(block, begin, cut(stretch, F.get(ends, i)))["text"]))
+            return F.concat(F.array_join(parts, ""), F.substring(text, F.get(ends, F.size(ends) - 1) + 1, F.length(text)))
+
+        return _named(reach, hide)
+
+    return F.when(F.size(spans) == 0, text).otherwise(_named(_blocks(spans), joined))
