@@ -18,7 +18,11 @@ from orderlens.sources.tables import fresh_dir
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects."""
+    """Drop the documents that a quality rule rejects.
+
+    The rules count words between blanks, so texts in scripts that write
+    without blanks go too, as texts of few words.
+    """
     rules = quality.default_rules(quality.text_measures(F.col("text")))
     return docs.where(quality.rejects_text(F.col("text"), quality.order_rules(docs, rules)).isNull())
 
@@ -34,16 +38,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     ids = docs.select(row.alias("row"), "doc_id").distinct()
     kept = groups.join(ids, "row").groupBy("component_id").agg(
         F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "row"))["row"].alias("row"))
-    extra = groups.select("row").join(kept, "row", "left_anti").distinct()
-    apart = docs.withColumn("row", row).join(extra, "row", "left_anti").select(docs.columns)
-    return apart.dropDuplicates(["doc_id", "text"])
+    extra = groups.select("row").join(kept, "row", "left_anti").distinct().select(F.col("row").alias("_extra_row"))
+    return docs.join(extra, row == F.col("_extra_row"), "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Replace the secrets in the texts by a mark."""
     ratios = secrets.train_character_models(secrets.labelled_samples(docs))
-    clean = secrets.find_secrets(docs.select("*"), ratios).withColumn("text", secrets.redact(F.col("text"), F.col("spans")))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    found = secrets.find_secrets(docs.select("text", F.struct("*").alias("row")), ratios)
+    clean = found.select("row", secrets.redact(F.col("text"), F.col("spans")).alias("text"))
+    changed = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return clean.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
