@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.counting import frequent_features
-from orderlens.llm.text import PrefixHashes
+from orderlens.llm.text import PrefixHashes, scramble
 
 GRAM = 32
 PLACES = np.uint64((1 << 24) - 1)
@@ -54,7 +54,8 @@ class Anchors:
         place = (_sliding_minimum(ranked, self.length - GRAM + 1) & PLACES).astype(np.int64)
         first = np.concatenate(([0], np.flatnonzero(np.diff(place)) + 1))
         last = np.concatenate((first[1:] - 1, [len(place) - 1]))
-        return hashes[place[first]], place[first] + at, first + at, last + at
+        # The lowest hashes all begin with zeros; spread, they fall evenly on parts and marks.
+        return scramble(hashes[place[first]]), place[first] + at, first + at, last + at
 
 
 def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
