@@ -67,8 +67,7 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     documents = table(spark, root, "documents")
     ratios = secrets.train_character_models(secrets.labelled_samples(documents))
     found = secrets.find_secrets(documents.select("doc_id", "text"), ratios)
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}")
-              for k, name in enumerate(secrets.KINDS[:3])]
+    counts = [secrets.count_spans(F.col("base"), name).alias(f"n_{name}") for name in secrets.KINDS[:3]]
     return found.select("doc_id", *counts, F.sha2(secrets.describe_spans(F.col("base")), 256).alias("base_sha256"),
                         secrets.describe_spans(F.col("spans")).alias("spans"))
 

@@ -167,6 +167,11 @@ def find_secrets(documents: DataFrame, ratios: list[float], *, threshold: float
     return found.withColumn("spans", F.sort_array(F.concat("base", F.flatten(F.transform(_blocks(F.col("spans")), apart)))))
 
 
+def count_spans(spans: Column, kind: str) -> Column:
+    """Number of spans of one kind."""
+    return F.size(F.filter(spans, lambda s: s["kind"] == KINDS.index(kind))).cast("long")
+
+
 def describe_spans(spans: Column) -> Column:
     """``kind:start:end`` of each span, joined by commas."""
     names = F.array(*map(F.lit, KINDS))
