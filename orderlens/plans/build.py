@@ -21,7 +21,7 @@ from orderlens.operators import quality
 from orderlens.operators.marts import fct_seller_order_fulfillment
 from orderlens.plans.models import MART_INPUTS, REQUIRED_COLUMNS, STAGING_MODELS, build_mart, staged_models
 from orderlens.schemas import PURCHASE
-from orderlens.sources.tables import clustered_by, stored_tables, table_path
+from orderlens.sources.tables import clustered_by, overwrite, stored_tables, table_path
 
 PARTITION_COLUMN = "purchase_month"
 # Name of the stored table of data-test results of the last build.
@@ -82,11 +82,11 @@ def storable(name: str, stg: Mapping[str, DataFrame], as_of: str | dt.date | Non
 def write_mart(df: DataFrame, dest: str, name: str) -> None:
     """Store a whole mart, replacing an earlier copy."""
     if name in MONTHLY_MARTS:
-        (clustered_by(df, PARTITION_COLUMN).write.mode("overwrite")
+        (overwrite(clustered_by(df, PARTITION_COLUMN))
          .option("partitionOverwriteMode", "static").partitionBy(PARTITION_COLUMN)
          .parquet(table_path(dest, name)))
     else:
-        df.write.mode("overwrite").parquet(table_path(dest, name))
+        overwrite(df).parquet(table_path(dest, name))
 
 
 def read_mart(spark: SparkSession, dest: str, name: str) -> DataFrame:

@@ -30,13 +30,15 @@ from orderlens.plans.build import (
 from orderlens.operators.staging import stg_order_items, stg_orders
 from orderlens.plans.models import MART_INPUTS, staged_from
 from orderlens.schemas import PURCHASE, RAW_SCHEMAS
-from orderlens.sources.tables import read_table, replace_partitions, table_path
+from orderlens.sources.tables import fresh_dir, overwrite, read_table, replace_partitions, table_path
 
 DAY_COLUMN = "purchase_date"
 # Tables a day load carries, all partitioned by their order's purchase day.
 DAY_TABLES = ("shop_orders", "order_items", "order_payments")
 # Tables a cut keeps whole.
 LOOKUP_TABLES = ("sellers", "products", "product_category_name_translation")
+# Up to this many ids are sent to every task, so that the rows they are joined with stay where they are.
+FEW_IDS = 1_000_000
 
 
 def purchase_text_range(lo: dt.date | None, hi: dt.date) -> Column:
@@ -61,25 +63,43 @@ def _purchase_day(orders: DataFrame) -> DataFrame:
             .where(F.col(DAY_COLUMN).isNotNull()))
 
 
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    return F.broadcast(ids) if ids.count() <= FEW_IDS else ids
+
+
+def _absent_ids(tables: list[DataFrame], key: str, kept: DataFrame) -> DataFrame:
+    """The ids under ``key`` in ``tables`` that ``kept`` lacks, stored.
+
+    Most rows follow a kept order. Finding the few ids that do not moves only
+    ids between tasks, where a semi join would move whole rows.
+    """
+    spark = kept.sparkSession
+    path = f"{fresh_dir(spark, 'absent')}/{key}"
+    ids = reduce(DataFrame.union, [t.select(key) for t in tables]).where(F.col(key).isNotNull()).distinct()
+    overwrite(ids.join(kept.select(key).distinct(), key, "left_anti")).parquet(path)
+    return spark.read.schema(ids.schema).parquet(path)
+
+
+def _without(rows: DataFrame, key: str, absent: DataFrame) -> DataFrame:
+    """Rows with an id under ``key`` that is not among ``absent``."""
+    return rows.where(F.col(key).isNotNull()).join(absent, key, "left_anti")
+
+
 def cut_tables(raw: dict[str, DataFrame], batch_date: str | dt.date) -> dict[str, DataFrame]:
     """The raw tables as they stood at the end of ``batch_date``.
 
     Orders purchased before the following midnight are kept (NULL ids and
     purchases left out); items, payments and reviews follow their order id,
-    customers their order's customer id (left semi joins); lookups pass whole.
+    customers their order's customer id; lookups pass whole.
     """
     last = _to_date(batch_date)
     orders = (_purchase_day(raw["shop_orders"].where(purchase_text_range(None, last)))
               .where(F.col(DAY_COLUMN) <= F.lit(last)).drop(DAY_COLUMN))
-    # Semi joins run against distinct keys, so repeated order rows never pile up in one task.
-    ids = orders.select("order_id").distinct()
     out = {"shop_orders": orders}
-    for name in ("order_items", "order_payments", "order_reviews"):
-        if name in raw:
-            out[name] = raw[name].join(ids, "order_id", "left_semi")
-    if "customers" in raw:
-        out["customers"] = raw["customers"].join(orders.select("customer_id").distinct(), "customer_id",
-                                                 "left_semi")
+    for key, names in (("order_id", ("order_items", "order_payments", "order_reviews")), ("customer_id", ("customers",))):
+        if followers := {name: raw[name] for name in names if name in raw}:
+            absent = _sent_if_few(_absent_ids(list(followers.values()), key, orders))
+            out |= {name: _without(rows, key, absent) for name, rows in followers.items()}
     for name in LOOKUP_TABLES:
         if name in raw:
             out[name] = raw[name]
@@ -97,7 +117,7 @@ def load_until(spark: SparkSession, source_root: str, dest: str, batch_date: str
     names = ["shop_orders", "order_items", "order_payments", "customers", "order_reviews", *LOOKUP_TABLES]
     cut = cut_tables({n: read_table(spark, source_root, n) for n in names}, batch_date)
     for name, df in cut.items():
-        df.write.mode("overwrite").parquet(table_path(dest, name))
+        overwrite(df).parquet(table_path(dest, name))
     return _counts({n: read_table(spark, dest, n) for n in cut})
 
 

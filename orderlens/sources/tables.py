@@ -7,7 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.storagelevel import StorageLevel
@@ -41,6 +41,11 @@ def scan_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def overwrite(df: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier copy. Most of a table is ids in hexadecimal digits, which zstd halves."""
+    return df.write.mode("overwrite").option("compression", "zstd")
+
+
 def materialize_view(df: DataFrame, name: str) -> DataFrame:
     """Name a query that is evaluated again on each read (a session view)."""
     df.createOrReplaceTempView(name)
@@ -132,7 +137,7 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
         # being computed again; lost blocks are recomputed from the plan.
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (clustered_by(df, column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (overwrite(clustered_by(df, column)).option("partitionOverwriteMode", "dynamic")
          .partitionBy(column).parquet(path))
         present = {str(r[0]) for r in df.select(column).distinct().collect()} if stale else set()
     finally:

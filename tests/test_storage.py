@@ -4,6 +4,7 @@ stream equals batch)."""
 
 import datetime as dt
 
+import pytest
 from helpers import bag
 from pyspark.sql import functions as F
 
@@ -141,6 +142,32 @@ def test_refresh_equals_full_rebuild(spark, data_dir, tmp_path):
         assert bag(build.read_mart(spark, stored, m).collect()) == bag(full[m].collect()), m
 
 
+def _row_moves(df, capsys):
+    """How often the plan moves rows between tasks by a key."""
+    df.explain()
+    return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+
+@pytest.mark.parametrize("few", [0, 1000])
+def test_cut_keeps_rows_of_kept_orders_and_moves_ids_only(spark, capsys, monkeypatch, few):
+    monkeypatch.setattr(incremental, "FEW_IDS", few)
+    orders = [("a", "c1", "shipped", "2018-01-01 00:00:00"), ("a", "c1", "shipped", "2018-01-01 00:00:00"),
+              ("b", "c2", "shipped", "2018-01-03 00:00:00"), ("c", None, "created", None), (None, "c4", "created", "2018-01-01 00:00:00")]
+    raw = {"shop_orders": spark.createDataFrame([(*r, None, None, None, None) for r in orders], RAW_SCHEMAS["shop_orders"]),
+           "order_items": spark.createDataFrame([(i, n, "p", "s", None, 1.0, 1.0) for n, i in enumerate(["a", "a", "b", "c", "x", None])],
+                                                RAW_SCHEMAS["order_items"]),
+           "customers": spark.createDataFrame([(i, "u", "1", "t", "s") for i in ("c1", "c1", "c2", "c3", "c4", None)], RAW_SCHEMAS["customers"])}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        cut = incremental.cut_tables(raw, "2018-01-02")
+        moves = [_row_moves(cut[name], capsys) for name in ("order_items", "customers")]
+        assert sorted(r.order_item_id for r in cut["order_items"].collect()) == [0, 1]
+        assert [r.customer_id for r in cut["customers"].collect()] == ["c1", "c1"]
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert few == 0 or moves == [0, 0]
+
+
 def test_merge_latest(spark):
     schema = "order_id string, v string, seq long"
     stored = spark.createDataFrame([("a", "old", 1), ("b", "old", 2), ("b", "older", 0), ("c", "keep", 3)], schema)
