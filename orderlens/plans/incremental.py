@@ -13,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
 
@@ -144,16 +144,15 @@ def load_increment(spark: SparkSession, source_root: str, dest: str,
         raise ValueError(f"from_date {lo} is after to_date {hi}")
     source = read_table(spark, source_root, "shop_orders").where(purchase_text_range(lo, hi))
     orders = _purchase_day(source).where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
-    days = orders.select("order_id", DAY_COLUMN).distinct()
-    frames = {"shop_orders": orders}
-    for name in ("order_items", "order_payments"):
-        frames[name] = read_table(spark, source_root, name).join(days, "order_id", "inner")
     calendar = _days(lo, hi)
-    for name, df in frames.items():
-        replace_partitions(df, table_path(dest, name), DAY_COLUMN, calendar)
-    stored = spark.read.schema(_day_schema("shop_orders")).parquet(table_path(dest, "shop_orders"))
-    return (stored.where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
-            .groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("row_count")))
+    replace_partitions(orders, table_path(dest, "shop_orders"), DAY_COLUMN, calendar)
+    stored = (spark.read.schema(_day_schema("shop_orders")).parquet(table_path(dest, "shop_orders"))
+              .where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi))))
+    days = _sent_if_few(stored.select("order_id", DAY_COLUMN).distinct())
+    for name in ("order_items", "order_payments"):
+        replace_partitions(read_table(spark, source_root, name).join(days, "order_id", "inner"),
+                           table_path(dest, name), DAY_COLUMN, calendar)
+    return stored.groupBy(DAY_COLUMN).agg(F.count(F.lit(1)).alias("row_count"))
 
 
 def _day_schema(name: str) -> StructType:
@@ -239,17 +238,20 @@ def upsert_table(spark: SparkSession, stored_path: str, batch: DataFrame, dest:
 
 def once_per_order(items: DataFrame) -> DataFrame:
     """Items stored under several purchase days of their order, from the first of those days only."""
-    first = items.groupBy("order_id").agg(F.min(DAY_COLUMN).alias(DAY_COLUMN))
-    return items.join(first, ["order_id", DAY_COLUMN], "left_semi")
+    first = F.min(DAY_COLUMN).over(Window.partitionBy("order_id"))
+    return items.withColumn("__first", first).where(F.col(DAY_COLUMN) == F.col("__first")).drop("__first")
 
 
-def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str) -> dict[str, DataFrame]:
+def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str,
+             absent: DataFrame) -> dict[str, DataFrame]:
     """The raw tables staging reads: a base cut plus a day-partitioned area,
-    the source's lookups and the customers of the loaded orders."""
+    the source's lookups and the customers of the loaded orders. ``absent``
+    are the customers without an order in the base."""
     raw = {n: read_table(spark, base, n, _day_schema(n)).unionByName(read_day_area(spark, day_area, n, True))
            for n in DAY_TABLES}
-    raw["customers"] = read_table(spark, source_root, "customers").join(
-        raw["shop_orders"].select("customer_id").distinct(), "customer_id", "left_semi")
+    loaded = read_day_area(spark, day_area, "shop_orders").select("customer_id").distinct()
+    raw["customers"] = _without(read_table(spark, source_root, "customers"), "customer_id",
+                                _sent_if_few(absent.join(loaded, "customer_id", "left_anti")))
     for n in LOOKUP_TABLES:
         raw[n] = read_table(spark, source_root, n)
     return raw
@@ -277,19 +279,19 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     if lo > hi:
         raise ValueError(f"start {lo} is after end {hi}")
     base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
-    names = list(DAY_TABLES)
-    cut = cut_tables({n: read_table(spark, source_root, n) for n in names}, lo - dt.timedelta(days=1))
+    orders = _purchase_day(cut_tables({"shop_orders": read_table(spark, source_root, "shop_orders")},
+                                      lo - dt.timedelta(days=1))["shop_orders"])
     # As in the day partitions, items and payments are kept under each purchase day of their order.
-    orders = _purchase_day(cut["shop_orders"])
     days = orders.select("order_id", DAY_COLUMN).distinct()
-    for name in names:
-        rows = orders if name == "shop_orders" else cut[name].join(days, "order_id", "inner")
-        rows.select(*RAW_SCHEMAS[name].fieldNames(), DAY_COLUMN) \
-            .write.mode("overwrite").parquet(table_path(base, name))
+    for name in DAY_TABLES:
+        rows = orders if name == "shop_orders" else read_table(spark, source_root, name).join(days, "order_id", "inner")
+        overwrite(rows.select(*RAW_SCHEMAS[name].fieldNames(), DAY_COLUMN)).parquet(table_path(base, name))
+    absent = _absent_ids([read_table(spark, source_root, "customers")], "customer_id",
+                         read_table(spark, base, "shop_orders"))
     rows = []
     for i, b in enumerate(_days(lo, hi)):
         load_increment(spark, source_root, raw_area, b, b)
-        raw = _raw_cut(spark, source_root, base, raw_area)
+        raw = _raw_cut(spark, source_root, base, raw_area, absent)
         if i == 0:
             write_all_marts(staged_from(raw | {"order_items": once_per_order(raw["order_items"])}), mart_area, b)
         else:

@@ -168,6 +168,19 @@ def test_cut_keeps_rows_of_kept_orders_and_moves_ids_only(spark, capsys, monkeyp
     assert few == 0 or moves == [0, 0]
 
 
+def test_items_of_several_days_count_once_and_move_once(spark, capsys):
+    rows = [("a", 1, "2018-01-01"), ("a", 2, "2018-01-01"), ("a", 1, "2018-01-02"), ("b", 1, "2018-01-02")]
+    items = spark.createDataFrame(rows, "order_id string, order_item_id int, day string").select(
+        "order_id", "order_item_id", F.col("day").cast("date").alias("purchase_date"))
+    first = incremental.once_per_order(items)
+    assert sorted((r.order_id, r.order_item_id, r.purchase_date.day) for r in first.collect()) == [("a", 1, 1), ("a", 2, 1), ("b", 1, 2)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert _row_moves(incremental.once_per_order(items), capsys) == 1
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_merge_latest(spark):
     schema = "order_id string, v string, seq long"
     stored = spark.createDataFrame([("a", "old", 1), ("b", "old", 2), ("b", "older", 0), ("c", "keep", 3)], schema)
