@@ -224,22 +224,15 @@ def _read_sets(documents: DataFrame, sets: DataFrame, chosen: DataFrame, width:
     marked = np.zeros(slots, bool)
     marked[wanted.select(slot.alias("slot")).distinct().toArrow()["slot"].to_numpy()] = True
 
-    @F.pandas_udf("boolean")
-    def may_be_wanted(slots: pd.Series) -> pd.Series:
-        return pd.Series(marked[slots.to_numpy()])
-
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingles = Shingles(width)
         for batch in batches:
-            found = [x.tobytes() for x in shingles(batch.text.tolist())]
-            ids = [xxhash.xxh3_128_digest(data) for data in found]
-            keep = [a == b for a, b in zip(ids, batch.set_id, strict=True)]
-            yield pd.DataFrame({"set_id": ids, "shingles": found})[keep]
-
-    # The marks, of fixed size, keep most other texts out of the shuffle; the join decides.
-    texts = documents.where(may_be_wanted(slot)).withColumnRenamed("doc_id", "id")
-    return (texts.join(wanted, F.col("id").eqNullSafe(F.col("doc_id"))).select("text", "set_id")
-            .mapInPandas(read, "set_id binary, shingles binary").dropDuplicates(["set_id"]))
+            found = [x.tobytes() for x in shingles(batch.text[marked[batch.slot.to_numpy()]].tolist())]
+            yield pd.DataFrame({"set_id": [xxhash.xxh3_128_digest(data) for data in found], "shingles": found})
+
+    # The marks, of fixed size, keep most other texts from being read and sent; the join decides.
+    return (documents.select("text", slot.alias("slot")).mapInPandas(read, "set_id binary, shingles binary")
+            .join(wanted.select("set_id"), "set_id", "left_semi").dropDuplicates(["set_id"]))
 
 
 def _parities(found: np.ndarray) -> bytes:
