@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from orderlens.llm.components import connected_components
 from orderlens.llm.counting import frequent_features
 from orderlens.llm.text import PrefixHashes, scramble, word_hashes
-from orderlens.sources.tables import fresh_dir
+from orderlens.sources.tables import fresh_dir, small_batches
 
 class Shingles:
     """Sorted distinct hashes of each text's runs of ``width`` words; a shorter text is one run."""
@@ -80,9 +80,14 @@ def near_duplicates(documents: DataFrame, *, percent: int = 75, width: int = 5,
     ``common`` and ``most_common`` only shape the shingle order: up to
     ``most_common`` shingles that occur in ``common`` texts come last.
     """
+    # All Python steps run in here: the frame that is returned only joins stored rows.
+    with small_batches(documents.sparkSession):
+        return _components(documents.select("doc_id", "text"), percent, width, common, most_common)
+
+
+def _components(documents: DataFrame, percent: int, width: int, common: int, most_common: int) -> DataFrame:
     spark = documents.sparkSession
     folder = fresh_dir(spark, "similar")
-    documents = documents.select("doc_id", "text")
 
     frequent = (frequent_features(documents, lambda: Shingles(width), common, 0.14)
                 .orderBy(F.desc("n"), "feature").limit(most_common).toArrow())

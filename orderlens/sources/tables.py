@@ -5,7 +5,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -87,6 +88,26 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     return f"{work_dir(spark)}/orderlens/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "4m") -> Iterator[None]:
+    """Hand rows to Python in batches of about ``size`` while the block runs.
+
+    By default a batch of long texts or arrays may take 64 MB. Each running
+    task holds it several times: as columns and as a message in the executor,
+    and again as columns and objects in Python.
+    """
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, size)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)
+
+
 def list_tables(spark: SparkSession, root: str) -> list[str]:
     """Names of the tables present in an area (folders or files named ``<name>.parquet``)."""
     return sorted(name[: -len(".parquet")] for name, _ in _fs_listing(spark, root)
