@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import permutations
@@ -19,6 +18,8 @@ from math import factorial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
@@ -57,40 +58,66 @@ def term_matrix(documents: DataFrame, folder: str, *, shard_entries: int = 1_000
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("lang").cast("string").alias("lang"),
                              F.coalesce("text", F.lit("")).alias("text"))
-    texts.mapInPandas(partial(_cut_shards, size=shard_entries), SHARD).write.parquet(f"{folder}/shards")
+    texts.mapInArrow(partial(_cut_shards, size=shard_entries), SHARD).write.parquet(f"{folder}/shards")
     shards = spark.read.parquet(f"{folder}/shards")
     words = (shards.select("shard", F.posexplode("words").alias("place", "word"))
-             .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets))))
-    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("word")).cast("long")
+             .withColumn("bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
+             # Hashes sort faster than words. They are made again behind the shuffle, so they need not be sent.
+             .repartition("bucket").withColumn("hash", F.xxhash64("word")))
+    rank = F.dense_rank().over(Window.partitionBy("bucket").orderBy("hash", "word")).cast("long")
     (words.select("word", ((rank - 1) * buckets + F.col("bucket")).alias("term"), "shard", "place")
      .write.parquet(f"{folder}/dictionary"))
     return shards
 
 
-def _cut_shards(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
-    """Count the words of each document, numbering the words of a shard as they come."""
-
-    def close() -> pd.DataFrame:
-        ids, langs, digests, capitals, symbols = zip(*rows, strict=True)
-        return pd.DataFrame([(uuid.uuid4().int >> 65, ids, langs, digests, capitals, symbols, starts, entries, counts,
-                              list(places))], columns=[c.split()[0] for c in SHARD.split(", ")])
-
-    rows, starts, entries, counts, places = [], [0], [], [], {}
+def _cut_shards(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    """Count the words of each document, stretch by stretch, until a shard has ``size`` entries."""
+    parts, room = [], size
     for batch in batches:
-        for doc_id, lang, text in zip(batch.doc_id, batch.lang, batch.text, strict=True):
-            data = text.encode()
-            capitals = 100 * (len(data) - len(data.translate(None, CAPITALS))) > 10 * len(text)
-            symbols = len(data.translate(None, SYMBOLS)) < len(data)
-            rows.append((doc_id, lang, hashlib.sha256(data).digest(), capitals, symbols))
-            found = Counter(data.split())
-            entries += [places.setdefault(word, len(places)) for word in found]
-            counts += found.values()
-            starts.append(len(entries))
-            if len(entries) >= size:
-                yield close()
-                rows, starts, entries, counts, places = [], [0], [], [], {}
-    if rows:
-        yield close()
+        words, start = pc.ascii_split_whitespace(batch["text"]), 0
+        ends = words.offsets.to_numpy()
+        while start < len(batch):
+            # All documents whose words are sure to fit, or else the next one.
+            stop = max(start + 1, int(np.searchsorted(ends, ends[start] + room, "right")) - 1)
+            parts.append((_mark_texts(batch[start:stop]), *_count_words(words[start:stop])))
+            start, room = stop, room - len(parts[-1][2])
+            if room <= 0:
+                yield _join_parts(parts)
+                parts, room = [], size
+    if parts:
+        yield _join_parts(parts)
+
+
+def _mark_texts(batch: pa.RecordBatch) -> pa.Table:
+    """The documents' ids and languages, and the marks that need the text."""
+    marks = []
+    for text, length in zip(batch["text"].cast(pa.binary()).to_pylist(), pc.utf8_length(batch["text"]).to_pylist(),
+                            strict=True):
+        capitals = 100 * (len(text) - len(text.translate(None, CAPITALS))) > 10 * length
+        marks.append((hashlib.sha256(text).digest(), capitals, len(text.translate(None, SYMBOLS)) < len(text)))
+    return pa.table([batch["doc_id"], batch["lang"], *map(pa.array, zip(*marks, strict=True))],
+                    ["doc_id", "lang", "digest", "capitals", "symbols"])
+
+
+def _count_words(texts: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
+    """Number of entries of each text, the entries' columns and counts, and the columns' words."""
+    words, rows = texts.flatten(), pc.list_parent_indices(texts)
+    filled = pc.greater(pc.binary_length(words), 0)  # White space at either end of a text leaves an empty word.
+    words, rows = words.filter(filled).dictionary_encode(), rows.filter(filled).to_numpy()
+    entries, counts = np.unique(rows << 32 | words.indices.to_numpy(), return_counts=True)
+    return np.bincount(entries >> 32, minlength=len(texts)), entries & 0xFFFFFFFF, counts, words.dictionary
+
+
+def _join_parts(parts: list[tuple]) -> pa.RecordBatch:
+    """One shard of all stretches counted for it, with one column for each word."""
+    marks, sizes, entries, counts, words = zip(*parts, strict=True)
+    documents, columns = pa.concat_tables(marks).combine_chunks(), pa.chunked_array(words).dictionary_encode()
+    entries = [c.indices.to_numpy()[e] for c, e in zip(columns.chunks, entries, strict=True)]
+    arrays = [*(column.chunk(0) for column in documents.columns),
+              pa.array(np.cumsum([0, *np.concatenate(sizes)]), pa.int32()), pa.array(np.concatenate(entries), pa.int32()),
+              pa.array(np.concatenate(counts), pa.int32()), columns.chunk(0).dictionary.cast(pa.binary())]
+    row = [pa.ListArray.from_arrays(pa.array([0, len(array)], pa.int32()), array) for array in arrays]
+    return pa.record_batch([pa.array([uuid.uuid4().int >> 65]), *row], [c.split()[0] for c in SHARD.split(", ")])
 
 
 @F.pandas_udf(ArrayType(LongType()))

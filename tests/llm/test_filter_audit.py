@@ -1,8 +1,11 @@
 """The filter audit against plain loops over all orders. All texts are made up for the tests."""
 
 import re
+from collections import Counter
 from itertools import permutations
+from time import process_time
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from orderlens.llm import filter_audit
@@ -11,6 +14,7 @@ LONG = " ".join(f"word{i}" for i in range(120))
 TEXTS = [
     None, "", "Two words", LONG, LONG, LONG.upper(), LONG + " #", "one two " * 80, "A\x0bB\tC D", "x" * 100_000,
     LONG + " é", "AB CD EF | " * 50, LONG.title(), "one two " * 80, " ".join(f"w{i} w{i}" for i in range(900)),
+    "\n two  words\r\n", " \t\x0c", " " + LONG + " ", "one\x1ctwo\x85three\u2003four\xa0five",
 ]
 
 
@@ -69,6 +73,30 @@ def test_matrix_holds_the_words_of_every_document(spark, tmp_path):
             assert sorted(text) == sorted((TEXTS[int(doc_id)] or "").encode().split())
 
 
+def test_shards_take_less_time_than_a_loop_over_words():
+    texts = [" ".join(f"word{i * j % 30_011}" for j in range(1, 501)) for i in range(1, 1001)]
+    batch = pa.record_batch([pa.array(map(str, range(1000))), pa.array(["en"] * 1000), pa.array(texts)], ["doc_id", "lang", "text"])
+
+    def loop():
+        places, entries, counts = {}, [], []
+        for text in texts:
+            found = Counter(text.encode().split())
+            entries += [places.setdefault(word, len(places)) for word in found]
+            counts += found.values()
+        return len(entries)
+
+    def shards():
+        return sum(len(shard["entries"][0]) for shard in filter_audit._cut_shards(iter([batch]), 1_000_000))
+
+    def seconds(job):
+        start = process_time()
+        job()
+        return process_time() - start
+
+    assert shards() == loop()
+    assert min(seconds(shards) for _ in range(5)) < 0.8 * min(seconds(loop) for _ in range(5))
+
+
 def test_empty_tables(spark, tmp_path):
     documents = spark.createDataFrame([], "doc_id long, text string, lang string")
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
