@@ -122,26 +122,29 @@ def _components(documents: DataFrame, percent: int, width: int, common: int, mos
                 .select("shingle", "group_id", "spot").repartition("shingle").sortWithinPartitions("shingle", "group_id"))
     shared = postings.mapInPandas(_shared_shingles, "shingle long, group_id long, spot long")
     own = sets.select("group_id").distinct().select(F.col("group_id").alias("shingle"), "group_id", F.lit(0).alias("spot"))
-    place = Window.partitionBy("shingle").orderBy("set_id")
+    # Of two similar sets that first meet in this shingle, the smaller one has it early: only such sets lead comparisons.
+    leads = (100 + percent) * (F.col("n") - F.col("spot")) >= 2 * percent * F.col("n")
+    bucket = Window.partitionBy("shingle")
+    place = bucket.orderBy(F.desc("leads"), "set_id")
     (shared.union(own).join(sets.select("group_id", "set_id", "n"), "group_id").groupBy("shingle", "set_id", "n").agg(F.min("spot").alias("spot"))
-     .withColumn("place", F.row_number().over(place)).withColumn("size", F.max("place").over(place.rowsBetween(
-         Window.unboundedPreceding, Window.unboundedFollowing)))
-     .where("size > 1").write.parquet(f"{folder}/buckets"))
+     .withColumn("leads", leads).withColumn("place", F.row_number().over(place))
+     .withColumn("last", F.least(F.sum(F.col("leads").cast("long")).over(bucket), F.count("*").over(bucket) - 1))
+     .where("last > 0").write.parquet(f"{folder}/buckets"))
     buckets = spark.read.parquet(f"{folder}/buckets")
 
     links = spark.createDataFrame([], "a binary, b binary")
     roots = spark.createDataFrame([], "node binary, root binary")
     done, step = 0, 1
     while True:
-        rows = (buckets.where(F.col("size") > done + 1).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-                .withColumn("root", F.coalesce("root", "set_id")))
-        open_ = rows.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
-        rows = rows.join(open_.select("shingle"), "shingle").select("shingle", "set_id", "n", "spot", "place", "root")
+        rows = (buckets.where(F.col("last") > done).join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+                .withColumn("root", F.coalesce("root", "set_id"))
+                .withColumn("low", F.min("root").over(bucket)).withColumn("high", F.max("root").over(bucket))
+                .where("low <> high").select("shingle", "set_id", "n", "spot", "place", "last", "root"))
         rows.write.parquet(f"{folder}/open-{done}")
         rows = spark.read.parquet(f"{folder}/open-{done}")
         if rows.isEmpty():
             break
-        first = rows.where(F.col("place").between(done + 1, done + step)).select(
+        first = rows.where(F.col("place").between(done + 1, F.least(F.lit(done + step), "last"))).select(
             "shingle", *(F.col(c).alias(f"{c}_a") for c in ("set_id", "n", "spot", "place", "root")))
         # If a pair's first common shingle is this one, it shares no more than what follows in each set.
         most = F.least(F.col("n") - F.col("spot"), F.col("n_a") - F.col("spot_a"))
