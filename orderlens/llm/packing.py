@@ -16,6 +16,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import tiktoken
 import tokenizers
 from pyspark import TaskContext
@@ -114,12 +115,13 @@ def pack_documents(documents: DataFrame, ranks_file: str, *, length: int = 1024,
     files = documents.sparkSession.sparkContext.broadcast(
         [Path(ranks_file).read_bytes(), Path(ranks_file).with_suffix(".json").read_bytes()])
 
-    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer(*files.value)
         sequence, offset = TaskContext.get().partitionId() << 33, 0
         for batch in batches:
             pieces = []
-            for doc_id, text in zip(batch.doc_id, batch.text, strict=True):
+            # One text at a time becomes a Python string: a worker keeps the memory that a whole batch of them takes.
+            for doc_id, text in zip(batch["doc_id"].to_pylist(), (x.as_py() for x in batch["text"]), strict=True):
                 tokens = np.append(tokenizer.encode(text), np.uint32(separator))
                 start = 0
                 while start < len(tokens):
@@ -129,17 +131,19 @@ def pack_documents(documents: DataFrame, ranks_file: str, *, length: int = 1024,
                     start, offset = start + len(piece), offset + len(piece)
                     if offset == length:
                         sequence, offset = sequence + 1, 0
-                if len(pieces) >= 5000:
+                if len(pieces) >= 1000:
                     yield _pieces(pieces)
                     pieces = []
             yield _pieces(pieces)
 
     ordered = (documents.select("doc_id", "text", curve_key("text").alias("key"))
                .repartitionByRange("key", "doc_id").sortWithinPartitions("key", "doc_id", "text"))
-    return ordered.select("doc_id", "text").mapInPandas(
+    return ordered.select("doc_id", "text").mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, tokens binary")
 
 
-def _pieces(rows: list[tuple]) -> pd.DataFrame:
-    out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"])
-    return out.astype({"doc_id": "Int64"})
+def _pieces(rows: list[tuple]) -> pa.RecordBatch:
+    names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "tokens"]
+    columns = zip(*rows, strict=True) if rows else [()] * len(names)
+    return pa.RecordBatch.from_arrays([pa.array(column, pa.binary() if name == "tokens" else pa.int64())
+                                       for name, column in zip(names, columns, strict=True)], names)
