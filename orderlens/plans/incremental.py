@@ -129,6 +129,12 @@ def _to_date(v: str | dt.date) -> dt.date:
     return dt.date.fromisoformat(v) if isinstance(v, str) else v
 
 
+def _orders_of_days(spark: SparkSession, source_root: str, lo: dt.date, hi: dt.date) -> DataFrame:
+    """The raw orders purchased from ``lo`` to ``hi``, with their purchase day."""
+    source = read_table(spark, source_root, "shop_orders").where(purchase_text_range(lo, hi))
+    return _purchase_day(source).where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
+
+
 def load_increment(spark: SparkSession, source_root: str, dest: str,
                    from_date: str | dt.date, to_date: str | dt.date) -> DataFrame:
     """Load whole purchase days ``from_date..to_date`` into the day-partitioned area ``dest``.
@@ -142,8 +148,7 @@ def load_increment(spark: SparkSession, source_root: str, dest: str,
     lo, hi = _to_date(from_date), _to_date(to_date)
     if lo > hi:
         raise ValueError(f"from_date {lo} is after to_date {hi}")
-    source = read_table(spark, source_root, "shop_orders").where(purchase_text_range(lo, hi))
-    orders = _purchase_day(source).where(F.col(DAY_COLUMN).between(F.lit(lo), F.lit(hi)))
+    orders = _orders_of_days(spark, source_root, lo, hi)
     calendar = _days(lo, hi)
     replace_partitions(orders, table_path(dest, "shop_orders"), DAY_COLUMN, calendar)
     stored = (spark.read.schema(_day_schema("shop_orders")).parquet(table_path(dest, "shop_orders"))
@@ -243,20 +248,31 @@ def once_per_order(items: DataFrame) -> DataFrame:
 
 
 def _raw_cut(spark: SparkSession, source_root: str, base: str, day_area: str,
-             absent: DataFrame) -> dict[str, DataFrame]:
+             absent: DataFrame, few_absent: bool) -> dict[str, DataFrame]:
     """The raw tables staging reads: a base cut plus a day-partitioned area,
     the source's lookups and the customers of the loaded orders. ``absent``
-    are the customers without an order in the base."""
+    are the customers without an order in the base, which are sent to every
+    task when they are few."""
     raw = {n: read_table(spark, base, n, _day_schema(n)).unionByName(read_day_area(spark, day_area, n, True))
            for n in DAY_TABLES}
     loaded = read_day_area(spark, day_area, "shop_orders").select("customer_id").distinct()
+    still_absent = absent.join(loaded, "customer_id", "left_anti")
     raw["customers"] = _without(read_table(spark, source_root, "customers"), "customer_id",
-                                _sent_if_few(absent.join(loaded, "customer_id", "left_anti")))
+                                F.broadcast(still_absent) if few_absent else still_absent)
     for n in LOOKUP_TABLES:
         raw[n] = read_table(spark, source_root, n)
     return raw
 
 
+def _set_aside(spark: SparkSession, source_root: str, dest: str, lo: dt.date, hi: dt.date) -> None:
+    """Store the source's orders of the days ``lo..hi`` with their items and
+    payments as raw tables at ``dest``, every row once."""
+    overwrite(_orders_of_days(spark, source_root, lo, hi).drop(DAY_COLUMN)).parquet(table_path(dest, "shop_orders"))
+    ids = _sent_if_few(read_table(spark, dest, "shop_orders").select("order_id").distinct())
+    for name in ("order_items", "order_payments"):
+        overwrite(read_table(spark, source_root, name).join(ids, "order_id", "left_semi")).parquet(table_path(dest, name))
+
+
 _REPLAY_SCHEMA = StructType([
     StructField("batch_date", DateType(), False), StructField("orders_loaded", LongType(), False),
     StructField("total_backlog", LongType(), False), StructField("at_risk_count", LongType(), False),
@@ -268,8 +284,10 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     """Replay daily batches from ``start`` to ``end``.
 
     Orders purchased before ``start`` are loaded once as a base cut
-    (``<dest>/base``); each batch date is then loaded as one day partition of
-    the day-partitioned raw area (``<dest>/raw``). The first batch builds the
+    (``<dest>/base``), and the rows of all batches are set aside once
+    (``<dest>/incoming``), so that a batch does not search the whole history
+    for its day. Each batch date is then loaded as one day partition of the
+    day-partitioned raw area (``<dest>/raw``). The first batch builds the
     marts (``<dest>/marts``) in full, each later batch refreshes them for its
     day, with the backlog taken at the batch date. Returns per batch: orders
     loaded so far and the backlog the batch would show, both read from the
@@ -278,20 +296,24 @@ def replay_batches(spark: SparkSession, source_root: str, dest: str,
     lo, hi = _to_date(start), _to_date(end)
     if lo > hi:
         raise ValueError(f"start {lo} is after end {hi}")
-    base, raw_area, mart_area = f"{dest}/base", f"{dest}/raw", f"{dest}/marts"
+    base, incoming, raw_area, mart_area = f"{dest}/base", f"{dest}/incoming", f"{dest}/raw", f"{dest}/marts"
     orders = _purchase_day(cut_tables({"shop_orders": read_table(spark, source_root, "shop_orders")},
                                       lo - dt.timedelta(days=1))["shop_orders"])
+    overwrite(orders).parquet(table_path(base, "shop_orders"))
     # As in the day partitions, items and payments are kept under each purchase day of their order.
-    days = orders.select("order_id", DAY_COLUMN).distinct()
-    for name in DAY_TABLES:
-        rows = orders if name == "shop_orders" else read_table(spark, source_root, name).join(days, "order_id", "inner")
+    days = (read_table(spark, base, "shop_orders", _day_schema("shop_orders"))
+            .select("order_id", DAY_COLUMN).distinct())
+    for name in ("order_items", "order_payments"):
+        rows = read_table(spark, source_root, name).join(days, "order_id", "inner")
         overwrite(rows.select(*RAW_SCHEMAS[name].fieldNames(), DAY_COLUMN)).parquet(table_path(base, name))
     absent = _absent_ids([read_table(spark, source_root, "customers")], "customer_id",
                          read_table(spark, base, "shop_orders"))
+    few_absent = absent.count() <= FEW_IDS
+    _set_aside(spark, source_root, incoming, lo, hi)
     rows = []
     for i, b in enumerate(_days(lo, hi)):
-        load_increment(spark, source_root, raw_area, b, b)
-        raw = _raw_cut(spark, source_root, base, raw_area, absent)
+        load_increment(spark, incoming, raw_area, b, b)
+        raw = _raw_cut(spark, source_root, base, raw_area, absent, few_absent)
         if i == 0:
             write_all_marts(staged_from(raw | {"order_items": once_per_order(raw["order_items"])}), mart_area, b)
         else:

@@ -8,10 +8,9 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.storagelevel import StorageLevel
 
 from orderlens.schemas import RAW_SCHEMAS
 
@@ -152,18 +151,12 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: list) -> N
     spark = df.sparkSession
     existing = set(partition_values(spark, path, column))
     stale = [v for v in values if str(v) in existing]
+    rows, seen = clustered_by(df, column), Observation()
     if stale:
-        # The rows are needed twice (to write them, then to see which listed
-        # values they hold), so they are kept for the second use instead of
-        # being computed again; lost blocks are recomputed from the plan.
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (overwrite(clustered_by(df, column)).option("partitionOverwriteMode", "dynamic")
-         .partitionBy(column).parquet(path))
-        present = {str(r[0]) for r in df.select(column).distinct().collect()} if stale else set()
-    finally:
-        if stale:
-            df.unpersist()
+        # Noted while the rows are written, so that they are neither kept nor computed again to see which values they hold.
+        rows = rows.observe(seen, F.collect_set(column).alias("values"))
+    overwrite(rows).option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
+    present = {str(v) for v in seen.get["values"]} if stale else set()
     empty = [v for v in stale if str(v) not in present]
     if not empty:
         return

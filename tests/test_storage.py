@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import marts
 from orderlens.plans import build, incremental
-from orderlens.plans.models import MART_INPUTS, raw_tables, staged_models
+from orderlens.plans.models import MART_INPUTS, raw_tables, staged_from, staged_models
 from orderlens.schemas import RAW_SCHEMAS, SOURCE_TABLES, STAGED_SOURCES
 from orderlens.sources import csv_roundtrip, load_raw, read_table
 from orderlens.streaming import stream_daily_operations, stream_load_orders
@@ -74,6 +74,16 @@ def test_load_increment_clears_a_day_that_lost_its_orders(spark, data_dir, tmp_p
     assert not (tmp_path / "days" / "shop_orders.parquet" / "purchase_date=2023-09-11").exists()
 
 
+def test_partitions_that_all_lost_their_rows_are_cleared(spark, tmp_path):
+    path = str(tmp_path / "t")
+    incremental.replace_partitions(spark.createDataFrame([("a", 1), ("b", 2), ("c", 3)], "x string, p int"), path, "p", [1, 2, 3])
+    stored = spark.read.schema("x string, p int").parquet(path)
+    none = stored.where("p = 1").join(stored.where("p = 2").select("x"), "x").select("x", "p")
+    incremental.replace_partitions(none, path, "p", [1, 2])
+    assert bag(spark.read.schema("x string, p int").parquet(path).collect()) == [("c", 3)]
+    assert sorted(f.name for f in (tmp_path / "t").iterdir() if f.is_dir()) == ["p=3"]
+
+
 def test_load_until_never_shrinks(spark, data_dir, tmp_path):
     src = str(data_dir / "odd")
     early = {r.table_name: r.row_count for r in
@@ -142,6 +152,30 @@ def test_refresh_equals_full_rebuild(spark, data_dir, tmp_path):
         assert bag(build.read_mart(spark, stored, m).collect()) == bag(full[m].collect()), m
 
 
+def test_replay_searches_the_history_once_for_all_batches(spark, tmp_path, monkeypatch):
+    # Made-up orders: "a" was placed on two days, and one row has no id.
+    orders = [("a", "c1", "shipped", "2018-01-01 00:00:00"), ("a", "c1", "delivered", "2018-01-03 00:00:00"),
+              ("b", "c2", "shipped", " 2018-01-02T10:00"), ("c", None, "created", "2018-01-03 00:00:00"),
+              ("d", "c4", "created", "2018-01-04 00:00:00"), (None, "c5", "created", "2018-01-02 00:00:00"), ("e", "c6", "created", None)]
+    later = "2018-01-05 00:00:00"
+    rows = {"shop_orders": [(*r, None, later, later, None) for r in orders],
+            "order_items": [(i, n, "p", "s", later, 1.0, 1.0) for n, i in enumerate(["a", "a", "b", "c", "d", "x", None])],
+            "order_payments": [(i, 1, "voucher", 1, 1.0) for i in ("a", "b", "b", "d", None)],
+            "customers": [(i, "u", "1", "t", "s") for i in ("c1", "c2", "c3", "c4", "c5", None)]}
+    source, dest = str(tmp_path / "source"), str(tmp_path / "replay")
+    for name in STAGED_SOURCES:
+        spark.createDataFrame(rows.get(name, []), RAW_SCHEMAS[name]).write.parquet(f"{source}/{name}.parquet")
+    reads = []
+    monkeypatch.setattr(incremental, "read_table", lambda s, root, name, *a: reads.append((root, name)) or read_table(s, root, name, *a))
+    batches = incremental.replay_batches(spark, source, dest, "2018-01-02", "2018-01-04").collect()
+    assert [(r.orders_loaded, r.total_backlog) for r in batches] == [(2, 2), (4, 3), (5, 4)]
+    # Once for the days before the first batch, once for those of all batches.
+    assert [reads.count((source, name)) for name in incremental.DAY_TABLES] == [2, 2, 2]
+    full = marts_of(staged_from(incremental.cut_tables(raw_tables(spark, source, STAGED_SOURCES), "2018-01-04")))
+    for m in MART_INPUTS:
+        assert bag(build.read_mart(spark, f"{dest}/marts", m).collect()) == bag(full[m].collect()), m
+
+
 def _row_moves(df, capsys):
     """How often the plan moves rows between tasks by a key."""
     df.explain()
