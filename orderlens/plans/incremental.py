@@ -16,6 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructField, StructType
+from pyspark.storagelevel import StorageLevel
 
 from orderlens.functions import parse_timestamp
 from orderlens.plans.build import (
@@ -37,7 +38,7 @@ DAY_COLUMN = "purchase_date"
 DAY_TABLES = ("shop_orders", "order_items", "order_payments")
 # Tables a cut keeps whole.
 LOOKUP_TABLES = ("sellers", "products", "product_category_name_translation")
-# Up to this many ids are sent to every task, so that the rows they are joined with stay where they are.
+# Up to this many ids or orders are sent to every task, so that the rows they are joined with stay where they are.
 FEW_IDS = 1_000_000
 
 
@@ -180,12 +181,13 @@ def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str |
     The monthly marts are recomputed only for the months holding a changed
     day, from the orders purchased in those months, and those month partitions
     are replaced (a month left with no rows is cleared). The orders of those
-    months are selected with a text range Parquet can apply to row-group
-    statistics before the exact month test, so a refresh does not read the
-    whole order history; raw items that carry their order's ``purchase_date``
-    (as a day-partitioned area stores them) are read for those months only,
-    which prunes the other day partitions. Dimensions and the backlog snapshot, which do not
-    follow purchase days, are rebuilt whole. Returns ``model, row_count`` of
+    months are selected once for all monthly marts, with a text range Parquet
+    can apply to row-group statistics before the exact month test; when they
+    are few they are sent to the items, which then stay where they are. Raw
+    items that carry their order's ``purchase_date`` (as a day-partitioned area
+    stores them) are read for those months only, which prunes the other day
+    partitions. Dimensions and the backlog snapshot, which do not follow
+    purchase days, are rebuilt whole. Returns ``model, row_count`` of
     every stored mart.
     """
     stg = staged_from(raw)
@@ -193,16 +195,20 @@ def refresh_marts(raw: dict[str, DataFrame], dest: str, changed_days: list[str |
     months = sorted({_to_date(d).replace(day=1) for d in changed_days})
     if months:
         month_end = (months[-1] + dt.timedelta(days=32)).replace(day=1) - dt.timedelta(days=1)
-        near = raw["shop_orders"].where(purchase_text_range(months[0], month_end))
-        scoped = stg_orders(near).where(month_of(PURCHASE).isin(months))
-        items = None
-        if DAY_COLUMN in raw["order_items"].columns:
-            # Items stored under their order's purchase day: read only the changed months.
-            items = stg_order_items(once_per_order(raw["order_items"].where(
-                F.col(DAY_COLUMN).between(F.lit(months[0]), F.lit(month_end)))))
-        for name in MONTHLY_MARTS:
-            replace_partitions(storable(name, stg, as_of, orders=scoped, items=items), table_path(dest, name),
-                               PARTITION_COLUMN, months)
+        # Kept as raw text, on disk: each mart reads only the times it needs.
+        near = raw["shop_orders"].where(purchase_text_range(months[0], month_end)).persist(StorageLevel.DISK_ONLY)
+        try:
+            scoped = stg_orders(_sent_if_few(near)).where(month_of(PURCHASE).isin(months))
+            items = None
+            if DAY_COLUMN in raw["order_items"].columns:
+                # Items stored under their order's purchase day: read only the changed months.
+                items = stg_order_items(once_per_order(raw["order_items"].where(
+                    F.col(DAY_COLUMN).between(F.lit(months[0]), F.lit(month_end)))))
+            for name in MONTHLY_MARTS:
+                replace_partitions(storable(name, stg, as_of, orders=scoped, items=items), table_path(dest, name),
+                                   PARTITION_COLUMN, months)
+        finally:
+            near.unpersist()
     for name in MART_INPUTS:
         if name not in MONTHLY_MARTS:
             write_mart(storable(name, stg, as_of), dest, name)

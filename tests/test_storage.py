@@ -176,6 +176,33 @@ def test_replay_searches_the_history_once_for_all_batches(spark, tmp_path, monke
         assert bag(build.read_mart(spark, f"{dest}/marts", m).collect()) == bag(full[m].collect()), m
 
 
+def test_refresh_selects_the_changed_orders_once(spark, tmp_path):
+    # Made-up orders of two months; the approval of the canceled one is unreadable, and no mart needs it.
+    first, second = "2018-01-05 00:00:00", "2018-02-05 00:00:00"
+    orders = [("a", "c1", "delivered", first, first, first, first, None), ("b", "c2", "delivered", second, second, second, second, None),
+              ("b", "c2", "delivered", second, second, second, second, None), ("c", None, "canceled", second, "soon", None, None, None),
+              (None, "c4", "created", second, None, None, None, None)]
+    items = [(i, n, "p", "s", second, 1.0, 1.0) for n, i in enumerate(["a", "b", "b", "x", None])]
+    raw = {n: spark.createDataFrame([], RAW_SCHEMAS[n]) for n in STAGED_SOURCES}
+    raw["order_items"] = spark.createDataFrame(items, RAW_SCHEMAS["order_items"])
+    stored, selected = str(tmp_path / "marts"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            selected.add(batch.num_rows)
+            yield batch
+
+    plain = spark.createDataFrame(orders, RAW_SCHEMAS["shop_orders"])
+    build.write_all_marts(staged_from(raw | {"shop_orders": plain.where(F.col("order_id") == "a")}), stored, "2018-03-01")
+    raw["shop_orders"] = plain.mapInArrow(counted, plain.schema)
+    incremental.refresh_marts(raw, stored, ["2018-02-05"], "2018-03-01")
+    # Once for the monthly marts and once for the backlog.
+    assert selected.value == 2 * len(orders)
+    full = marts_of(staged_from(raw | {"shop_orders": plain}))
+    for m in MART_INPUTS:
+        assert bag(build.read_mart(spark, stored, m).collect()) == bag(full[m].collect()), m
+
+
 def _row_moves(df, capsys):
     """How often the plan moves rows between tasks by a key."""
     df.explain()
