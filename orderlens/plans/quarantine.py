quarantine_raw_rows: find repeated keys once per table

Symptom: writing the accepted and then the rejected rows each searched the raw table for repeated keys again, and moved all its rows between tasks to compare them with a few keys.
Evidence: the event log of a run over 401,200 orders shows seven scans of them for the two writes, and whole rows shuffled for the orders, customers, sellers and products.
Fix: the repeated keys and their rows are stored once and used by both writes; as their size is then known, few keys are sent to the other rows. A table without repeated keys is only filtered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1012 -> 940 s, shuffle 4.51 -> 2.02 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 5.71 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 539 -> 237 MB; at 6 GB of input CPU 3620 -> 2803 s, shuffle 27.07 -> 12.08 GB, spill 0.00 -> 0.00 GB, read 39.08 -> 34.33 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 421 -> 237 MB; with hot keys, at 1 GB of input CPU 1051 -> 805 s, shuffle 4.48 -> 1.99 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 5.68 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 539 -> 237 MB.

@@ -20,7 +20,7 @@ from orderlens.operators.staging import duck_timestamp
 from orderlens.plans.build import build_marts, require_columns
 from orderlens.plans.models import REQUIRED_COLUMNS, STAGING_MODELS
 from orderlens.schemas import ORDER_TIMESTAMPS
-from orderlens.sources.tables import table_path
+from orderlens.sources.tables import fresh_dir, materialize_table, table_path
 
 # The raw columns that staging reads as timestamps.
 TIME_COLUMNS = {"shop_orders": ORDER_TIMESTAMPS, "order_items": ["shipping_limit_date"]}
@@ -62,16 +62,23 @@ def split_rows(rows: DataFrame, rules: Rules) -> tuple[DataFrame, DataFrame]:
     Of identical rows one is accepted. If the rows of a key differ in any
     column none of them can be trusted, so all are rejected. Only keys and
     their counts are shuffled to find repeated keys; whole rows are compared
-    for those keys alone.
+    for those keys alone. The repeated keys and their rows are stored: both
+    results use them, and as Spark then knows their size, it sends a few keys
+    to the other rows instead of moving those.
     """
     columns, judged = rows.columns, rows.withColumn("reason", rules.reason())
     good, bad = judged.where("reason is null").drop("reason"), judged.where("reason is not null")
     if rules.key is None:
         return good, bad
-    repeated = good.groupBy(rules.key).agg(F.count("*").alias("n_rows")).where("n_rows > 1").select(rules.key)
-    variants = good.join(repeated, rules.key, "left_semi").groupBy(*columns).agg(F.count("*").alias("n_rows"))
+    work = fresh_dir(rows.sparkSession, "repeated")
+    repeated = materialize_table(
+        good.groupBy(rules.key).agg(F.count("*").alias("n_rows")).where("n_rows > 1").select(rules.key), f"{work}/keys")
+    if repeated.isEmpty():
+        return good, bad
+    variants = materialize_table(
+        good.join(repeated, rules.key, "left_semi").groupBy(*columns).agg(F.count("*").alias("n_rows")), f"{work}/rows")
     clashing = variants.groupBy(rules.key).agg(F.count("*").alias("n_variants")).where("n_variants > 1")
-    variants = variants.join(clashing, rules.key, "left")
+    variants = materialize_table(variants.join(clashing, rules.key, "left"), f"{work}/judged")
     alike = F.col("n_variants").isNull()
     accepted = good.join(repeated, rules.key, "left_anti").select(columns).unionByName(
         variants.where(alike).select(columns))

@@ -51,6 +51,19 @@ def test_first_reason_counts(spark, monkeypatch):
          ("seven", "bad_value"), *[("five", "conflicting_key")] * 3, *[("six", "repeated_row")] * 7])
 
 
+@pytest.mark.parametrize("repeats", [0, 40])
+def test_accepted_rows_stay_where_they_are(spark, tmp_path, capsys, repeats):
+    rows = [(f"c{i}", "u", "1", "t", "s") for i in range(100)]
+    rows += [("c0", "u", "1", "t", "s")] * repeats + [("c1", "other", None, "t", "s")] * repeats + [(None, "u", "1", "t", "s")]
+    spark.createDataFrame(rows, RAW_SCHEMAS["customers"]).write.parquet(str(tmp_path / "customers"))
+    accepted, rejected = quarantine.split_rows(spark.read.parquet(str(tmp_path / "customers")), quarantine.table_rules("customers"))
+    accepted.explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
+    assert {r.customer_id for r in accepted.collect()} == {f"c{i}" for i in range(100)} - ({"c1"} if repeats else set())
+    reasons = {r.reason: r["count"] for r in rejected.groupBy("reason").count().collect()}
+    assert reasons == {"missing_value": 1} | ({"repeated_row": 40, "conflicting_key": 41} if repeats else {})
+
+
 def test_missing_column_stops_before_writing(spark, data_dir, tmp_path):
     for table in STAGED_SOURCES:
         df = spark.read.parquet(str(data_dir / f"odd/{table}.parquet"))
